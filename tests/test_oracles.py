@@ -7,6 +7,7 @@ import pytest
 from compare import assert_matches_sql
 from tickwise.plans import evaluation as ev
 from tickwise.plans import market
+from tickwise.plans import tracking as trk
 
 CASES = {
     "hourly_bars_from_ticks": (market.hourly_bars_from_ticks, market.HOURLY_BARS_SQL),
@@ -24,6 +25,16 @@ CASES = {
     "worst_predictions": (ev.worst_predictions, ev.WORST_PREDICTIONS_SQL),
 }
 
+TRACKING = {
+    "experiment_runs": (trk.experiment_runs, trk.EXPERIMENT_RUNS_SQL),
+    "best_run": (trk.best_run, trk.BEST_RUN_SQL),
+    "leaderboard": (trk.leaderboard, trk.LEADERBOARD_SQL),
+    "validation_gate": (trk.validation_gate, trk.VALIDATION_GATE_SQL),
+    "model_versions": (trk.model_versions, trk.MODEL_VERSIONS_SQL),
+    "model_stages": (trk.model_stages, trk.MODEL_STAGES_SQL),
+}
+CASES.update(TRACKING)
+
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_sql(name, spark, sf_dir, duck):
