@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 from collections import Counter
 
@@ -12,6 +13,8 @@ import numpy as np
 def norm(value, places: int = 6):
     if value is None:
         return None
+    if isinstance(value, decimal.Decimal):
+        value = float(value)
     if isinstance(value, (float, np.floating)):
         if math.isnan(value):
             return "NaN"

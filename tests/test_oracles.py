@@ -8,6 +8,7 @@ from compare import assert_matches_sql
 from tickwise.plans import evaluation as ev
 from tickwise.plans import market
 from tickwise.plans import tracking as trk
+from tickwise.plans import trips as tp
 
 CASES = {
     "hourly_bars_from_ticks": (market.hourly_bars_from_ticks, market.HOURLY_BARS_SQL),
@@ -35,6 +36,20 @@ TRACKING = {
 }
 CASES.update(TRACKING)
 
+TRIPS = {
+    "parquet_scan": (tp.parquet_scan, tp.PARQUET_SCAN_SQL),
+    "range_filter": (tp.range_filter, tp.RANGE_FILTER_SQL),
+    "complete_rows": (tp.complete_rows, tp.COMPLETE_ROWS_SQL),
+    "post_split_filter": (tp.post_split_filter, tp.POST_SPLIT_FILTER_SQL),
+    "trip_features": (tp.trip_features, tp.TRIP_FEATURES_SQL),
+    "timestamps_to_string": (tp.timestamps_to_string, tp.TIMESTAMPS_TO_STRING_SQL),
+    "describe": (tp.describe, tp.DESCRIBE_SQL),
+    "profile": (tp.profile, tp.PROFILE_SQL),
+    "one_hot": (tp.one_hot, tp.ONE_HOT_SQL),
+    "standard_scale": (tp.standard_scale, tp.STANDARD_SCALE_SQL),
+}
+CASES.update(TRIPS)
+
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_sql(name, spark, sf_dir, duck):
