@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_matches_sql
+from tickwise.plans import daily
 from tickwise.plans import evaluation as ev
 from tickwise.plans import market
 from tickwise.plans import tracking as trk
@@ -50,6 +51,18 @@ TRIPS = {
 }
 CASES.update(TRIPS)
 
+DAILY = {
+    "bars_range_scan": (daily.bars_range_scan, daily.BARS_RANGE_SCAN_SQL),
+    "ingest_daily_bars": (daily.ingest_daily_bars, daily.INGEST_DAILY_BARS_SQL),
+    "csv_sink": (daily.csv_sink, daily.CSV_SINK_SQL),
+    "upsert_daily_bars": (daily.upsert_daily_bars, daily.UPSERT_DAILY_BARS_SQL),
+    "rolling_window": (daily.rolling_window, daily.ROLLING_WINDOW_SQL),
+    "window_to_columns": (daily.window_to_columns, daily.WINDOW_TO_COLUMNS_SQL),
+    "next_step_label": (daily.next_step_label, daily.NEXT_STEP_LABEL_SQL),
+    "direction_lag_features": (daily.direction_lag_features, daily.DIRECTION_LAG_FEATURES_SQL),
+}
+CASES.update(DAILY)
+
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_sql(name, spark, sf_dir, duck):

@@ -61,3 +61,13 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of a job under the shared folder."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def checkpoint(df):
+    """Materialise ``df`` in the shared folder and cut its lineage.
+
+    Later actions read the saved rows instead of recomputing the plan, and a
+    lost executor only costs the saved partitions it held.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
