@@ -9,6 +9,7 @@ Only a local-mode session without that setting gets a fresh temporary folder.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -30,6 +31,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", driver_memory)
     )
     for key, value in (extra or {}).items():
@@ -71,3 +73,24 @@ def checkpoint(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (for Pandas UDFs and mapInPandas).
+
+    Zips the package once per Spark context and adds it with ``addPyFile``,
+    the same as ``--py-files`` on submit. Harmless where it is installed.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="tickwise-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, "tickwise"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="tickwise")
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
