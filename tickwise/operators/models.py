@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from tickwise.functions.columns import is_number
 
 SEED = 4284
-TRAINING_PARTITIONS = 16
-MAX_DEPTH = 12
+ROWS_PER_TRAINING_PARTITION = 200_000
+MAX_TRAINING_PARTITIONS = 4096
+MAX_DEPTH = 10  # bounds fit cost; MLlib allows at most 30
 
 
 def complete(features: list[str]) -> Column:
@@ -35,8 +36,16 @@ def complete(features: list[str]) -> Column:
     return out
 
 
-def stable_layout(df: DataFrame, key: list[str], partitions: int = TRAINING_PARTITIONS) -> DataFrame:
-    """A layout that depends only on the rows: hash-partitioned by key, sorted within partitions."""
+def stable_layout(df: DataFrame, key: list[str], partitions: int | None = None) -> DataFrame:
+    """A layout that depends only on the rows: hash-partitioned by key, sorted within partitions.
+
+    The partition count follows the row count (one per 200,000 rows), so it
+    too depends only on the data, and small training sets are not split into
+    many tiny tasks.
+    """
+    if partitions is None:
+        n = df.count()
+        partitions = max(1, min(MAX_TRAINING_PARTITIONS, -(-n // ROWS_PER_TRAINING_PARTITION)))
     return df.repartition(partitions, *key).sortWithinPartitions(*key)
 
 
@@ -56,7 +65,7 @@ def classifier_pipeline(features: list[str], estimator) -> Pipeline:
 
 
 def training_rows(df: DataFrame, features: list[str], label: str, key: list[str],
-                  partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+                  partitions: int | None = None) -> DataFrame:
     rows = df.where(complete(features) & F.col(label).isNotNull()).withColumn(label, F.col(label).cast("double"))
     return stable_layout(rows, key, partitions)
 
