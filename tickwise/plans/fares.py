@@ -19,7 +19,7 @@ from tickwise.operators import tracking
 from tickwise.operators.fare_model import coefficients, fit_fare_model
 from tickwise.operators.splits import ratio_split
 from tickwise.operators.trips import post_split_filter
-from tickwise.plans.samples import _run_row, new_run_id
+from tickwise.plans.samples import _run_row, new_run_id, resolve_model_source
 from tickwise.plans.tracking import register_run
 from tickwise.session import checkpoint, job_dir
 from tickwise.sources.logs import AppendOnlyLog
@@ -84,3 +84,15 @@ def regression_workflow(spark: SparkSession, tables_dir: str, recipe: str = "reg
     register_run(registry, model_name, run_id, model_path)
     score_trips(model, trips(spark, tables_dir)).write.mode("overwrite").parquet(f"{root}/predictions")
     return checks
+
+
+def score_trips_with_fare_model(spark: SparkSession, events: DataFrame, model_name: str, version: int,
+                                trips_df: DataFrame, output: str) -> DataFrame:
+    """Score every trip with a registered fare model version and write the predictions as Parquet.
+
+    The encoding saved with the model is applied (never refitted); an hour
+    or weekday it has not seen fails the job.
+    """
+    model = PipelineModel.load(resolve_model_source(events, model_name, version))
+    score_trips(model, trips_df).write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)

@@ -104,6 +104,26 @@ def random_forest(spark: SparkSession, tables_dir: str, num_trees: int = 100, im
                                    ["sample_id", LABEL])
 
 
+def resolve_model_source(events: DataFrame, model_name: str, version: int) -> str:
+    """The location registered as ``version`` of ``model_name`` (numbered by registration order)."""
+    row = (tracking.model_versions(events)
+           .where((F.col("model_name") == model_name) & (F.col("version") == int(version)))
+           .select("source").first())
+    if row is None:
+        raise ValueError(f"model {model_name!r} has no version {version}")
+    return row["source"]
+
+
+def score_with_model(model_path: str, rows: DataFrame, features: list[str] = SIGNAL_FEATURES) -> DataFrame:
+    """Every row scored by a saved classifier: sample_id, prediction and class-1 probability."""
+    return models.score_classifier(PipelineModel.load(model_path), rows, features, ["sample_id"])
+
+
+def score_with_registered_model(events: DataFrame, model_name: str, version: int, rows: DataFrame) -> DataFrame:
+    """Resolve a registered version through the registry log and score every row with it."""
+    return score_with_model(resolve_model_source(events, model_name, version), rows)
+
+
 def _run_row(run_id: str, experiment_id: str, name: str, params: dict, metrics: dict, uri: str):
     now = dt.datetime.now()
     return (run_id, experiment_id, name, "FINISHED", now, now, uri,

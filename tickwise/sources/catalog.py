@@ -24,6 +24,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def overwrite_table(df: DataFrame, name: str, path: str | None = None, fmt: str = "parquet") -> None:
     """Replace the content of catalog table ``name`` (created when missing)."""
     writer = df.write.format(fmt).mode("overwrite")
