@@ -66,10 +66,10 @@ def test_upsert_same_for_any_batch_size_and_rerun(spark, sf_dir, duck, scratch_d
     bars = read_table(spark, sf_dir, "daily_bars")
     by_year = CurrentBarTable(spark, f"{scratch_dir}/y")
     upsert_batches(by_year, bars, "year")
-    by_month = CurrentBarTable(spark, f"{scratch_dir}/m")
-    upsert_batches(by_month, bars, "month")
+    by_month = CurrentBarTable(spark, f"{scratch_dir}/q")
+    upsert_batches(by_month, bars, "quarter")
     assert_matches_sql(by_year.read(), duck, daily.UPSERT_DAILY_BARS_SQL, "yearly batches")
-    assert_matches_sql(by_month.read(), duck, daily.UPSERT_DAILY_BARS_SQL, "monthly batches")
+    assert_matches_sql(by_month.read(), duck, daily.UPSERT_DAILY_BARS_SQL, "quarterly batches")
     versions = by_year.versions.latest_version()
     assert upsert_batches(by_year, bars, "year") == 0
     assert by_year.versions.latest_version() == versions

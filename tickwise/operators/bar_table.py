@@ -38,9 +38,14 @@ class CurrentBarTable:
         """Merge one delivery batch; returns False when nothing new was in it."""
         mark = self.watermark()
         fresh = batch if mark is None else batch.where(F.col("delivered_at") > F.lit(mark))
-        incoming = current_bars(fresh)
-        if incoming.limit(1).count() == 0:
+        if fresh.limit(1).count() == 0:
             return False
+        self._merge_fresh(fresh)
+        return True
+
+    def _merge_fresh(self, fresh: DataFrame) -> None:
+        """Merge rows all delivered after the table's watermark into a new version."""
+        incoming = current_bars(fresh)
         old = self.read()
         if old is None:
             merged = incoming
@@ -55,7 +60,6 @@ class CurrentBarTable:
                 .cast("bigint").alias("revisions"),
             )
         self.versions.append(merged.select(*COLUMNS))
-        return True
 
 
 def delivery_batches(bars: DataFrame, period: str = "year") -> list[tuple[dt.datetime, dt.datetime]]:
@@ -67,11 +71,20 @@ def delivery_batches(bars: DataFrame, period: str = "year") -> list[tuple[dt.dat
 
 
 def upsert_batches(table: CurrentBarTable, bars: DataFrame, period: str = "year") -> int:
-    """Merge every delivery batch in delivered_at order; returns how many changed the table."""
+    """Merge every delivery batch in delivered_at order; returns how many changed the table.
+
+    Merges are atomic per batch, so a batch is either wholly in the table or
+    not at all: after a stop, batches starting at or before the watermark are
+    skipped and the rest are merged.
+    """
+    mark = table.watermark()
     changed = 0
     for start, end in delivery_batches(bars, period):
+        if mark is not None and start <= mark:
+            continue
         cond = F.col("delivered_at") >= F.lit(start)
         if end is not None:
             cond = cond & (F.col("delivered_at") < F.lit(end))
-        changed += int(table.merge(bars.where(cond)))
+        table._merge_fresh(bars.where(cond))
+        changed += 1
     return changed

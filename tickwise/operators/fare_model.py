@@ -7,6 +7,7 @@ and target are numbers.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector
@@ -52,7 +53,19 @@ def least_squares(reg_param: float = L2_PENALTY, **params) -> LinearRegression:
 
 
 def fit_fare_model(train: DataFrame, reg_param: float = L2_PENALTY, **params) -> PipelineModel:
-    """Fit the encoding on ``train`` (raw trips), then the linear model on its complete rows."""
+    """Fit the encoding on ``train`` (raw trips), then the linear model on its complete rows.
+
+    The training rows are persisted (memory, spilling to disk) for the
+    duration of the fit, which reads them once per fitted stage.
+    """
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _fit(train, reg_param, **params)
+    finally:
+        train.unpersist()
+
+
+def _fit(train: DataFrame, reg_param: float, **params) -> PipelineModel:
     encoding = fare_encoding_pipeline().fit(train)
     to_vector = ArrayToVector(inputCol="features", outputCol="features_vec")
     encoded = to_vector.transform(encoding.transform(train))

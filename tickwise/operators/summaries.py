@@ -47,16 +47,45 @@ def describe(df: DataFrame, approx: bool = False, accuracy: int = 10_000) -> Dat
     return wide.select(F.inline(rows))
 
 
-def profile(df: DataFrame, approx: bool = False, rsd: float = 0.02) -> DataFrame:
+EXACT_BELOW = 1_000
+
+
+def profile(df: DataFrame, approx: bool = False, rsd: float = 0.05) -> DataFrame:
     """Per column: type name, row count, missing values (NULL, and NaN for floats), distinct values.
 
     ``approx=True`` counts distinct values with HyperLogLog++ (relative
-    standard deviation ``rsd``) instead of an exact distinct aggregation.
+    standard deviation ``rsd``, a few hundred bytes of state per column);
+    columns whose estimate is below ``EXACT_BELOW`` are then counted exactly,
+    so small cardinalities are never approximated.
     """
+    if approx:
+        return _profile_approx(df, rsd)
+    return _profile(df, approx=False, rsd=rsd)
+
+
+def _missing(f: T.StructField):
+    floating = isinstance(f.dataType, (T.DoubleType, T.FloatType))
+    return (~is_number(f.name)) if floating else F.col(f.name).isNull()
+
+
+def _profile_approx(df: DataFrame, rsd: float) -> DataFrame:
+    rough = _profile(df, approx=True, rsd=rsd).collect()  # one row per column
+    small = [r["column_name"] for r in rough if r["distinct"] < EXACT_BELOW]
+    exact = {}
+    if small:
+        fields = {f.name: f for f in df.schema.fields}
+        row = df.agg(*[F.count_distinct(F.when(~_missing(fields[c]), F.col(c))).alias(c) for c in small]).first()
+        exact = {c: row[c] for c in small}
+    rows = [(r["column_name"], r["data_type"], r["rows"], r["missing"], exact.get(r["column_name"], r["distinct"]))
+            for r in rough]
+    return df.sparkSession.createDataFrame(
+        rows, "column_name string, data_type string, rows bigint, missing bigint, distinct bigint")
+
+
+def _profile(df: DataFrame, approx: bool, rsd: float) -> DataFrame:
     aggs, specs = [F.count(F.lit(1)).alias("rows")], []
     for i, f in enumerate(df.schema.fields):
-        floating = isinstance(f.dataType, (T.DoubleType, T.FloatType))
-        missing = (~is_number(f.name)) if floating else F.col(f.name).isNull()
+        missing = _missing(f)
         present = F.when(~missing, F.col(f.name))
         distinct = F.approx_count_distinct(present, rsd) if approx else F.count_distinct(present)
         aggs += [F.count_if(missing).alias(f"m{i}"), distinct.alias(f"d{i}")]
