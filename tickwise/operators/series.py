@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise.functions.columns import direction_label, price_delta
+from tickwise.session import checkpoint
 
 DEFAULT_BLOCK_ROWS = 50_000
 RN = "_rn"
@@ -71,7 +72,9 @@ def with_lags(df: DataFrame, keys: list[str], order_col: str, columns: list[str]
         raise ValueError("k must be at least 1")
     if block_rows < k:
         raise ValueError("block_rows must be at least k")
-    numbered = number_rows(df, keys, order_col, bucket_days)
+    # The series is read three times below (bucket counts, originals, copied
+    # tails); materialising it once keeps its upstream plan from running thrice.
+    numbered = number_rows(checkpoint(df), keys, order_col, bucket_days)
     block = F.floor((F.col(RN) - 1) / F.lit(block_rows)).cast("bigint")
     originals = numbered.withColumn("_block", block).withColumn("_copy", F.lit(False))
     tails = (
@@ -151,3 +154,12 @@ def window_to_columns(windows: DataFrame, width: int = 14, array_col: str = "win
     others = [c for c in windows.columns if c != array_col]
     return windows.select(*others, *[F.get(F.col(array_col), i).alias(f"{prefix}{i}")
                                      for i in range(width)])
+
+
+def align_features_labels(features: DataFrame, labels: DataFrame, keys: list[str]) -> DataFrame:
+    """Pair each feature row with the label row of the same key (an inner equi-join on the keys).
+
+    Rows are matched by key, never by position, so the pairing does not
+    depend on how either table is ordered or partitioned.
+    """
+    return features.join(labels, keys, "inner")

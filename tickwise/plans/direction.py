@@ -18,7 +18,7 @@ from tickwise.operators import classification as cls
 from tickwise.operators import models
 from tickwise.operators import tracking as trk
 from tickwise.plans.daily import DAY_COLUMNS, ExampleStore, direction_lag_features, prepare_direction_datasets
-from tickwise.plans.samples import _run_row, new_run_id
+from tickwise.plans.samples import run_record, new_run_id
 from tickwise.plans.tracking import promote, register_run
 from tickwise.session import checkpoint, job_dir
 from tickwise.sources.logs import AppendOnlyLog
@@ -82,7 +82,7 @@ def train_forest_sweep(spark: SparkSession, tables_dir: str, sizes=SWEEP_SIZES,
         rows.append((run_id, name, n, train_table, version, *m.values(), path))
         params = {"n_estimators": n, "criterion": "gini", "min_weight_fraction_leaf": 0.1, "bootstrap": True,
                   "random_state": models.SEED, "train_table": train_table, "train_table_version": version}
-        records.append(_run_row(run_id, "forest_sweep", name, params, m, path))
+        records.append(run_record(run_id, "forest_sweep", name, params, m, path))
     AppendOnlyLog(spark, f"{root}/runs", RUNS).append_rows(records)
     return spark.createDataFrame(rows, "run_id string, run_name string, n_estimators bigint, train_table string, "
                                        "train_table_version bigint, training_accuracy_score double, "
@@ -160,7 +160,7 @@ def fit_grid(spark: SparkSession, tables_dir: str, root: str, parallelism: int =
                    "training_accuracy_score": t and t["accuracy"]}
         params = {"n_estimators": r["n"], "criterion": r["imp"], "min_weight_fraction_leaf": r["share"],
                   "bootstrap": True, "random_state": models.SEED, "min_samples_split": 2}
-        records.append(_run_row(r["run_id"], "direction_grid", r["name"], params, metrics, r["path"]))
+        records.append(run_record(r["run_id"], "direction_grid", r["name"], params, metrics, r["path"]))
     AppendOnlyLog(spark, f"{root}/runs", RUNS).append_rows(records)
     return parts, runs
 

@@ -19,7 +19,7 @@ from tickwise.operators import tracking
 from tickwise.operators.fare_model import coefficients, fit_fare_model
 from tickwise.operators.splits import ratio_split
 from tickwise.operators.trips import post_split_filter
-from tickwise.plans.samples import _run_row, new_run_id, resolve_model_source
+from tickwise.plans.samples import run_record, new_run_id, resolve_model_source
 from tickwise.plans.tracking import register_run
 from tickwise.session import checkpoint, job_dir
 from tickwise.sources.logs import AppendOnlyLog
@@ -77,7 +77,7 @@ def regression_workflow(spark: SparkSession, tables_dir: str, recipe: str = "reg
         F.col("run_valid").alias("model_valid")))
     run_id = new_run_id()
     test_metrics = {r["metric"]: r["value"] for r in checks.where(F.col("split") == "test").collect()}
-    AppendOnlyLog(spark, f"{root}/runs", RUNS).append_rows([_run_row(
+    AppendOnlyLog(spark, f"{root}/runs", RUNS).append_rows([run_record(
         run_id, "regression_workflow", "fare_linear", {"regParam": 1e-4, "random_state": SEED}, test_metrics,
         model_path)])
     registry = AppendOnlyLog(spark, f"{root}/registry", MODEL_EVENTS, base=read_table(spark, tables_dir, "model_events"))

@@ -124,7 +124,7 @@ def score_with_registered_model(events: DataFrame, model_name: str, version: int
     return score_with_model(resolve_model_source(events, model_name, version), rows)
 
 
-def _run_row(run_id: str, experiment_id: str, name: str, params: dict, metrics: dict, uri: str):
+def run_record(run_id: str, experiment_id: str, name: str, params: dict, metrics: dict, uri: str):
     now = dt.datetime.now()
     return (run_id, experiment_id, name, "FINISHED", now, now, uri,
             {k: str(v) for k, v in params.items()}, {k: float(v) for k, v in metrics.items() if v is not None})
@@ -155,7 +155,7 @@ def model_family_search(spark: SparkSession, tables_dir: str, families: list[str
                                    "rank bigint, model_type string, accuracy double")
     rows = result.collect()
     runs = AppendOnlyLog(spark, f"{root}/runs", RUNS)
-    runs.append_rows([_run_row(new_run_id(), "model_family_search", r["model_type"], {"model_type": r["model_type"]},
+    runs.append_rows([run_record(new_run_id(), "model_family_search", r["model_type"], {"model_type": r["model_type"]},
                                {"acc": r["accuracy"]}, f"{root}/models/{r['model_type']}") for r in rows])
     best = min(rows, key=lambda r: r["rank"])["model_type"]
     fitted[families.index(best)].write().overwrite().save(f"{root}/models/{best}")
@@ -191,7 +191,7 @@ def classification_workflow(spark: SparkSession, tables_dir: str, recipe: str =
         F.col("run_valid").alias("model_valid")))
     run_id = new_run_id()
     test_metrics = {r["metric"]: r["value"] for r in checks.where(F.col("split") == "test").collect()}
-    AppendOnlyLog(spark, f"{root}/runs", RUNS).append_rows([_run_row(
+    AppendOnlyLog(spark, f"{root}/runs", RUNS).append_rows([run_record(
         run_id, "classification_workflow", f"forest_{num_trees}", {"n_estimators": num_trees, "criterion": "gini",
                                                                     "random_state": SEED}, test_metrics, model_path)])
     register_run(AppendOnlyLog(spark, f"{root}/registry", MODEL_EVENTS, base=read_table(spark, tables_dir, "model_events")),
