@@ -8,7 +8,6 @@ partitioning.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -70,7 +69,3 @@ class FixedLogisticModel:
         })
         out.loc[~valid, ["score", "prediction"]] = pd.NA
         return out
-
-
-def sigmoid(z: float) -> float:
-    return 1.0 / (1.0 + math.exp(-z))

@@ -19,7 +19,6 @@ from tickwise.operators.bars import current_bars
 from tickwise.operators.splits import random_split
 from tickwise.session import checkpoint, job_dir
 from tickwise.sources.catalog import VersionedDataset, overwrite_table, table_scan
-from tickwise.sources.schemas import DAILY_BARS
 from tickwise.sources.tables import read_table
 
 DEFAULT_START, DEFAULT_END = dt.date(2025, 1, 1), dt.date(2025, 12, 31)

@@ -6,7 +6,6 @@ The SQL constants state the same results for DuckDB over the raw tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickwise.operators import summaries, trips
 from tickwise.operators.encoders import OneHotIndicators, PopulationScaler

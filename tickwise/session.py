@@ -41,22 +41,25 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     return spark
 
 
+_LOCAL_SHARED: dict = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and job outputs.
 
     Reads ``spark.checkpoint.dir``. When it is unset and the session runs in
-    local mode, a fresh temporary folder is created and recorded in the
-    session, so later calls agree. A cluster session must set it.
+    local mode, one fresh temporary folder is used for the whole Spark
+    application. A cluster session must set it.
     """
-    base = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    base = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; jobs need a folder shared by all executors")
-        base = tempfile.mkdtemp(prefix="tickwise-")
-        spark.conf.set(CHECKPOINT_CONF, base)
-    spark.sparkContext.setCheckpointDir(os.path.join(base, "rdd-checkpoints"))
+        base = _LOCAL_SHARED.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="tickwise-"))
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(os.path.join(base, "rdd-checkpoints"))
     return base.rstrip("/")
 
 
