@@ -12,12 +12,15 @@ from tickwise.operators.bar_table import CurrentBarTable, upsert_batches
 from tickwise.plans import daily, market, tracking
 from tickwise.sources import files
 from tickwise.sources.catalog import VersionedDataset
-from tickwise.sources.schemas import MODEL_EVENTS, PRICE_TICKS
+from tickwise.operators.fare_model import fit_fare_model
+from tickwise.operators.trips import post_split_filter
+from tickwise.sources.schemas import MODEL_EVENTS, PRICE_TICKS, TAXI_TRIPS
 from tickwise.sources.tables import read_table
 from tickwise.sources.ticks import land_ticks
 from tickwise.streaming.bars import stream_hourly_bars_from
 from tickwise.streaming.common import file_stream
 from tickwise.streaming.registry import stream_model_stages_from
+from tickwise.streaming.scoring import stream_fare_scoring
 
 
 def test_csv_sink_fails_without_change_when_target_exists(spark, small_dir, scratch_dir):
@@ -94,14 +97,31 @@ def _split_files(df, folder, parts, key):
 def test_stream_bars_restart_matches_batch(spark, sf_dir, duck, scratch_dir):
     src = f"{scratch_dir}/ticks_in"
     ticks = read_table(spark, sf_dir, "price_ticks")
-    _split_files(ticks, src, 3, "tick_id")
     out = f"{scratch_dir}/bars_out"
-    # first run consumes one file per batch and is stopped after two files: modelled by a second source run
+    # the first run sees only part of the feed and stops; the rest arrives, including re-sent copies
+    ticks.where(F.pmod("tick_id", F.lit(3)) == 0).write.mode("append").parquet(src)
     stream_hourly_bars_from(spark, file_stream(spark, src, PRICE_TICKS, max_files_per_trigger=1), out)
+    _split_files(ticks, src, 3, "tick_id")
     again = stream_hourly_bars_from(spark, file_stream(spark, src, PRICE_TICKS, max_files_per_trigger=2), out)
     assert_matches_sql(again, duck, market.HOURLY_BARS_SQL, "stream bars")
 
 
+def test_stream_fare_scoring_once_per_trip(spark, small_dir, scratch_dir):
+    trips = read_table(spark, small_dir, "taxi_trips")
+    model = fit_fare_model(post_split_filter(trips, "or"))
+    model.write().overwrite().save(f"{scratch_dir}/model")
+    src, out = f"{scratch_dir}/trips_in", f"{scratch_dir}/scored"
+    trips.where(F.pmod("trip_id", F.lit(2)) == 0).write.mode("append").parquet(src)
+    stream_fare_scoring(spark, file_stream(spark, src, TAXI_TRIPS, max_files_per_trigger=1), f"{scratch_dir}/model",
+                        3, out)
+    _split_files(trips, src, 2, "trip_id")
+    got = stream_fare_scoring(spark, file_stream(spark, src, TAXI_TRIPS, max_files_per_trigger=1),
+                              f"{scratch_dir}/model", 3, out)
+    assert got.count() == trips.select("trip_id").distinct().count()
+    assert got.select("trip_id").distinct().count() == got.count()
+    assert {r[0] for r in got.select("scored_version").distinct().collect()} == {3}
+
+
 def test_stream_stages_match_batch(spark, sf_dir, duck, scratch_dir):
     src = f"{scratch_dir}/events_in"
     _split_files(read_table(spark, sf_dir, "model_events"), src, 4, "event_id")

@@ -11,6 +11,7 @@ the missing trades.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise.functions.columns import utc_date
@@ -26,10 +27,17 @@ def read_landed(spark: SparkSession, target: str) -> DataFrame:
 
 
 def land_ticks(spark: SparkSession, ticks: DataFrame, target: str) -> DataFrame:
-    """Append the trades of ``ticks`` that ``target`` lacks; returns the whole table as read back."""
+    """Append the trades of ``ticks`` that ``target`` lacks; returns the whole table as read back.
+
+    Only the trade-date partitions the load touches are read for the
+    anti-join (copies of a trade share its date), so the cost of a load
+    follows the load, not the size of the table.
+    """
     fresh = ticks.dropDuplicates(["tick_id"]).withColumn("trade_date", utc_date("ts"))
     if path_exists(spark, target):
-        present = read_landed(spark, target).select("trade_date", "tick_id")
+        days = [r["trade_date"] for r in fresh.select("trade_date").distinct().collect()]
+        present = (read_landed(spark, target).where(F.col("trade_date").isin(days))
+                   .select("trade_date", "tick_id"))
         fresh = fresh.join(present, ["trade_date", "tick_id"], "left_anti")
     (fresh.select(*LANDED.fieldNames()).write.mode("append").partitionBy("trade_date")
      .option("mapreduce.fileoutputcommitter.algorithm.version", "1").parquet(target))
