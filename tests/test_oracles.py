@@ -34,6 +34,9 @@ TRACKING = {
     "validation_gate": (trk.validation_gate, trk.VALIDATION_GATE_SQL),
     "model_versions": (trk.model_versions, trk.MODEL_VERSIONS_SQL),
     "model_stages": (trk.model_stages, trk.MODEL_STAGES_SQL),
+    "run_table": (trk.run_table, trk.RUN_TABLE_SQL),
+    "register_best_run": (trk.register_best_run, trk.REGISTER_BEST_RUN_SQL),
+    "promote_model_version": (trk.promote_model_version, trk.PROMOTE_MODEL_VERSION_SQL),
 }
 CASES.update(TRACKING)
 
@@ -48,6 +51,7 @@ TRIPS = {
     "profile": (tp.profile, tp.PROFILE_SQL),
     "one_hot": (tp.one_hot, tp.ONE_HOT_SQL),
     "standard_scale": (tp.standard_scale, tp.STANDARD_SCALE_SQL),
+    "fare_feature_encoding": (tp.fare_feature_encoding, tp.FARE_FEATURE_ENCODING_SQL),
 }
 CASES.update(TRIPS)
 

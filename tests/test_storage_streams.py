@@ -128,3 +128,22 @@ def test_stream_stages_match_batch(spark, sf_dir, duck, scratch_dir):
     got = stream_model_stages_from(spark, file_stream(spark, src, MODEL_EVENTS, max_files_per_trigger=1),
                                    f"{scratch_dir}/stages_out")
     assert_matches_sql(got, duck, tracking.MODEL_STAGES_SQL, "stream stages")
+
+
+def test_prepared_datasets_split_and_versions(spark, small_dir, scratch_dir):
+    examples = daily.prepare_direction_datasets(spark, small_dir, f"{scratch_dir}/tables")
+    n = examples.count()
+    assert examples.where("split = 'test'").count() == -(-n // 4)
+    store = daily.ExampleStore(spark, f"{scratch_dir}/tables")
+    assert store.train.read().count() + store.test.read().count() == n
+    daily.prepare_direction_datasets(spark, small_dir, f"{scratch_dir}/tables")
+    assert store.train.latest_version() == 1 and store.train.read(0).count() == store.train.read(1).count()
+
+
+def test_table_overwrite_twice_keeps_one_copy(spark, small_dir, scratch_dir):
+    first = sorted(map(tuple, daily.table_overwrite(spark, small_dir, "t_train", "t_test",
+                                                    f"{scratch_dir}/tables").collect()))
+    second = daily.table_overwrite(spark, small_dir, "t_train", "t_test", f"{scratch_dir}/tables")
+    n = len(first)
+    assert second.count() == n and second.where("table = 'test'").count() == -(-n // 4)
+    assert sorted(map(tuple, second.collect())) == first

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import classification as cls
 from tickwise.operators import tracking as trk
+from tickwise.plans.evaluation import ROC_AUC_SQL, TRAINING_METRICS_SQL
 from tickwise.session import job_dir
 from tickwise.sources.logs import AppendOnlyLog
 from tickwise.sources.schemas import MODEL_EVENTS
@@ -172,6 +173,23 @@ def promote_model_version(spark: SparkSession, tables_dir: str, model_name: str
     return promote(log, model_name, int(version), list(stages))
 
 
+def _run_table_sql() -> str:
+    return f"""
+WITH tm AS ({TRAINING_METRICS_SQL}),
+auc AS ({ROC_AUC_SQL}),
+q AS (SELECT tm.*, auc.auc FROM tm LEFT JOIN auc USING (run_id))
+SELECT q.run_id,
+  concat_ws('_', 'stock_estimator', r.params['n_estimators'], r.params['criterion'],
+            r.params['min_weight_fraction_leaf']) AS run_name,
+  r.params,
+  map_from_entries(list_filter([{{'k': 'accuracy', 'v': q.accuracy}}, {{'k': 'f1', 'v': q.f1}},
+                                {{'k': 'log_loss', 'v': q.log_loss}}, {{'k': 'roc_auc', 'v': q.auc}}],
+                               lambda e: e.v IS NOT NULL)) AS metrics,
+  r.artifact_uri
+FROM q LEFT JOIN runs r USING (run_id)
+"""
+
+
 EXPERIMENT_RUNS_SQL = """
 SELECT r.run_id, r.experiment_id, e.name AS experiment_name, r.run_name, r.status, r.start_time, r.end_time,
        r.artifact_uri, r.params, r.metrics
@@ -228,3 +246,28 @@ SELECT v.model_name, v.version, CASE WHEN t.event_ts IS NULL THEN 'None' ELSE t.
        coalesce(t.event_ts, v.registered_at) AS stage_since
 FROM v LEFT JOIN t ON t.model_name = v.model_name AND t.version = v.version AND t.rk = 1
 """
+
+RUN_TABLE_SQL = _run_table_sql()
+
+REGISTER_BEST_RUN_SQL = """
+WITH e AS (SELECT experiment_id FROM experiments
+           WHERE starts_with(string_split(name, '/')[-1], 'direction_grid')
+           ORDER BY creation_time DESC, experiment_id DESC LIMIT 1),
+b AS (SELECT run_id, artifact_uri FROM runs WHERE experiment_id = (SELECT experiment_id FROM e)
+      ORDER BY CASE WHEN isnan(metrics['training_f1_score']) THEN 0 ELSE 1 END DESC,
+               CASE WHEN isnan(metrics['training_f1_score']) THEN NULL ELSE metrics['training_f1_score'] END DESC,
+               start_time ASC, run_id DESC LIMIT 1),
+n AS (SELECT count(*) AS k FROM (SELECT DISTINCT * FROM model_events
+                                 WHERE event_type = 'REGISTER' AND model_name = 'stock_direction'))
+SELECT 'stock_direction' AS model_name, CAST(n.k + 1 AS BIGINT) AS version, b.run_id,
+       b.artifact_uri || '/stock_direction' AS source, 'None' AS stage
+FROM b, n
+"""
+
+PROMOTE_MODEL_VERSION_SQL = f"""
+WITH s AS ({MODEL_STAGES_SQL}),
+m AS (SELECT min(model_name) AS name FROM s),
+v AS (SELECT max(version) AS top FROM s WHERE model_name = (SELECT name FROM m))
+SELECT model_name, version, CASE WHEN version = (SELECT top FROM v) THEN 'Production' ELSE stage END AS stage
+FROM s WHERE model_name = (SELECT name FROM m)
+"""

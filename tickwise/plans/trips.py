@@ -169,3 +169,21 @@ SELECT trip_id, (d - md) / CASE WHEN sd = 0 THEN 1 ELSE sd END AS trip_distance_
        (u - mu) / CASE WHEN su = 0 THEN 1 ELSE su END AS trip_duration_scaled
 FROM f, s
 """
+
+FARE_FEATURE_ENCODING_SQL = f"""
+WITH f AS (
+  SELECT trip_id, fare_amount, trip_distance AS d, CAST(hour(tpep_pickup_datetime) AS BIGINT) AS h,
+         CAST(isodow(tpep_pickup_datetime) - 1 AS BIGINT) AS w,
+         date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) / 60000000.0 AS u
+  FROM taxi_trips WHERE coalesce({_RANGE}, false) OR coalesce({_COMPLETE}, false)),
+s AS (
+  SELECT list(DISTINCT h ORDER BY h) AS hs, list(DISTINCT w ORDER BY w) AS ws,
+    avg(CASE WHEN NOT isnan(d) THEN d END) AS md, stddev_pop(CASE WHEN NOT isnan(d) THEN d END) AS sd,
+    avg(CASE WHEN NOT isnan(u) THEN u END) AS mu, stddev_pop(CASE WHEN NOT isnan(u) THEN u END) AS su FROM f)
+SELECT trip_id,
+  list_concat(list_transform(hs, lambda x: CASE WHEN x = h THEN 1.0 ELSE 0.0 END),
+              list_transform(ws, lambda x: CASE WHEN x = w THEN 1.0 ELSE 0.0 END),
+              [(d - md) / CASE WHEN sd = 0 THEN 1 ELSE sd END, (u - mu) / CASE WHEN su = 0 THEN 1 ELSE su END])
+  AS features, fare_amount
+FROM f, s
+"""
