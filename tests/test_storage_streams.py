@@ -98,11 +98,24 @@ def test_stream_bars_restart_matches_batch(spark, sf_dir, duck, scratch_dir):
     src = f"{scratch_dir}/ticks_in"
     ticks = read_table(spark, sf_dir, "price_ticks")
     out = f"{scratch_dir}/bars_out"
-    # the first run sees only part of the feed and stops; the rest arrives, including re-sent copies
-    ticks.where(F.pmod("tick_id", F.lit(3)) == 0).write.mode("append").parquet(src)
+    # files arrive in ingest order; each later file also re-sends every third trade of the one before
+    cuts = list(ticks.selectExpr("percentile_approx(ingest_ts, array(0.25, 0.5, 0.75))").first()[0])
+    bounds = [None, *cuts, None]
+    chunks = []
+    for lo, hi in zip(bounds[:-1], bounds[1:]):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("ingest_ts") >= F.lit(lo))
+        if hi is not None:
+            cond = cond & (F.col("ingest_ts") < F.lit(hi))
+        chunks.append(ticks.where(cond))
+    chunks[0].write.mode("append").parquet(src)
+    chunks[1].write.mode("append").parquet(src)
+    # the first run stops after what had arrived; the rest arrives later
     stream_hourly_bars_from(spark, file_stream(spark, src, PRICE_TICKS, max_files_per_trigger=1), out)
-    _split_files(ticks, src, 3, "tick_id")
-    again = stream_hourly_bars_from(spark, file_stream(spark, src, PRICE_TICKS, max_files_per_trigger=2), out)
+    for before, chunk in zip(chunks[1:], chunks[2:]):
+        chunk.unionByName(before.where(F.pmod("tick_id", F.lit(3)) == 0)).write.mode("append").parquet(src)
+    again = stream_hourly_bars_from(spark, file_stream(spark, src, PRICE_TICKS, max_files_per_trigger=1), out)
     assert_matches_sql(again, duck, market.HOURLY_BARS_SQL, "stream bars")
 
 

@@ -1,54 +1,84 @@
 """Hourly bars maintained from the trade feed read as a stream.
 
-Each micro-batch lands its trades in a trade store (one row per tick_id, by
-anti-join, so a replayed message counts once even across batches) and then
-rebuilds the bars of every UTC day the batch touched from the store,
-replacing only those days' bar partitions. Late trades simply touch an
-older day. The trade store is the stream's state; it is partitioned by
-trade date, so a rebuild reads only the days it needs.
+A stateful Structured Streaming plan: an event-time watermark of five days on
+``ts``, de-duplication of replayed tick_ids within that watermark, and a
+streaming aggregation per (symbol, UTC hour) in update mode. The state store
+(in the checkpoint) holds one aggregation buffer per open bar and the recent
+tick_ids, so a late trade updates its bar and a replayed message counts once
+even when its copies arrive in different micro-batches.
+
+Each micro-batch emits only the bars it changed; they replace the stored
+rows with the same key in the bar table, rewriting only the UTC days they
+fall on. Replacing by key is idempotent, so a replayed micro-batch leaves the
+same table, and a restart resumes from the checkpoint.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.functions.columns import utc_date
-from tickwise.operators.bars import hourly_bars
-from tickwise.session import job_dir
+from tickwise.functions.columns import is_number, time_id_key, utc_date, utc_hour_start
+from tickwise.session import checkpoint, job_dir
 from tickwise.sources.catalog import path_exists
 from tickwise.sources.schemas import PRICE_TICKS
-from tickwise.sources.ticks import land_ticks, read_landed
 from tickwise.streaming.common import run_to_completion, table_stream
 
 BAR_COLUMNS = ["symbol", "bar_ts", "open", "high", "low", "close", "volume", "trade_count"]
+BARS_SCHEMA = ("symbol string, bar_ts timestamp, open double, high double, low double, close double, "
+               "volume double, trade_count bigint, bar_date date")
+LATENESS = "5 days"
 
 
-def bar_batch_writer(spark: SparkSession, trades_path: str, bars_path: str):
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        days = [r["d"] for r in batch.select(utc_date("ts").alias("d")).distinct().collect()]
-        if not days:
-            return
-        land_ticks(spark, batch, trades_path)
-        trades = read_landed(spark, trades_path).where(F.col("trade_date").isin(days))
-        bars = hourly_bars(trades).withColumn("bar_date", utc_date("bar_ts"))
-        (bars.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bar_date").parquet(bars_path))
-    return apply
+def streaming_hourly_bars(ticks: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """The stateful bar aggregation of a streaming tick DataFrame (update mode)."""
+    trades = (
+        ticks.withWatermark("ts", lateness)
+        .dropDuplicatesWithinWatermark(["tick_id"])
+        .where(is_number("price"))
+        .withColumn("bar_ts", utc_hour_start("ts"))
+    )
+    order = time_id_key("ts", "tick_id")
+    return trades.groupBy("symbol", "bar_ts").agg(
+        F.min_by("price", order).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
+        F.max_by("price", order).alias("close"),
+        F.coalesce(F.sum(F.when(is_number("qty"), F.col("qty"))), F.lit(0.0)).alias("volume"),
+        F.count(F.lit(1)).alias("trade_count"),
+    )
 
 
-def read_bars(spark: SparkSession, bars_path: str) -> DataFrame:
+def read_bar_table(spark: SparkSession, bars_path: str, days: list | None = None) -> DataFrame:
     if not path_exists(spark, bars_path):
-        return spark.createDataFrame([], "symbol string, bar_ts timestamp, open double, high double, low double, "
-                                         "close double, volume double, trade_count bigint")
-    return spark.read.parquet(bars_path).select(*BAR_COLUMNS)
+        return spark.createDataFrame([], BARS_SCHEMA)
+    bars = spark.read.schema(BARS_SCHEMA).parquet(bars_path)
+    return bars if days is None else bars.where(F.col("bar_date").isin(days))
+
+
+def bar_upsert_writer(spark: SparkSession, bars_path: str):
+    """foreachBatch function: replace the changed bars by key, rewriting only their days."""
+    def apply(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.withColumn("bar_date", utc_date("bar_ts")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            days = [r["bar_date"] for r in changed.select("bar_date").distinct().collect()]
+            if not days:
+                return
+            kept = read_bar_table(spark, bars_path, days).join(changed.select("symbol", "bar_ts"),
+                                                               ["symbol", "bar_ts"], "left_anti")
+            # Saved before the overwrite, which replaces the files it was read from.
+            merged = checkpoint(kept.unionByName(changed.select(*BAR_COLUMNS, "bar_date")))
+            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("bar_date").parquet(bars_path))
+        finally:
+            changed.unpersist()
+    return apply
 
 
 def stream_hourly_bars_from(spark: SparkSession, ticks: DataFrame, out_root: str) -> DataFrame:
-    """Consume a streaming tick DataFrame into bars under ``out_root``; resumable from its checkpoint."""
-    run_to_completion(ticks, bar_batch_writer(spark, f"{out_root}/trades", f"{out_root}/bars"),
-                      f"{out_root}/checkpoint", "hourly_bars")
-    return read_bars(spark, f"{out_root}/bars")
+    """Consume a streaming tick DataFrame into the bar table under ``out_root``; resumable."""
+    run_to_completion(streaming_hourly_bars(ticks), bar_upsert_writer(spark, f"{out_root}/bars"),
+                      f"{out_root}/checkpoint", "hourly_bars", output_mode="update")
+    return read_bar_table(spark, f"{out_root}/bars").select(*BAR_COLUMNS)
 
 
 def stream_hourly_bars(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:

@@ -39,8 +39,9 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: T.Stru
 
 
 def run_to_completion(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None], checkpoint: str,
-                      name: str | None = None) -> None:
-    writer = stream.writeStream.foreachBatch(batch_fn).option("checkpointLocation", checkpoint)
+                      name: str | None = None, output_mode: str = "append") -> None:
+    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(batch_fn)
+              .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
     query = writer.trigger(availableNow=True).start()
