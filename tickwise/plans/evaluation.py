@@ -2,7 +2,7 @@
 
 Each job reads ``class_scores`` or ``fare_scores`` from the tables folder and
 returns per-run quality figures. The SQL constants state the same results for
-DuckDB over the raw tables and serve as the tests' reference.
+DuckDB over the raw tables; the tests compare both.
 """
 
 from __future__ import annotations
