@@ -55,8 +55,7 @@ def forest(num_trees: int = 100, impurity: str = "gini", min_leaf_share: float =
     return RandomForestClassifier(
         featuresCol="features", labelCol=label, numTrees=num_trees, impurity=impurity,
         minWeightFractionPerNode=min_leaf_share, bootstrap=True, seed=seed, maxDepth=max_depth,
-        featureSubsetStrategy="sqrt", minInstancesPerNode=1, maxBins=32, maxMemoryInMB=1024,
-        cacheNodeIds=True)
+        featureSubsetStrategy="sqrt", minInstancesPerNode=1, maxBins=32, maxMemoryInMB=1024)
 
 
 def classifier_pipeline(features: list[str], estimator) -> Pipeline:
@@ -76,8 +75,12 @@ def fit_classifier(df: DataFrame, features: list[str], label: str, key: list[str
 
 
 def fit_many(df: DataFrame, features: list[str], label: str, key: list[str], estimators: Iterable,
-             parallelism: int = 4) -> list[PipelineModel]:
-    """Fit several estimators on one cached training set, a few at a time."""
+             parallelism: int = 8) -> list[PipelineModel]:
+    """Fit several estimators on one cached training set, up to ``parallelism`` at a time.
+
+    Each fit runs its own Spark jobs; running several at once keeps the
+    cluster busy while one fit's driver-side tree building is in progress.
+    """
     rows = training_rows(df, features, label, key).cache()
     try:
         ests = list(estimators)

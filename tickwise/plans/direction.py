@@ -53,7 +53,7 @@ def quality_by_run(scores: DataFrame) -> DataFrame:
 
 
 def train_forest_sweep(spark: SparkSession, tables_dir: str, sizes=SWEEP_SIZES, out_dir: str | None = None,
-                       store_root: str | None = None, parallelism: int = 2) -> DataFrame:
+                       store_root: str | None = None, parallelism: int = 8) -> DataFrame:
     """One forest per tree count on the newest train table, each saved and recorded as a run."""
     root = out_dir or job_dir(spark, "forest_sweep")
     store_root = store_root or f"{root}/tables"
@@ -124,7 +124,7 @@ def _grid_settings():
     return [(n, imp, share) for n in GRID_TREES for imp in GRID_IMPURITIES for share in GRID_LEAF_SHARES]
 
 
-def fit_grid(spark: SparkSession, tables_dir: str, root: str, parallelism: int = 4):
+def fit_grid(spark: SparkSession, tables_dir: str, root: str, parallelism: int = 8):
     """Fit, save and record the twelve grid forests; returns the split rows and per-run facts."""
     parts = grid_split(spark, tables_dir)
     train = parts.where(F.col("split") == "train")
