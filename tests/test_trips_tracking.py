@@ -140,3 +140,17 @@ def test_transition_before_registration_applies(spark):
     got = tracking.model_stages(events).collect()
     assert [(r["version"], r["stage"]) for r in got] == [(1, "Production")]
     assert got[0]["stage_since"].replace(tzinfo=None) == t0
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_order_statistics_refinement_is_exact(spark, seed):
+    import random
+    rng = random.Random(seed)
+    # ties, negatives, a heavy repeated value, NULL and NaN
+    xs = [rng.choice([rng.gauss(0, 10), 3.0, float(rng.randint(-5, 5))]) for _ in range(3000)]
+    rows = [(x,) for x in xs] + [(None,), (NAN,)]
+    df = spark.createDataFrame(rows, "x double")
+    ranks = [0, 1, 749, 1500, 2248, 2999]
+    got = summaries.order_statistics(df, [("x", r) for r in ranks], {"x": 3000}, accuracy=20, limit=25)
+    ordered = sorted(xs)
+    assert [got[("x", r)] for r in ranks] == [ordered[r] for r in ranks]

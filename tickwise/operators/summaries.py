@@ -6,6 +6,8 @@ wide result row into one row per column with ``inline``.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,27 +26,148 @@ def describe(df: DataFrame, approx: bool = False, accuracy: int = 10_000) -> Dat
     """count, mean, sample std, min, quartiles and max of every numeric column.
 
     Only values that are neither NULL nor NaN count. Exact quartiles
-    interpolate linearly between order statistics; ``approx=True`` uses a
-    mergeable quantile sketch (one pass, bounded memory per group).
+    interpolate linearly between the order statistics at q * (count - 1),
+    found by ``order_statistics`` with a few distributed passes and bounded
+    memory; ``approx=True`` takes them from a mergeable quantile sketch in
+    the same single pass as the other statistics.
     """
-    aggs, specs = [], []
-    for i, c in enumerate(_numeric_columns(df)):
-        v = F.when(is_number(c), F.col(c).cast("double"))
-        q = (F.percentile_approx(v, QUARTILES, accuracy) if approx else F.percentile(v, QUARTILES))
+    cols = _numeric_columns(df)
+    schema = ("column_name string, count bigint, mean double, std double, min double, p25 double, "
+              "p50 double, p75 double, max double")
+    if not cols:
+        return df.sparkSession.createDataFrame([], schema)
+    aggs = []
+    for i, c in enumerate(cols):
+        v = _value(c)
         aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"), F.stddev_samp(v).alias(f"std{i}"),
-                 F.min(v).alias(f"min{i}"), q.alias(f"q{i}"), F.max(v).alias(f"max{i}")]
-        specs.append((i, c))
-    if not specs:
-        return df.sparkSession.createDataFrame([], "column_name string, count bigint, mean double, std double, "
-                                                   "min double, p25 double, p50 double, p75 double, max double")
-    wide = df.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").cast("bigint").alias("count"),
-                 F.col(f"mean{i}").alias("mean"), F.col(f"std{i}").alias("std"), F.col(f"min{i}").alias("min"),
-                 F.col(f"q{i}")[0].cast("double").alias("p25"), F.col(f"q{i}")[1].cast("double").alias("p50"),
-                 F.col(f"q{i}")[2].cast("double").alias("p75"), F.col(f"max{i}").alias("max"))
-        for i, c in specs])
-    return wide.select(F.inline(rows))
+                 F.min(v).alias(f"min{i}"), F.max(v).alias(f"max{i}")]
+        if approx:
+            aggs.append(F.percentile_approx(v, QUARTILES, accuracy).alias(f"q{i}"))
+    stats = df.agg(*aggs).first()  # one row: a handful of numbers per column
+    counts = {c: stats[f"n{i}"] for i, c in enumerate(cols)}
+    if not approx:
+        wanted = {(c, r) for c in cols for q in QUARTILES for r in _interpolation_ranks(q, counts[c])}
+        values = order_statistics(df, sorted(wanted), counts, accuracy)
+    rows = []
+    for i, c in enumerate(cols):
+        n = counts[c]
+        if approx:
+            qs = [None if stats[f"q{i}"] is None else float(x) for x in (stats[f"q{i}"] or [None] * 3)]
+        else:
+            qs = [_interpolate(c, q, n, values) if n else None for q in QUARTILES]
+        rows.append((c, n, stats[f"mean{i}"], stats[f"std{i}"], stats[f"min{i}"], *qs, stats[f"max{i}"]))
+    return df.sparkSession.createDataFrame(rows, schema)
+
+
+def _value(c: str):
+    return F.when(is_number(c), F.col(c).cast("double"))
+
+
+def _interpolation_ranks(q: float, n: int) -> list[int]:
+    if not n:
+        return []
+    pos = q * (n - 1)
+    lo = math.floor(pos)
+    return [lo] if lo == pos or lo + 1 >= n else [lo, lo + 1]
+
+
+def _interpolate(c: str, q: float, n: int, values: dict) -> float:
+    pos = q * (n - 1)
+    lo = math.floor(pos)
+    a = values[(c, lo)]
+    if lo == pos or lo + 1 >= n:
+        return a
+    b = values[(c, lo + 1)]
+    return a + (b - a) * (pos - lo)
+
+
+COLLECT_LIMIT = 100_000
+
+
+def order_statistics(df: DataFrame, wanted: list[tuple[str, int]], counts: dict[str, int],
+                     accuracy: int = 10_000, limit: int = COLLECT_LIMIT) -> dict[tuple[str, int], float]:
+    """Exact order statistics (0-based ranks among non-missing values) of numeric columns.
+
+    Each target keeps an open value interval known to hold it and the number
+    of values at or below its lower end. While an interval holds more than
+    ``limit`` values, a quantile sketch over just that interval proposes two
+    split points near the target and one counting pass locates the target
+    among the five resulting pieces (below, equal to, between, equal to,
+    above the split points), which shrinks the interval by about
+    ``accuracy / 4`` per round. Once an interval is small, its values are
+    sorted per target in one grouped pass and the target is read off. No
+    pass gathers more than ``limit`` values in one group.
+    """
+    inf = float("inf")
+    state = {t: {"lo": -inf, "hi": inf, "base": 0, "size": counts[t[0]]} for t in wanted}
+    found: dict = {}
+    delta = 2.0 / accuracy
+
+    def inside(t, lo, hi):
+        v = _value(t[0])
+        cond = v.isNotNull()
+        if lo != -inf:
+            cond = cond & (v > F.lit(lo))
+        if hi != inf:
+            cond = cond & (v < F.lit(hi))
+        return cond, v
+
+    while len(found) < len(wanted):
+        pending = [t for t in wanted if t not in found]
+        small = [t for t in pending if state[t]["size"] <= limit]
+        if small:
+            picks = []
+            for k, t in enumerate(small):
+                cond, v = inside(t, state[t]["lo"], state[t]["hi"])
+                picks.append(F.when(cond, F.struct(F.lit(k).alias("k"), v.alias("v"))))
+            grouped = (df.select(F.explode(F.array(*picks)).alias("p")).where(F.col("p").isNotNull())
+                       .groupBy(F.col("p.k").alias("k")).agg(F.sort_array(F.collect_list("p.v")).alias("vs")))
+            offsets = {k: t[1] - state[t]["base"] for k, t in enumerate(small)}
+            picked = grouped.select("k", F.element_at("vs", F.lit(1) + _offset_expr(offsets)).alias("v"))
+            for r in picked.collect():
+                found[small[r["k"]]] = r["v"]
+            continue
+        splits = []
+        for t in pending:
+            st = state[t]
+            cond, v = inside(t, st["lo"], st["hi"])
+            p = (t[1] - st["base"] + 0.5) / st["size"]
+            splits.append(F.percentile_approx(F.when(cond, v), [max(p - delta, 0.0), min(p + delta, 1.0)],
+                                              accuracy))
+        points = df.agg(*[s.alias(f"s{k}") for k, s in enumerate(splits)]).first()
+        counters = []
+        for k, t in enumerate(pending):
+            s1, s2 = points[f"s{k}"]
+            st = state[t]
+            st["s1"], st["s2"] = s1, s2
+            cond, v = inside(t, st["lo"], st["hi"])
+            counters += [F.count_if(cond & (v < F.lit(s1))).alias(f"a{k}"),
+                         F.count_if(cond & (v == F.lit(s1))).alias(f"b{k}"),
+                         F.count_if(cond & (v > F.lit(s1)) & (v < F.lit(s2))).alias(f"c{k}"),
+                         F.count_if(cond & (v == F.lit(s2)) & F.lit(s2 != s1)).alias(f"d{k}")]
+        row = df.agg(*counters).first()
+        for k, t in enumerate(pending):
+            st = state[t]
+            a, b, c, d = row[f"a{k}"], row[f"b{k}"], row[f"c{k}"], row[f"d{k}"]
+            r = t[1] - st["base"]
+            if r < a:
+                st.update(hi=st["s1"], size=a)
+            elif r < a + b:
+                found[t] = st["s1"]
+            elif r < a + b + c:
+                st.update(lo=st["s1"], hi=st["s2"], base=st["base"] + a + b, size=c)
+            elif r < a + b + c + d:
+                found[t] = st["s2"]
+            else:
+                st.update(lo=st["s2"], base=st["base"] + a + b + c + d, size=st["size"] - a - b - c - d)
+    return found
+
+
+def _offset_expr(offsets: dict[int, int]):
+    out = F.lit(0)
+    for k, off in offsets.items():
+        out = F.when(F.col("k") == k, F.lit(off)).otherwise(out)
+    return out
 
 
 EXACT_BELOW = 1_000
