@@ -116,16 +116,23 @@ def order_statistics(df: DataFrame, wanted: list[tuple[str, int]], counts: dict[
         pending = [t for t in wanted if t not in found]
         small = [t for t in pending if state[t]["size"] <= limit]
         if small:
+            # Targets of one column with the same interval share one sorted group.
+            groups: dict = {}
+            for t in small:
+                groups.setdefault((t[0], state[t]["lo"], state[t]["hi"]), []).append(t)
+            keys = list(groups)
             picks = []
-            for k, t in enumerate(small):
-                cond, v = inside(t, state[t]["lo"], state[t]["hi"])
+            for k, (col, lo, hi) in enumerate(keys):
+                cond, v = inside((col, None), lo, hi)
                 picks.append(F.when(cond, F.struct(F.lit(k).alias("k"), v.alias("v"))))
             grouped = (df.select(F.explode(F.array(*picks)).alias("p")).where(F.col("p").isNotNull())
                        .groupBy(F.col("p.k").alias("k")).agg(F.sort_array(F.collect_list("p.v")).alias("vs")))
-            offsets = {k: t[1] - state[t]["base"] for k, t in enumerate(small)}
-            picked = grouped.select("k", F.element_at("vs", F.lit(1) + _offset_expr(offsets)).alias("v"))
-            for r in picked.collect():
-                found[small[r["k"]]] = r["v"]
+            wanted_at = [(k, t, t[1] - state[t]["base"]) for k, key in enumerate(keys) for t in groups[key]]
+            picked = grouped.select("k", F.array(*[
+                F.when(F.col("k") == k, F.element_at("vs", off + 1)) for k, _, off in wanted_at]).alias("vals"))
+            by_group = {r["k"]: r["vals"] for r in picked.collect()}
+            for i, (k, t, _) in enumerate(wanted_at):
+                found[t] = by_group[k][i]
             continue
         splits = []
         for t in pending:
@@ -163,13 +170,6 @@ def order_statistics(df: DataFrame, wanted: list[tuple[str, int]], counts: dict[
     return found
 
 
-def _offset_expr(offsets: dict[int, int]):
-    out = F.lit(0)
-    for k, off in offsets.items():
-        out = F.when(F.col("k") == k, F.lit(off)).otherwise(out)
-    return out
-
-
 EXACT_BELOW = 1_000
 
 
