@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.columns import is_number, safe_ratio
 from tickwise.operators.ranking import running_sums
+from tickwise.session import checkpoint
 
 RUN = "run_id"
 LOG_LOSS_EPS = 1e-15
@@ -32,19 +33,24 @@ def confusion_matrix(scores: DataFrame, label: str = "label", prediction: str =
     return rows.groupBy(RUN, label, prediction).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def per_class_counts(confusion: DataFrame, label: str = "label",
-                     prediction: str = "prediction") -> DataFrame:
-    """tp, predicted and actual counts per (run, class seen in labels or predictions)."""
+def per_class_counts(confusion: DataFrame, label: str = "label", prediction: str = "prediction",
+                     extra: tuple[str, ...] = ()) -> DataFrame:
+    """tp, predicted and actual counts per (run, class seen in labels or predictions).
+
+    ``extra`` columns of the confusion cells are summed per true class.
+    """
     roles = F.array(
         F.struct(F.col(label).alias("cls"), F.col("rows").alias("actual"), F.lit(0).cast("bigint").alias("predicted"),
-                 F.when(F.col(label) == F.col(prediction), F.col("rows")).otherwise(0).cast("bigint").alias("tp")),
+                 F.when(F.col(label) == F.col(prediction), F.col("rows")).otherwise(0).cast("bigint").alias("tp"),
+                 *[F.col(c).cast("double").alias(c) for c in extra]),
         F.struct(F.col(prediction).alias("cls"), F.lit(0).cast("bigint").alias("actual"), F.col("rows").alias("predicted"),
-                 F.lit(0).cast("bigint").alias("tp")),
+                 F.lit(0).cast("bigint").alias("tp"), *[F.lit(None).cast("double").alias(c) for c in extra]),
     )
     return (
         confusion.select(RUN, F.inline(roles))
         .groupBy(RUN, "cls")
-        .agg(F.sum("tp").alias("tp"), F.sum("predicted").alias("predicted"), F.sum("actual").alias("support"))
+        .agg(F.sum("tp").alias("tp"), F.sum("predicted").alias("predicted"), F.sum("actual").alias("support"),
+             *[F.sum(c).alias(c) for c in extra])
     )
 
 
@@ -52,19 +58,23 @@ def _f1(p: Column, r: Column) -> Column:
     return F.when((p + r) == 0, F.lit(0.0)).otherwise(2 * p * r / (p + r))
 
 
-def per_class_metrics(confusion: DataFrame, **cols) -> DataFrame:
+def per_class_metrics(confusion: DataFrame, extra: tuple[str, ...] = (), **cols) -> DataFrame:
     """precision, recall, f1 and support per run and class; 0/0 counts 0."""
-    c = per_class_counts(confusion, **cols)
+    c = per_class_counts(confusion, extra=extra, **cols)
     precision = safe_ratio(F.col("tp"), F.col("predicted"))
     recall = safe_ratio(F.col("tp"), F.col("support"))
-    return c.select(RUN, "cls", "tp", "support", precision.alias("precision"), recall.alias("recall")) \
+    return c.select(RUN, "cls", "tp", "support", precision.alias("precision"), recall.alias("recall"), *extra) \
         .withColumn("f1", _f1(F.col("precision"), F.col("recall")))
 
 
 def classification_report(scores: DataFrame, label: str = "label",
                           prediction: str = "prediction") -> DataFrame:
-    """Per run: a row per class, then 'accuracy', 'macro avg' and 'weighted avg'."""
-    classes = per_class_metrics(confusion_matrix(scores, label, prediction))
+    """Per run: a row per class, then 'accuracy', 'macro avg' and 'weighted avg'.
+
+    The per-class table (runs x classes rows) is saved once, so the scored
+    rows are read a single time for both the class rows and the summaries.
+    """
+    classes = checkpoint(per_class_metrics(confusion_matrix(scores, label, prediction)))
     class_rows = classes.select(
         RUN, F.col("cls").cast("string").alias("label"), "precision", "recall", "f1",
         F.col("support").cast("bigint").alias("support"))
@@ -113,17 +123,24 @@ def log_loss_terms(label: Column, score: Column, eps: float = LOG_LOSS_EPS) -> C
 
 def training_metrics(scores: DataFrame, label: str = "label", prediction: str = "prediction",
                      score: str = "score") -> DataFrame:
-    """Per run: accuracy, support-weighted precision/recall/F1 and log loss."""
-    rows = counted_rows(scores, label)
-    classes = per_class_metrics(confusion_matrix(rows, label, prediction, dedupe=False))
+    """Per run: accuracy, support-weighted precision/recall/F1 and log loss.
+
+    One aggregation of the distinct scored rows per (run, label, prediction)
+    carries both the confusion counts and the log-loss sums, so the scored
+    table is read and de-duplicated once.
+    """
+    terms = log_loss_terms(F.col(label), F.col(score))
+    cells = counted_rows(scores, label).groupBy(RUN, label, prediction).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(terms).alias("ll_sum"), F.count(terms).alias("ll_n"))
+    classes = per_class_metrics(cells, extra=("ll_sum", "ll_n"), label=label, prediction=prediction)
     weighted = classes.groupBy(RUN).agg(
         F.sum("support").alias("n"), F.sum("tp").alias("correct"),
         F.sum(F.col("precision") * F.col("support")).alias("wp"),
         F.sum(F.col("recall") * F.col("support")).alias("wr"),
-        F.sum(F.col("f1") * F.col("support")).alias("wf"))
-    losses = rows.groupBy(RUN).agg(F.avg(log_loss_terms(F.col(label), F.col(score))).alias("log_loss"))
+        F.sum(F.col("f1") * F.col("support")).alias("wf"),
+        (F.sum("ll_sum") / F.sum("ll_n")).alias("log_loss"))
     n = F.col("n")
-    return weighted.join(losses, RUN, "inner").select(
+    return weighted.select(
         RUN, safe_ratio(F.col("correct"), n).alias("accuracy"), safe_ratio(F.col("wp"), n).alias("precision"),
         safe_ratio(F.col("wr"), n).alias("recall"), safe_ratio(F.col("wf"), n).alias("f1"), "log_loss")
 
@@ -143,7 +160,7 @@ def _score_bucket(score: Column, descending: bool) -> Column:
 
 def roc_pr_curves(scores: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """TP, FP, TPR, FPR and precision at every distinct score used as threshold."""
-    hist = score_histogram(scores, label, score)
+    hist = checkpoint(score_histogram(scores, label, score))
     cum = running_sums(hist, [RUN], _score_bucket(F.col(score), True), [F.col(score).desc()],
                        ["pos", "neg"], inclusive=True)
     totals = hist.groupBy(RUN).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
@@ -171,7 +188,7 @@ def _auc_from_histogram(hist: DataFrame, bucket: Column, order: Column) -> DataF
 
 def roc_auc(scores: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """Exact area under the ROC curve per run; tied scores count one half."""
-    hist = score_histogram(scores, label, score)
+    hist = checkpoint(score_histogram(scores, label, score))
     return _auc_from_histogram(hist, _score_bucket(F.col(score), False), F.col(score).asc()) \
         .drop("tie_share")
 
@@ -188,8 +205,10 @@ def roc_auc_binned(scores: DataFrame, bins: int = 1000, tolerance: float = 0.01,
     b = F.least(F.greatest(F.floor(F.col(score) * bins), F.lit(0)), F.lit(bins - 1)).cast("bigint")
     hist = rows.groupBy(RUN, b.alias("bin")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
-    binned = _auc_from_histogram(hist, F.col("bin"), F.col("bin").asc())
+    binned = checkpoint(_auc_from_histogram(checkpoint(hist), F.col("bin"), F.col("bin").asc()))
     coarse = binned.where(F.col("tie_share").isNull() | (F.col("tie_share") <= tolerance)).drop("tie_share")
     redo = binned.where(F.col("tie_share") > tolerance).select(RUN)
+    if redo.limit(1).count() == 0:
+        return coarse
     exact = roc_auc(scores.join(redo, RUN, "left_semi"), label, score)
     return coarse.unionByName(exact)

@@ -12,15 +12,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwise.session import checkpoint
+
 
 def number_within(df: DataFrame, keys: list[str], bucket: Column, order: list[Column],
                   out: str = "rn") -> DataFrame:
     """Add ``out``: the 1-based position of each row within its key.
 
     ``order`` sorts rows within a key and must be total; ``bucket`` must not
-    decrease along that order (rows of a smaller bucket come first).
+    decrease along that order (rows of a smaller bucket come first). The
+    input is saved once, as it is read twice (bucket counts and rows).
     """
-    b = df.withColumn("_bucket", bucket)
+    b = checkpoint(df.withColumn("_bucket", bucket))
     counts = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
