@@ -12,7 +12,9 @@ long or hot series would become one straggler. ``with_lags`` avoids that:
 3. lags are taken with a window over (key, block) and the copies are dropped.
 
 Each block holds at most ``block_rows + k`` rows whatever the series length,
-and the result equals a window over the whole series.
+and the result equals a window over the whole series. When no series is
+longer than one block (checked with one count per key), a plain window per
+key is already bounded by ``block_rows`` and is used instead.
 """
 
 from __future__ import annotations
@@ -72,9 +74,17 @@ def with_lags(df: DataFrame, keys: list[str], order_col: str, columns: list[str]
         raise ValueError("k must be at least 1")
     if block_rows < k:
         raise ValueError("block_rows must be at least k")
-    # The series is read three times below (bucket counts, originals, copied
-    # tails); materialising it once keeps its upstream plan from running thrice.
-    numbered = number_rows(checkpoint(df), keys, order_col, bucket_days)
+    # The series is read more than once below; materialising it once keeps
+    # its upstream plan from running again for each read.
+    series = checkpoint(df)
+    longest = series.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    if longest <= block_rows:
+        # Every series fits in one block, so one window per key is bounded too.
+        w = Window.partitionBy(*keys).orderBy(order_col)
+        return series.select(
+            "*", F.row_number().over(w).cast("bigint").alias(RN),
+            *[F.lag(c, j).over(w).alias(f"{c}_lag{j}") for c in columns for j in range(1, k + 1)])
+    numbered = number_rows(series, keys, order_col, bucket_days)
     block = F.floor((F.col(RN) - 1) / F.lit(block_rows)).cast("bigint")
     originals = numbered.withColumn("_block", block).withColumn("_copy", F.lit(False))
     tails = (
