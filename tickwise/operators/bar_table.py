@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,17 +75,21 @@ def upsert_batches(table: CurrentBarTable, bars: DataFrame, period: str = "year"
     """Merge every delivery batch in delivered_at order; returns how many changed the table.
 
     Merges are atomic per batch, so a batch is either wholly in the table or
-    not at all: after a stop, batches starting at or before the watermark are
-    skipped and the rest are merged.
+    not at all: after a stop, only deliveries after the watermark are merged.
     """
     mark = table.watermark()
+    pending = bars if mark is None else bars.where(F.col("delivered_at") > F.lit(mark))
+    # Each batch filters the deliveries again; keeping them for the loop
+    # avoids decoding the source once per batch.
+    pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
     changed = 0
-    for start, end in delivery_batches(bars, period):
-        if mark is not None and start <= mark:
-            continue
-        cond = F.col("delivered_at") >= F.lit(start)
-        if end is not None:
-            cond = cond & (F.col("delivered_at") < F.lit(end))
-        table._merge_fresh(bars.where(cond))
-        changed += 1
+    try:
+        for start, end in delivery_batches(pending, period):
+            cond = F.col("delivered_at") >= F.lit(start)
+            if end is not None:
+                cond = cond & (F.col("delivered_at") < F.lit(end))
+            table._merge_fresh(pending.where(cond))
+            changed += 1
+    finally:
+        pending.unpersist()
     return changed

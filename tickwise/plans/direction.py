@@ -18,8 +18,7 @@ from tickwise.operators import classification as cls
 from tickwise.operators import models
 from tickwise.operators import tracking as trk
 from tickwise.plans.daily import DAY_COLUMNS, ExampleStore, direction_lag_features, prepare_direction_datasets
-from tickwise.plans.samples import run_record, new_run_id
-from tickwise.plans.tracking import promote, register_run
+from tickwise.plans.tracking import new_run_id, promote, register_run, run_record
 from tickwise.session import checkpoint, job_dir
 from tickwise.sources.logs import AppendOnlyLog
 from tickwise.sources.schemas import MODEL_EVENTS, RUNS

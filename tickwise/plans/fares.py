@@ -19,7 +19,8 @@ from tickwise.operators import tracking
 from tickwise.operators.fare_model import coefficients, fit_fare_model
 from tickwise.operators.splits import ratio_split
 from tickwise.operators.trips import post_split_filter
-from tickwise.plans.samples import run_record, new_run_id, resolve_model_source
+from tickwise.plans.samples import resolve_model_source
+from tickwise.plans.tracking import new_run_id, run_record
 from tickwise.plans.tracking import register_run
 from tickwise.session import checkpoint, job_dir
 from tickwise.sources.logs import AppendOnlyLog

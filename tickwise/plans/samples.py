@@ -7,9 +7,6 @@ once where a job says so.
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +17,7 @@ from tickwise.operators.scoring import FixedLogisticModel, score_with_python_mod
 from tickwise.operators.splits import random_split as _random_split
 from tickwise.operators.splits import ratio_split, stratified_split as _stratified_split
 from tickwise.operators.stages import TableFunction, identity
-from tickwise.plans.tracking import register_run
+from tickwise.plans.tracking import new_run_id, register_run, run_record
 from tickwise.session import checkpoint, job_dir
 from tickwise.sources.logs import AppendOnlyLog
 from tickwise.sources.schemas import MODEL_EVENTS, RUNS, SIGNAL_FEATURES
@@ -124,16 +121,6 @@ def score_with_registered_model(events: DataFrame, model_name: str, version: int
     return score_with_model(resolve_model_source(events, model_name, version), rows)
 
 
-def run_record(run_id: str, experiment_id: str, name: str, params: dict, metrics: dict, uri: str):
-    now = dt.datetime.now()
-    return (run_id, experiment_id, name, "FINISHED", now, now, uri,
-            {k: str(v) for k, v in params.items()}, {k: float(v) for k, v in metrics.items() if v is not None})
-
-
-def new_run_id() -> str:
-    return uuid.uuid4().hex
-
-
 def model_family_search(spark: SparkSession, tables_dir: str, families: list[str] = models.MODEL_FAMILIES,
                         out_dir: str | None = None) -> DataFrame:
     """Fit each model family on one split, rank by validation accuracy, save the winner."""
