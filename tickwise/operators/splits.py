@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.columns import seeded_hash, unit_interval
@@ -35,28 +35,42 @@ def _first_n_condition(hashed: DataFrame, share: float, key: str, group: str | N
     by_group: dict = {}
     for r in counts:
         by_group.setdefault(r[group] if group else None, []).append((r["_hb"], r["c"]))
-    conditions = []
+    # Per group: the bucket where its quota ends and how many rows of it are needed.
+    cuts = {}
+    whole = []
     for g, hist in by_group.items():
         need = quotas.get(g, 0) if quotas is not None else math.ceil(share * sum(c for _, c in hist) - 1e-9)
         if need <= 0:
             continue
         hist.sort()
-        taken, cut_bucket, remaining = 0, None, 0
+        taken = 0
         for b, c in hist:
             if taken + c >= need:
-                cut_bucket, remaining = b, need - taken
+                cuts[g] = (b, need - taken)
                 break
             taken += c
-        in_group = (F.col(group) == F.lit(g)) if group else F.lit(True)
-        if cut_bucket is None:
-            conditions.append(in_group)
-            continue
-        boundary_rows = hashed.where(in_group & (F.col("_hb") == cut_bucket))
-        last = boundary_rows.orderBy("_h", key).select("_h", key).limit(remaining).tail(1)[0]
-        below = (F.col("_hb") < cut_bucket) | (
-            (F.col("_hb") == cut_bucket) & ((F.col("_h") < last["_h"]) |
-                                           ((F.col("_h") == last["_h"]) & (F.col(key) <= last[key]))))
-        conditions.append(in_group & below)
+        else:
+            whole.append(g)
+    group_col = F.col(group) if group else F.lit(None)
+    conditions = [(group_col == F.lit(g)) if group else F.lit(True) for g in whole]
+    if cuts:
+        # One pass over the boundary buckets only (about n / 65536 rows per group)
+        # finds the last (hash, key) each group takes.
+        in_boundary = F.lit(False)
+        needed = F.lit(None).cast("bigint")
+        for g, (b, k) in cuts.items():
+            hit = ((group_col == F.lit(g)) if group else F.lit(True)) & (F.col("_hb") == b)
+            in_boundary = in_boundary | hit
+            needed = F.when(hit, F.lit(k)).otherwise(needed)
+        w = Window.partitionBy(F.col("_g")).orderBy("_h", key)
+        lasts = (hashed.where(in_boundary).select(group_col.alias("_g"), "_h", key, needed.alias("_need"))
+                 .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == F.col("_need")).collect())
+        for r in lasts:
+            b, _ = cuts[r["_g"]]
+            in_group = (group_col == F.lit(r["_g"])) if group else F.lit(True)
+            below = (F.col("_hb") < b) | (
+                (F.col("_hb") == b) & ((F.col("_h") < r["_h"]) | ((F.col("_h") == r["_h"]) & (F.col(key) <= r[key]))))
+            conditions.append(in_group & below)
     out = F.lit(False)
     for c in conditions:
         out = out | c
