@@ -66,8 +66,31 @@ def _duck_value(v):
     return v
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _coarse(row):
+    return tuple(round(v, 3) if isinstance(v, float) else (_coarse(v) if isinstance(v, tuple) else v)
+                 for v in row)
+
+
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, repr(v)) for v in _coarse(row))
+
+
 def assert_same_rows(left, right, label=""):
     lc, rc = Counter(left), Counter(right)
+    if lc != rc and len(left) == len(right):
+        # Sums in a different order can land either side of a rounding edge:
+        # pair rows up in a coarse order and compare values with a tolerance.
+        ls, rs = sorted(left, key=_sort_key), sorted(right, key=_sort_key)
+        if all(_close(a, b) for a, b in zip(ls, rs)):
+            return
     if lc != rc:
         only_l = list((lc - rc).elements())[:5]
         only_r = list((rc - lc).elements())[:5]
