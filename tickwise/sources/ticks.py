@@ -35,10 +35,13 @@ def land_ticks(spark: SparkSession, ticks: DataFrame, target: str) -> DataFrame:
     """
     fresh = ticks.dropDuplicates(["tick_id"]).withColumn("trade_date", utc_date("ts"))
     if path_exists(spark, target):
-        days = [r["trade_date"] for r in fresh.select("trade_date").distinct().collect()]
+        days = [r["d"] for r in ticks.select(utc_date("ts").alias("d")).distinct().collect()]
         present = (read_landed(spark, target).where(F.col("trade_date").isin(days))
                    .select("trade_date", "tick_id"))
         fresh = fresh.join(present, ["trade_date", "tick_id"], "left_anti")
-    (fresh.select(*LANDED.fieldNames()).write.mode("append").partitionBy("trade_date")
+    # Sorted within each task by (date, symbol, time): files hold few dates and
+    # tight per-symbol ranges, so later reads of one symbol skip most row groups.
+    (fresh.select(*LANDED.fieldNames()).sortWithinPartitions("trade_date", "symbol", "ts")
+     .write.mode("append").partitionBy("trade_date")
      .option("mapreduce.fileoutputcommitter.algorithm.version", "1").parquet(target))
     return read_landed(spark, target)
