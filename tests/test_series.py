@@ -75,3 +75,25 @@ def test_examples_count_per_symbol(spark, sf_dir):
     bars = market.hourly_bars_from_ticks(spark, sf_dir).groupBy("symbol").count()
     expected = sum(max(r["count"] - 14, 0) for r in bars.collect())
     assert market.direction_examples_from_ticks(spark, sf_dir).count() == expected
+
+
+def test_blocked_window_on_generated_series(spark):
+    import random
+    rng = random.Random(11)
+    rows = []
+    for s in range(4):
+        n = rng.randint(0, 60)
+        day = dt.date(2024, 1, 1)
+        for _ in range(n):
+            day += dt.timedelta(days=rng.randint(1, 40))  # gaps of up to 40 days are not filled
+            v = rng.choice([None, float("nan"), float(rng.randint(-9, 9))])
+            rows.append((f"S{s}", day, v))
+    df = spark.createDataFrame(rows, "symbol string, d date, v double").cache()
+    w = Window.partitionBy("symbol").orderBy("d")
+    plain = df.select("symbol", "d", F.row_number().over(w).alias("_rn"),
+                      *[F.lag("v", j).over(w).alias(f"v_lag{j}") for j in range(1, 6)])
+    for block_rows in (5, 7, 16):
+        blocked = series.with_lags(df, ["symbol"], "d", ["v"], 5, bucket_days=3, block_rows=block_rows)
+        cols = ["symbol", "d", "_rn", *[f"v_lag{j}" for j in range(1, 6)]]
+        assert blocked.select(*cols).exceptAll(plain.select(*cols)).count() == 0
+        assert plain.select(*cols).exceptAll(blocked.select(*cols)).count() == 0
