@@ -113,3 +113,28 @@ def test_custom_stage_saved_and_reapplied(spark, small_dir, scratch_dir):
             assert r["abs_ret_5d"] == abs(r["ret_5d"])
     same = samples.custom_transform(spark, small_dir)
     assert same.exceptAll(read_table(spark, small_dir, "signal_samples")).count() == 0
+
+
+def test_best_model_report_counts_every_test_row(spark, scratch_dir):
+    import datetime as dt
+    from tickwise.plans.daily import DAY_COLUMNS
+    from tickwise.plans.direction import evaluate_run
+    from tickwise.sources.schemas import RUNS
+
+    def row(i, y, missing=False):
+        feats = [float((i + j) % 3 - 1) for j in range(14)]
+        if missing:
+            feats[3] = None
+        return ("S", dt.date(2024, 1, 1) + dt.timedelta(days=i), *feats, y)
+
+    schema = "symbol string, bar_date date, " + ", ".join(f"{c} double" for c in DAY_COLUMNS) + ", to_predict bigint"
+    train = spark.createDataFrame([row(i, i % 2) for i in range(40)], schema)
+    test = spark.createDataFrame([row(100 + i, i % 2, missing=(i == 0)) for i in range(9)], schema)
+    model = models.fit_classifier(train, DAY_COLUMNS, "to_predict", ["symbol", "bar_date"],
+                                  models.forest(5, label="to_predict"))
+    model.write().overwrite().save(f"{scratch_dir}/m")
+    runs = spark.createDataFrame([("r1", "exp", "n", "FINISHED", dt.datetime(2024, 1, 1), None, f"{scratch_dir}/m",
+                                   {}, {"training_f1_score": 0.5})], RUNS)
+    report = {r["label"]: r for r in evaluate_run(spark, runs, test, "exp").collect()}
+    assert report["accuracy"]["support"] == 9
+    assert sum(report[c]["support"] for c in ("0", "1") if c in report) == 9

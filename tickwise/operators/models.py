@@ -92,9 +92,15 @@ def fit_many(df: DataFrame, features: list[str], label: str, key: list[str], est
         rows.unpersist()
 
 
-def score_classifier(model: PipelineModel, df: DataFrame, features: list[str], keep: list[str]) -> DataFrame:
-    """``keep`` columns plus prediction (bigint) and probability of class 1; NULL for incomplete rows."""
-    ok = complete(features)
+def score_classifier(model: PipelineModel, df: DataFrame, features: list[str], keep: list[str],
+                     mask_incomplete: bool = True) -> DataFrame:
+    """``keep`` columns plus prediction (bigint) and probability of class 1.
+
+    Rows with a NULL or NaN feature get NULL outputs, unless
+    ``mask_incomplete`` is False: then the model scores them as it can (a
+    missing value is read as NaN, which the trees route right).
+    """
+    ok = complete(features) if mask_incomplete else F.lit(True)
     scored = model.transform(df.withColumn("_complete", ok))
     prob = vector_to_array(F.col("probability"))
     return scored.select(

@@ -98,7 +98,8 @@ def evaluate_run(spark: SparkSession, runs: DataFrame, test: DataFrame, experime
         return spark.createDataFrame([], "run_id string, label string, precision double, recall double, "
                                          "f1 double, support bigint")
     model = PipelineModel.load(best["artifact_uri"])
-    scored = models.score_classifier(model, test, DAY_COLUMNS, [*KEY, LABEL]).where(F.col("prediction").isNotNull())
+    # Every test row is scored, so the report's support counts all of them.
+    scored = models.score_classifier(model, test, DAY_COLUMNS, [*KEY, LABEL], mask_incomplete=False)
     rows = scored.select(F.lit(best["run_id"]).alias("run_id"), *KEY, F.col(LABEL).alias("label"), "prediction")
     return cls.classification_report(rows)
 
