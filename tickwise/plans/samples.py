@@ -170,7 +170,9 @@ def classification_workflow(spark: SparkSession, tables_dir: str, recipe: str =
     model_path = f"{root}/model"
     model.write().overwrite().save(model_path)
     held_out = rows.where(F.col("split").isin("validation", "test"))
-    scored = models.score_classifier(model, held_out, SIGNAL_FEATURES, ["sample_id", LABEL, "split"])
+    # Every row of a part is scored, so each metric covers the whole part.
+    scored = models.score_classifier(model, held_out, SIGNAL_FEATURES, ["sample_id", LABEL, "split"],
+                                     mask_incomplete=False)
     quality = binary_quality(scored)
     criteria = tracking.recipe_criteria(read_table(spark, tables_dir, "validation_criteria"), recipe)
     checks = checkpoint(tracking.criteria_checks(quality, criteria).select(
