@@ -160,3 +160,9 @@ def test_table_overwrite_twice_keeps_one_copy(spark, small_dir, scratch_dir):
     n = len(first)
     assert second.count() == n and second.where("table = 'test'").count() == -(-n // 4)
     assert sorted(map(tuple, second.collect())) == first
+
+
+def test_stream_daily_bars_match_batch(spark, sf_dir, duck, scratch_dir):
+    from tickwise.streaming.bars import stream_daily_bars
+    got = stream_daily_bars(spark, sf_dir, f"{scratch_dir}/daily")
+    assert_matches_sql(got, duck, market.DAILY_BARS_SQL, "stream daily bars")

@@ -32,15 +32,24 @@ LATENESS = "5 days"
 
 
 def streaming_hourly_bars(ticks: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """The stateful bar aggregation of a streaming tick DataFrame (update mode)."""
+    """The stateful hourly bar aggregation of a streaming tick DataFrame (update mode)."""
+    return _streaming_bars(ticks, "bar_ts", utc_hour_start("ts"), lateness)
+
+
+def streaming_daily_bars(ticks: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """The stateful daily (UTC calendar day) bar aggregation of a streaming tick DataFrame."""
+    return _streaming_bars(ticks, "bar_date", utc_date("ts"), lateness)
+
+
+def _streaming_bars(ticks: DataFrame, bar_col: str, bar_expr, lateness: str) -> DataFrame:
     trades = (
         ticks.withWatermark("ts", lateness)
         .dropDuplicatesWithinWatermark(["tick_id"])
         .where(is_number("price"))
-        .withColumn("bar_ts", utc_hour_start("ts"))
+        .withColumn(bar_col, bar_expr)
     )
     order = time_id_key("ts", "tick_id")
-    return trades.groupBy("symbol", "bar_ts").agg(
+    return trades.groupBy("symbol", bar_col).agg(
         F.min_by("price", order).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
         F.max_by("price", order).alias("close"),
         F.coalesce(F.sum(F.when(is_number("qty"), F.col("qty"))), F.lit(0.0)).alias("volume"),
@@ -85,3 +94,42 @@ def stream_hourly_bars(spark: SparkSession, tables_dir: str, out_root: str | Non
     """Hourly OHLCV bars from the trade feed consumed as a stream."""
     ticks = table_stream(spark, tables_dir, "price_ticks", PRICE_TICKS)
     return stream_hourly_bars_from(spark, ticks, out_root or job_dir(spark, "stream_hourly_bars"))
+
+
+DAILY_COLUMNS = ["symbol", "bar_date", "open", "high", "low", "close", "volume", "trade_count"]
+DAILY_SCHEMA = ("symbol string, bar_date date, open double, high double, low double, close double, "
+                "volume double, trade_count bigint, bar_year int")
+
+
+def daily_upsert_writer(spark: SparkSession, bars_path: str):
+    """foreachBatch function: replace the changed daily bars by key, rewriting only their years."""
+    def apply(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.withColumn("bar_year", F.year("bar_date")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            years = [r["bar_year"] for r in changed.select("bar_year").distinct().collect()]
+            if not years:
+                return
+            stored = (spark.read.schema(DAILY_SCHEMA).parquet(bars_path).where(F.col("bar_year").isin(years))
+                      if path_exists(spark, bars_path) else spark.createDataFrame([], DAILY_SCHEMA))
+            kept = stored.join(changed.select("symbol", "bar_date"), ["symbol", "bar_date"], "left_anti")
+            merged = checkpoint(kept.unionByName(changed.select(*DAILY_COLUMNS, "bar_year")))
+            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("bar_year").parquet(bars_path))
+        finally:
+            changed.unpersist()
+    return apply
+
+
+def stream_daily_bars_from(spark: SparkSession, ticks: DataFrame, out_root: str) -> DataFrame:
+    """Consume a streaming tick DataFrame into the daily bar table under ``out_root``; resumable."""
+    run_to_completion(streaming_daily_bars(ticks), daily_upsert_writer(spark, f"{out_root}/bars"),
+                      f"{out_root}/checkpoint", "daily_bars", output_mode="update")
+    if not path_exists(spark, f"{out_root}/bars"):
+        return spark.createDataFrame([], DAILY_SCHEMA).select(*DAILY_COLUMNS)
+    return spark.read.schema(DAILY_SCHEMA).parquet(f"{out_root}/bars").select(*DAILY_COLUMNS)
+
+
+def stream_daily_bars(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Daily OHLCV bars per symbol and UTC day from the trade feed consumed as a stream."""
+    ticks = table_stream(spark, tables_dir, "price_ticks", PRICE_TICKS)
+    return stream_daily_bars_from(spark, ticks, out_root or job_dir(spark, "stream_daily_bars"))
