@@ -166,3 +166,18 @@ def test_stream_daily_bars_match_batch(spark, sf_dir, duck, scratch_dir):
     from tickwise.streaming.bars import stream_daily_bars
     got = stream_daily_bars(spark, sf_dir, f"{scratch_dir}/daily")
     assert_matches_sql(got, duck, market.DAILY_BARS_SQL, "stream daily bars")
+
+
+def test_range_scan_parameters(spark, sf_dir):
+    some = read_table(spark, sf_dir, "daily_bars").select("symbol").first()["symbol"]
+    assert daily.bars_range_scan(spark, sf_dir, symbols=[]).count() == 0
+    assert daily.bars_range_scan(spark, sf_dir, symbols=[some.lower() + " "]).count() == 0
+    picked = daily.bars_range_scan(spark, sf_dir, symbols=[some], start="2024-01-01", end="2024-02-01")
+    assert picked.where((F.col("symbol") != some) | (F.col("bar_date") >= F.lit("2024-02-01").cast("date"))
+                        | (F.col("bar_date") < F.lit("2024-01-01").cast("date"))).count() == 0
+    assert daily.bars_range_scan(spark, sf_dir, start="2024-01-01", end="2024-01-01").count() == 0
+
+
+def test_landed_bars_have_one_row_per_bar(spark, sf_dir, scratch_dir):
+    got = daily.ingest_daily_bars(spark, sf_dir, target=f"{scratch_dir}/bars")
+    assert got.count() == got.select("symbol", "bar_date").distinct().count()
