@@ -154,3 +154,26 @@ def test_order_statistics_refinement_is_exact(spark, seed):
     got = summaries.order_statistics(df, [("x", r) for r in ranks], {"x": 3000}, accuracy=20, limit=25)
     ordered = sorted(xs)
     assert [got[("x", r)] for r in ranks] == [ordered[r] for r in ranks]
+
+
+def test_leaderboard_ties_by_name_then_id(spark):
+    base = dt.datetime(2024, 1, 1)
+    rows = [("r2", "e", "b", "FINISHED", base, None, "u", {}, {"acc": 0.5}),
+            ("r1", "e", "b", "FINISHED", base, None, "u", {}, {"acc": 0.5}),
+            ("r3", "e", "B", "FINISHED", base, None, "u", {}, {"acc": 0.5}),
+            ("r4", "e", "a", "FINISHED", base, None, "u", {}, {"acc": NAN}),
+            ("r5", "e", "a", "FINISHED", base, None, "u", {}, {"acc": 0.9}),
+            ("r6", "e", "a", "FINISHED", base, None, "u", {}, {})]
+    got = [(r["rank"], r["run_id"]) for r in tracking.leaderboard(spark.createDataFrame(rows, RUNS)).orderBy("rank")
+           .collect()]
+    assert got == [(1, "r5"), (2, "r3"), (3, "r1"), (4, "r2"), (5, "r4")]
+
+
+def test_ratio_split_profile_ratios(spark):
+    from tickwise.operators.splits import ratio_split
+    import math as m
+    df = spark.range(20000).withColumnRenamed("id", "k")
+    shares = {r["split"]: r["count"] / 20000 for r in ratio_split(df, "k", (0.8, 0.1, 0.1)).groupBy("split")
+              .count().collect()}
+    for name, r in [("train", 0.8), ("validation", 0.1), ("test", 0.1)]:
+        assert abs(shares[name] - r) <= 4 * m.sqrt(r * (1 - r) / 20000)
