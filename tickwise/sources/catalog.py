@@ -8,6 +8,8 @@ and jobs can record which version they read.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,45 +45,56 @@ def table_scan(spark: SparkSession, name: str) -> DataFrame:
 
 
 class VersionedDataset:
-    """Append-only versions of one dataset under ``root/snapshot_version=N``."""
+    """Append-only versions of one dataset under ``root/snapshot_version=N``.
+
+    Each write goes to a fresh attempt folder inside its version folder; the
+    version counts once an attempt holds Spark's success marker. Nothing is
+    ever overwritten or removed: an attempt interrupted by a stop is simply
+    never committed, and the next write of that version uses a new attempt.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def versions(self) -> list[int]:
-        """Committed versions: folders holding a success marker."""
+    def _committed(self) -> dict[int, str]:
+        """Committed versions and the attempt folder holding each."""
         if not path_exists(self.spark, self.root):
-            return []
+            return {}
         fs, jpath = _fs(self.spark, self.root)
-        out = []
+        jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path
+        out = {}
         for status in fs.listStatus(jpath):
             name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(f"{VERSION}="):
-                marker = self.spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if fs.exists(marker):
-                    out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
+            if not (status.isDirectory() and name.startswith(f"{VERSION}=")):
+                continue
+            attempts = sorted(a.getPath().getName() for a in fs.listStatus(status.getPath()) if a.isDirectory())
+            for attempt in attempts:
+                folder = jvm_path(status.getPath(), attempt)
+                if fs.exists(jvm_path(folder, "_SUCCESS")):
+                    out[int(name.split("=", 1)[1])] = folder.toString()
+                    break
+        return out
+
+    def versions(self) -> list[int]:
+        return sorted(self._committed())
 
     def latest_version(self) -> int | None:
         v = self.versions()
         return v[-1] if v else None
 
     def append(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version and return its number.
-
-        A folder left by an interrupted attempt at that version holds no
-        success marker and is replaced; committed versions are never touched.
-        """
+        """Write ``df`` as the next version and return its number; earlier versions are never touched."""
         latest = self.latest_version()
         version = 0 if latest is None else latest + 1
-        df.write.mode("overwrite").parquet(f"{self.root}/{VERSION}={version}")
+        df.write.mode("errorifexists").parquet(f"{self.root}/{VERSION}={version}/attempt={uuid.uuid4().hex}")
         return version
 
     def read(self, version: int | None = None) -> DataFrame | None:
         """Rows of one version (default the newest) with ``snapshot_version``; None when empty."""
-        v = self.latest_version() if version is None else version
-        if v is None:
+        committed = self._committed()
+        v = (max(committed) if committed else None) if version is None else version
+        if v is None or v not in committed:
             return None
-        rows = self.spark.read.parquet(f"{self.root}/{VERSION}={v}")
+        rows = self.spark.read.parquet(committed[v])
         return rows.select(F.lit(v).cast("bigint").alias(VERSION), *rows.columns)
