@@ -32,7 +32,7 @@ LOOKS_AT = [FEATURES.index(f) for f in ("chars_per_word", "symbols_per_word", "d
 GOOD_COST = 5
 #: Labelled rows that a threshold is calibrated with, those of the smallest hashes.
 CALIBRATION_ROWS = 100_000
-DEFAULT_THRESHOLD = 0.65
+DEFAULT_THRESHOLD = 0.7  # without labels
 
 
 def _mean_path(n: np.ndarray) -> np.ndarray:
@@ -82,8 +82,10 @@ class IsolationForest:
 
 def calibrate(scores: np.ndarray, good: np.ndarray) -> float:
     """The threshold above which to reject: least cost over the labelled rows."""
-    if good.all() or not good.any():
+    if not good.any():
         return DEFAULT_THRESHOLD
+    if good.all():
+        return float(scores.max())
     order = np.argsort(-scores, kind="stable")
     gain = np.cumsum(np.where(good[order], -GOOD_COST, 1))
     ends = np.flatnonzero(np.append(np.diff(scores[order]) != 0, True))  # equal scores go together
