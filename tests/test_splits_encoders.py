@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from tickwise.operators import models
 from tickwise.operators.encoders import OneHotIndicators, PopulationScaler
 from tickwise.operators.splits import random_split, ratio_split, stratified_quotas, stratified_split
 from tickwise.plans import samples, trips
@@ -91,3 +92,17 @@ def test_constant_column_divides_by_one(spark):
     df = spark.createDataFrame([(5.0,), (5.0,)], "x double")
     model = PopulationScaler(inputCols=["x"], outputCols=["z"]).fit(df)
     assert [r["z"] for r in model.transform(df).collect()] == [0.0, 0.0]
+
+
+def test_quota_ties_go_to_the_smaller_label():
+    assert stratified_quotas({0: 28, 1: 193, 2: 400}, 0.25) == {0: 7, 1: 49, 2: 100}
+
+
+def test_family_search_splits_complete_rows(spark, small_dir, scratch_dir):
+    got = samples.model_family_search(spark, small_dir, ["logistic_regression", "random_forest"], scratch_dir).collect()
+    complete = samples.unique_samples(spark, small_dir, labelled=True).where(models.complete(samples.SIGNAL_FEATURES)).count()
+    held_out = math.ceil(0.25 * complete)
+    assert [r["rank"] for r in got] == [1, 2]
+    assert all(abs(r.accuracy * held_out - round(r.accuracy * held_out)) < 1e-6 for r in got)
+    params = {r.run_name: r.params for r in spark.read.parquet(f"{scratch_dir}/runs").collect()}
+    assert params["random_forest"]["numTrees"] == "20" and "regParam" in params["logistic_regression"]

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from compare import assert_matches_sql
 from tickwise.operators.bar_table import CurrentBarTable, upsert_batches
-from tickwise.plans import daily, market, tracking
+from tickwise.operators.bars import current_bars
+from tickwise.plans import daily, market, storage, tracking
 from tickwise.sources import files
 from tickwise.sources.catalog import VersionedDataset
 from tickwise.operators.fare_model import fit_fare_model
@@ -17,6 +21,7 @@ from tickwise.operators.trips import post_split_filter
 from tickwise.sources.schemas import MODEL_EVENTS, PRICE_TICKS, TAXI_TRIPS
 from tickwise.sources.tables import read_table
 from tickwise.sources.ticks import land_ticks
+from tickwise.streaming import bars as stream_bars
 from tickwise.streaming.bars import stream_hourly_bars_from
 from tickwise.streaming.common import file_stream
 from tickwise.streaming.registry import stream_model_stages_from
@@ -73,14 +78,83 @@ def test_upsert_same_for_any_batch_size_and_rerun(spark, sf_dir, duck, scratch_d
     upsert_batches(by_month, bars, "quarter")
     assert_matches_sql(by_year.read(), duck, daily.UPSERT_DAILY_BARS_SQL, "yearly batches")
     assert_matches_sql(by_month.read(), duck, daily.UPSERT_DAILY_BARS_SQL, "quarterly batches")
-    versions = by_year.versions.latest_version()
+    stored = by_year.deliveries().count()
     assert upsert_batches(by_year, bars, "year") == 0
-    assert by_year.versions.latest_version() == versions
+    assert by_year.deliveries().count() == stored
+
+
+def test_merges_in_any_order_and_cut_give_the_same_bars(spark, scratch_dir):
+    """Batches that share a delivery time, arrive out of order, repeat, or hold NaN and NULL."""
+    draw, nan = random.Random(3), float("nan")
+    time = lambda i: dt.datetime(2024, 1, 1) + dt.timedelta(hours=i)
+    rows = [(draw.choice(["A", "a"]), dt.date(2024, draw.randint(1, 3), 5), draw.choice([1.0, nan, None]), 2.0, 3.0,
+             draw.choice([4.0, 5.0, nan]), None, draw.choice([7, None]), time(draw.randint(0, 4))) for _ in range(60)]
+    schema = ("symbol string, bar_date date, open double, high double, low double, close double, adj_close double, "
+              "volume bigint, delivered_at timestamp")
+    want = sorted(map(str, current_bars(spark.createDataFrame(rows, schema)).collect()))
+    for turn in range(2):
+        draw.shuffle(rows)
+        table = CurrentBarTable(spark, f"{scratch_dir}/any-{turn}")
+        for i in range(0, len(rows), 25):
+            table.merge(spark.createDataFrame(rows[max(0, i - 5):i + 25], schema))
+        assert not table.merge(spark.createDataFrame(rows, schema))
+        assert sorted(map(str, table.read().collect())) == want
+
+
+def test_replayed_stream_batch_leaves_other_bars_alone(spark, scratch_dir):
+    bars = lambda *rows: spark.createDataFrame([(s, dt.date(2025, 3, d), v, v, v, v, v, 1) for s, d, v in rows],
+                                               stream_bars.DAILY_SCHEMA)
+    write = stream_bars.batch_writer(f"{scratch_dir}/bars")
+    write(bars(("A", 1, 1.0), ("B", 1, 2.0)), 0)
+    write(bars(("A", 1, 3.0), ("A", 2, 4.0)), 1)
+    stopped = spark.createDataFrame([], stream_bars.DAILY_SCHEMA)
+    write(stopped, 1)  # as a stop leaves it: the folder was cleared and not yet written
+    write(bars(("A", 1, 3.0), ("A", 2, 4.0)), 1)
+    got = stream_bars.read_bar_table(spark, f"{scratch_dir}/bars", stream_bars.DAILY_SCHEMA, "bar_date")
+    assert sorted((r.symbol, r.bar_date.day, r.close) for r in got.collect()) == [("A", 1, 3.0), ("A", 2, 4.0), ("B", 1, 2.0)]
+
+
+def test_bar_state_is_dropped_behind_the_watermark(spark, scratch_dir):
+    start, source = dt.datetime(2025, 3, 1), f"{scratch_dir}/late"
+    for day in (0, 10, 20, 30):
+        rows = [(day * 100 + i, "S", start + dt.timedelta(days=day, hours=i), 1.0, 1.0) for i in range(20)]
+        spark.createDataFrame(rows, "tick_id bigint, symbol string, ts timestamp, price double, qty double").write.mode(
+            "append").parquet(source)
+    ticks = spark.readStream.schema("tick_id bigint, symbol string, ts timestamp, price double, qty double").option(
+        "maxFilesPerTrigger", 1).parquet(source)
+    query = (stream_bars.streaming_hourly_bars(ticks).writeStream.outputMode("update").format("noop")
+             .option("checkpointLocation", f"{scratch_dir}/state").trigger(availableNow=True).start())
+    query.awaitTermination()
+    kept = max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress[-2:] if p["stateOperators"])
+    assert kept <= 40
+
+
+def test_csv_round_trip_keeps_text(spark, scratch_dir):
+    rows = [(1, " A "), (2, ""), (3, None), (4, 'two\nlines, "quoted" \\'), (5, "\t"), (6, 'x\\"y')]
+    files.write_csv(spark.createDataFrame(rows, "id int, text string"), f"{scratch_dir}/csv")
+    assert sorted(map(tuple, files.read_csv(spark, f"{scratch_dir}/csv", "id int, text string").collect())) == rows
+
+
+def test_locations_with_other_columns_are_an_error(spark, scratch_dir):
+    spark.range(2).write.parquet(f"{scratch_dir}/one")
+    spark.range(2).selectExpr("id", "id AS more").write.parquet(f"{scratch_dir}/two")
+    with pytest.raises(AnalysisException):
+        files.multi_location_scan(spark, [f"{scratch_dir}/one", f"{scratch_dir}/two"], "parquet").count()
+
+
+def test_prepared_datasets_replace_named_tables_and_record_versions(spark, small_dir, scratch_dir):
+    for version in (0, 1):
+        examples = daily.prepare_direction_datasets(spark, small_dir, f"{scratch_dir}/store", "made_train", "made_test")
+        lineage = spark.read.parquet(f"{scratch_dir}/store/lineage")
+        assert {(r.table_name, r.version) for r in lineage.collect()} >= {("made_train", version), ("made_test", version)}
+    assert spark.table("made_train").count() + spark.table("made_test").count() == examples.count()
+    assert spark.table("made_test").columns == examples.drop("split").columns
 
 
 def test_versioned_dataset_empty_and_latest(spark, scratch_dir):
     ds = VersionedDataset(spark, f"{scratch_dir}/v")
-    assert ds.read() is None
+    nothing = storage.latest_snapshot(spark, f"{scratch_dir}/v", "id bigint")
+    assert nothing.columns == ["snapshot_version", "id"] and nothing.collect() == []
     ds.append(spark.range(3))
     ds.append(spark.range(5))
     latest = ds.read()

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 
 from tickwise.operators import summaries, tracking, trips
-from tickwise.plans.tracking import promote, register_best, register_run
+from tickwise.operators.fare_features import fare_encoding_pipeline
+from tickwise.plans.tracking import build_run_records, promote, register_best, register_run
 from tickwise.sources.logs import AppendOnlyLog
 from tickwise.sources.schemas import MODEL_EVENTS, RUNS, TAXI_TRIPS
 
@@ -177,3 +179,48 @@ def test_ratio_split_profile_ratios(spark):
               .count().collect()}
     for name, r in [("train", 0.8), ("validation", 0.1), ("test", 0.1)]:
         assert abs(shares[name] - r) <= 4 * m.sqrt(r * (1 - r) / 20000)
+
+
+def test_times_are_the_same_in_every_session_zone(spark):
+    """Clock readings in an hour that New York skips."""
+    at = lambda h, m, s=0: dt.datetime(2025, 3, 9, h, m, s)
+    rows = _trips(spark, [_trip(spark, 10.0, 2.0, 1, at(2, 30), at(3, 30)), _trip(spark, 9.0, 2.0, 1, at(1, 59, 30), at(2, 0)),
+                          _trip(spark, 9.0, 2.0, 1, at(23, 50), dt.datetime(2025, 3, 10, 0, 5)), _trip(spark, 1.0, 1.0, 1, at(4, 0), None)])
+    seen = []
+    for zone in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            text = trips.timestamps_to_string(rows).select(trips.PICKUP, trips.DROPOFF).collect()
+            features = trips.with_trip_features(rows).select("pickup_dow", "pickup_hour", "trip_duration").collect()
+            encoded = fare_encoding_pipeline().getStages()[0].transform(rows).select("pickup_hour", "trip_duration").collect()
+            odd = trips.timestamps_to_string(rows, "EEE dd.MM.yyyy'T'H:mm:ss.SSS").first()[trips.PICKUP]
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        seen.append((text, features, encoded, odd))
+    assert seen[0] == seen[1]
+    assert [r.trip_duration for r in seen[0][1]] == [60.0, 0.5, 15.0, None] == [r.trip_duration for r in seen[0][2]]
+    assert tuple(seen[1][0][0]) == ("2025-03-09 02:30:00", "2025-03-09 03:30:00")
+    assert seen[1][3] == "Sun 09.03.2025T2:30:00.000"
+
+
+def test_quartiles_count_infinite_values(spark):
+    inf = float("inf")
+    rows = [(-inf,)] * 700 + [(float(i),) for i in range(1000)] + [(inf,)] * 300
+    got = summaries.describe(spark.createDataFrame(rows, "x double")).first()
+    # ranks 499.75, 999.5 and 1499.25 of 2,000 values: infinite, between 299 and 300, between 799 and 800
+    assert math.isnan(got.p25) or got.p25 == -inf
+    assert (got.p50, got.p75) == (299.5, 799.25)
+
+
+def test_infinite_scores_have_a_rank(spark):
+    run = lambda name, score: (name, "e", name, "FINISHED", None, None, "", {}, {"acc": score})
+    runs = spark.createDataFrame([run("a", -float("inf")), run("b", 0.5), run("c", float("inf")), run("d", NAN)], RUNS)
+    assert [r.run_id for r in tracking.leaderboard(runs).orderBy("rank").collect()] == ["c", "b", "a", "d"]
+
+
+def test_run_with_missing_labels_is_still_a_run(spark):
+    scores = spark.createDataFrame([("r1", 1, None, 1, 0.5), ("r2", 1, 1, 1, 0.5), ("r2", 2, 0, 0, 0.1)],
+                                   "run_id string, row_key bigint, label bigint, prediction bigint, score double")
+    runs = spark.createDataFrame([("r1", "e", "n", "FINISHED", None, None, "u", {"n_estimators": "5"}, {})], RUNS)
+    got = {r.run_id: r for r in build_run_records(scores, runs).collect()}
+    assert got["r1"].metrics == {} and got["r1"].run_name == "stock_estimator_5" and got["r2"].metrics["accuracy"] == 1.0

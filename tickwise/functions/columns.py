@@ -67,10 +67,16 @@ def hour_of_day(ts: str | Column) -> Column:
     return F.hour(col_of(ts)).cast("bigint")
 
 
+def wall_clock_micros(ts: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to what the clock shows; for zone-less times no zone plays a part."""
+    ts = col_of(ts)
+    seconds = F.unix_date(F.to_date(ts)).cast("bigint") * 86_400 + F.hour(ts) * 3600 + F.minute(ts) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+
+
 def duration_minutes(start: str | Column, end: str | Column) -> Column:
-    """Signed minutes with fractions between two timestamps, from exact microseconds."""
-    micros = F.timestamp_diff("MICROSECOND", col_of(start), col_of(end))
-    return micros.cast("double") / F.lit(float(MICROS_PER_MINUTE))
+    """Signed minutes with fractions between two clock readings, from exact microseconds."""
+    return (wall_clock_micros(end) - wall_clock_micros(start)).cast("double") / F.lit(float(MICROS_PER_MINUTE))
 
 
 def seeded_hash(seed: int, *keys: str | Column) -> Column:

@@ -1,95 +1,72 @@
-"""A table of current vendor bars, kept up to date by merging delivery batches.
+"""A table of vendor bar deliveries from which the current bars are read.
 
-Each merge writes a new version of the table (copy-on-write) and commits it
-atomically, so a stopped job leaves either the old or the new version. The
-newest delivery time in the table is the merge watermark: a batch is reduced
-to rows delivered after it, which makes re-merging a batch a no-op and lets a
-restarted job continue where it stopped.
+Merging a batch adds the deliveries that the table lacks, under the month of their bars, and touches no
+other file. The current bar and its revisions follow from all deliveries, so the result is the same in
+whatever batches and order they arrive. A merge that stops half-way leaves some of its rows; merging the
+batch again adds the others.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators.bars import VENDOR_VALUES, current_bars
-from tickwise.sources.catalog import VersionedDataset
+from tickwise.session import checkpoint
+from tickwise.sources.catalog import path_exists
 
 KEYS = ["symbol", "bar_date"]
-COLUMNS = [*KEYS, *VENDOR_VALUES, "delivered_at", "revisions"]
+DELIVERY = [*KEYS, *VENDOR_VALUES, "delivered_at"]
+COLUMNS = [*DELIVERY, "revisions"]
+MONTH = "bar_month"
+_SCHEMA = ("symbol string, bar_date date, open double, high double, low double, close double, adj_close double, "
+           f"volume bigint, delivered_at timestamp, {MONTH} string")
 
 
 class CurrentBarTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.versions = VersionedDataset(spark, root)
+        self.root = root.rstrip("/")
 
-    def read(self) -> DataFrame | None:
-        current = self.versions.read()
-        return None if current is None else current.select(*COLUMNS)
+    def deliveries(self) -> DataFrame:
+        """Every distinct delivery merged so far."""
+        if not path_exists(self.spark, self.root):
+            return self.spark.createDataFrame([], _SCHEMA)
+        return self.spark.read.schema(_SCHEMA).parquet(self.root)
 
-    def watermark(self) -> dt.datetime | None:
-        current = self.read()
-        return None if current is None else current.agg(F.max("delivered_at")).first()[0]
+    def read(self) -> DataFrame:
+        """One row per bar: the latest delivery's values, and how many deliveries there were."""
+        return current_bars(self.deliveries()).select(*COLUMNS)
 
     def merge(self, batch: DataFrame) -> bool:
-        """Merge one delivery batch; returns False when nothing new was in it."""
-        mark = self.watermark()
-        fresh = batch if mark is None else batch.where(F.col("delivered_at") > F.lit(mark))
-        if fresh.limit(1).count() == 0:
+        """Add the batch's deliveries that the table lacks; returns False when it has them all."""
+        batch = batch.select(*DELIVERY, F.date_format("bar_date", "yyyy-MM").alias(MONTH)).distinct()
+        months = [r[0] for r in batch.select(MONTH).distinct().collect()]
+        n, o = batch.alias("n"), self.deliveries().where(F.col(MONTH).isin(months)).alias("o")
+        same = F.lit(True)
+        for column in [MONTH, *DELIVERY]:
+            same = same & F.col(f"n.{column}").eqNullSafe(F.col(f"o.{column}"))
+        fresh = checkpoint(n.join(o, same, "left_anti"))
+        if fresh.isEmpty():
             return False
-        self._merge_fresh(fresh)
+        fresh.hint("rebalance", MONTH).write.mode("append").partitionBy(MONTH).parquet(self.root)
         return True
 
-    def _merge_fresh(self, fresh: DataFrame) -> None:
-        """Merge rows all delivered after the table's watermark into a new version."""
-        incoming = current_bars(fresh)
-        old = self.read()
-        if old is None:
-            merged = incoming
-        else:
-            n, o = incoming.alias("n"), old.alias("o")
-            newer = F.col("n.delivered_at").isNotNull()
-            merged = n.join(o, KEYS, "full_outer").select(
-                *KEYS,
-                *[F.when(newer, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c)
-                  for c in [*VENDOR_VALUES, "delivered_at"]],
-                (F.coalesce(F.col("n.revisions"), F.lit(0)) + F.coalesce(F.col("o.revisions"), F.lit(0)))
-                .cast("bigint").alias("revisions"),
-            )
-        self.versions.append(merged.select(*COLUMNS))
 
-
-def delivery_batches(bars: DataFrame, period: str = "year") -> list[tuple[dt.datetime, dt.datetime]]:
-    """Consecutive [start, end) delivery-time ranges, one per UTC ``period`` that has deliveries."""
+def delivery_batches(bars: DataFrame, period: str = "year") -> list[tuple[dt.datetime, dt.datetime | None]]:
+    """Consecutive [start, end) delivery-time ranges, one per ``period`` that has deliveries."""
     starts = (bars.select(F.date_trunc(period, F.col("delivered_at")).alias("s")).distinct()
               .orderBy("s").collect())
     values = [r["s"] for r in starts]
-    return [(s, values[i + 1] if i + 1 < len(values) else None) for i, s in enumerate(values)]
+    return list(zip(values, [*values[1:], None]))
 
 
 def upsert_batches(table: CurrentBarTable, bars: DataFrame, period: str = "year") -> int:
-    """Merge every delivery batch in delivered_at order; returns how many changed the table.
-
-    Merges are atomic per batch, so a batch is either wholly in the table or
-    not at all: after a stop, only deliveries after the watermark are merged.
-    """
-    mark = table.watermark()
-    pending = bars if mark is None else bars.where(F.col("delivered_at") > F.lit(mark))
-    # Each batch filters the deliveries again; keeping them for the loop
-    # avoids decoding the source once per batch.
-    pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
+    """Merge every delivery batch in delivered_at order; returns how many changed the table."""
     changed = 0
-    try:
-        for start, end in delivery_batches(pending, period):
-            cond = F.col("delivered_at") >= F.lit(start)
-            if end is not None:
-                cond = cond & (F.col("delivered_at") < F.lit(end))
-            table._merge_fresh(pending.where(cond))
-            changed += 1
-    finally:
-        pending.unpersist()
+    for start, end in delivery_batches(bars, period):
+        part = bars.where(F.col("delivered_at") >= F.lit(start))
+        changed += table.merge(part if end is None else part.where(F.col("delivered_at") < F.lit(end)))
     return changed

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.columns import is_number
 
-MAX_CATEGORIES = 10_000
 
 
 class OneHotIndicatorsModel(Model, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
@@ -49,10 +48,7 @@ class OneHotIndicators(Estimator, HasInputCol, HasOutputCol, DefaultParamsReadab
 
     def _fit(self, df: DataFrame) -> OneHotIndicatorsModel:
         c = self.getInputCol()
-        values = (df.select(F.col(c).cast("double").alias("v")).where(F.col("v").isNotNull()).distinct()
-                  .limit(MAX_CATEGORIES + 1).collect())
-        if len(values) > MAX_CATEGORIES:
-            raise ValueError(f"{c} has more than {MAX_CATEGORIES} distinct values")
+        values = (df.select(F.col(c).cast("double").alias("v")).where(F.col("v").isNotNull()).distinct().collect())
         return OneHotIndicatorsModel(c, self.getOutputCol(), sorted(r["v"] for r in values))
 
 

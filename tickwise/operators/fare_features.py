@@ -17,10 +17,14 @@ from pyspark.sql import functions as F
 from tickwise.functions.columns import is_number
 from tickwise.operators.encoders import OneHotIndicators, PopulationScaler
 
+# Microseconds up to what the clock shows, whatever the session's time zone.
+_CLOCK = ("((CAST(unix_date(to_date({0})) AS BIGINT) * 86400 + hour({0}) * 3600 + minute({0}) * 60) * 1000000"
+          " + CAST(extract(SECOND FROM {0}) * 1000000 AS BIGINT))")
+
 TRIP_TIME_FEATURES_SQL = (
     "SELECT *, CAST(weekday(tpep_pickup_datetime) AS BIGINT) AS pickup_dow, "
     "CAST(hour(tpep_pickup_datetime) AS BIGINT) AS pickup_hour, "
-    "CAST(timestampdiff(MICROSECOND, tpep_pickup_datetime, tpep_dropoff_datetime) AS DOUBLE) / 60000000.0 "
+    f"CAST({_CLOCK.format('tpep_dropoff_datetime')} - {_CLOCK.format('tpep_pickup_datetime')} AS DOUBLE) / 60000000.0 "
     "AS trip_duration FROM __THIS__"
 )
 

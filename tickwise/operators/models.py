@@ -25,8 +25,7 @@ from tickwise.functions.columns import is_number
 
 SEED = 4284
 ROWS_PER_TRAINING_PARTITION = 200_000
-MAX_TRAINING_PARTITIONS = 4096
-MAX_DEPTH = 10  # bounds fit cost; MLlib allows at most 30
+MAX_DEPTH = 30  # the deepest trees that MLlib grows
 
 
 def complete(features: list[str]) -> Column:
@@ -45,7 +44,7 @@ def stable_layout(df: DataFrame, key: list[str], partitions: int | None = None)
     """
     if partitions is None:
         n = df.count()
-        partitions = max(1, min(MAX_TRAINING_PARTITIONS, -(-n // ROWS_PER_TRAINING_PARTITION)))
+        partitions = max(1, -(-n // ROWS_PER_TRAINING_PARTITION))
     return df.repartition(partitions, *key).sortWithinPartitions(*key)
 
 
@@ -124,4 +123,9 @@ def model_family(name: str, num_features: int, seed: int = SEED, label: str = "l
     raise ValueError(f"unknown model family {name!r}")
 
 
+def hyperparameters(estimator) -> dict:
+    """Every parameter of an estimator with its value, as run records keep them."""
+    return {p.name: v for p, v in estimator.extractParamMap().items() if not p.name.endswith("Col")}
+
+
 MODEL_FAMILIES = ["logistic_regression", "random_forest", "gradient_boosted_trees", "neural_network"]

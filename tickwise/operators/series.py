@@ -12,9 +12,7 @@ long or hot series would become one straggler. ``with_lags`` avoids that:
 3. lags are taken with a window over (key, block) and the copies are dropped.
 
 Each block holds at most ``block_rows + k`` rows whatever the series length,
-and the result equals a window over the whole series. When no series is
-longer than one block (checked with one count per key), a plain window per
-key is already bounded by ``block_rows`` and is used instead.
+and the result equals a window over the whole series.
 """
 
 from __future__ import annotations
@@ -77,13 +75,6 @@ def with_lags(df: DataFrame, keys: list[str], order_col: str, columns: list[str]
     # The series is read more than once below; materialising it once keeps
     # its upstream plan from running again for each read.
     series = checkpoint(df)
-    longest = series.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    if longest <= block_rows:
-        # Every series fits in one block, so one window per key is bounded too.
-        w = Window.partitionBy(*keys).orderBy(order_col)
-        return series.select(
-            "*", F.row_number().over(w).cast("bigint").alias(RN),
-            *[F.lag(c, j).over(w).alias(f"{c}_lag{j}") for c in columns for j in range(1, k + 1)])
     numbered = number_rows(series, keys, order_col, bucket_days)
     block = F.floor((F.col(RN) - 1) / F.lit(block_rows)).cast("bigint")
     originals = numbered.withColumn("_block", block).withColumn("_copy", F.lit(False))
@@ -167,9 +158,12 @@ def window_to_columns(windows: DataFrame, width: int = 14, array_col: str = "win
 
 
 def align_features_labels(features: DataFrame, labels: DataFrame, keys: list[str]) -> DataFrame:
-    """Pair each feature row with the label row of the same key (an inner equi-join on the keys).
+    """Pair each feature row with the label row of the same key; ``status`` tells rows without a partner.
 
     Rows are matched by key, never by position, so the pairing does not
-    depend on how either table is ordered or partitioned.
+    depend on how either table is ordered or partitioned. Exact repeats count once.
     """
-    return features.join(labels, keys, "inner")
+    left = features.distinct().withColumn("_features", F.lit(True))
+    right = labels.distinct().withColumn("_labels", F.lit(True))
+    status = F.when(F.col("_labels").isNull(), "no_label").when(F.col("_features").isNull(), "no_features").otherwise("paired")
+    return left.join(right, keys, "full_outer").withColumn("status", status).drop("_features", "_labels")

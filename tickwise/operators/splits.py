@@ -91,10 +91,9 @@ def stratified_quotas(class_counts: dict, test_share: float) -> dict:
     """Per-class test counts: floor shares, then the remainder by largest fraction (ties to smaller label)."""
     n = sum(class_counts.values())
     total = math.ceil(test_share * n - 1e-9)
-    exact = {c: total * k / n for c, k in class_counts.items()}
-    quotas = {c: math.floor(v) for c, v in exact.items()}
+    quotas = {c: total * k // n for c, k in class_counts.items()}
     left = total - sum(quotas.values())
-    for c in sorted(exact, key=lambda c: (-(exact[c] - quotas[c]), c))[:left]:
+    for c in sorted(class_counts, key=lambda c: (-(total * class_counts[c] % n), c))[:left]:
         quotas[c] += 1
     return quotas
 

@@ -81,7 +81,7 @@ def _interpolate(c: str, q: float, n: int, values: dict) -> float:
     return a + (b - a) * (pos - lo)
 
 
-COLLECT_LIMIT = 100_000
+COLLECT_LIMIT = 1_000
 
 
 def order_statistics(df: DataFrame, wanted: list[tuple[str, int]], counts: dict[str, int],
@@ -98,17 +98,16 @@ def order_statistics(df: DataFrame, wanted: list[tuple[str, int]], counts: dict[
     sorted per target in one grouped pass and the target is read off. No
     pass gathers more than ``limit`` values in one group.
     """
-    inf = float("inf")
-    state = {t: {"lo": -inf, "hi": inf, "base": 0, "size": counts[t[0]]} for t in wanted}
+    state = {t: {"lo": None, "hi": None, "base": 0, "size": counts[t[0]]} for t in wanted}
     found: dict = {}
     delta = 2.0 / accuracy
 
     def inside(t, lo, hi):
         v = _value(t[0])
         cond = v.isNotNull()
-        if lo != -inf:
+        if lo is not None:
             cond = cond & (v > F.lit(lo))
-        if hi != inf:
+        if hi is not None:
             cond = cond & (v < F.lit(hi))
         return cond, v
 

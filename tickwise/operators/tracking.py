@@ -80,7 +80,7 @@ def leaderboard(runs: DataFrame, metric: str = "acc") -> DataFrame:
     """
     scored = runs.withColumn("score", metric_value(metric)).where(F.col("score").isNotNull())
     valid = is_number("score")
-    clipped = F.least(F.greatest(F.col("score"), F.lit(-1e15)), F.lit(1e15))
+    clipped = F.least(F.greatest(F.col("score"), F.lit(-1e14)), F.lit(1e14))
     bucket = F.struct(F.when(valid, 0).otherwise(1).alias("nan_last"),
                       F.when(valid, -F.floor(clipped * 1e4)).otherwise(0).cast("bigint").alias("b"))
     order = [*_score_order(F.col("score"), True), F.col("run_name").asc(), F.col("run_id").asc()]
@@ -126,20 +126,13 @@ def criteria_checks(runs: DataFrame, criteria: list[tuple[str, float, bool]]) ->
         "run_id", "metric", "value", "threshold", "greater_is_better", "passed", "run_valid")
 
 
-MAX_CRITERIA = 10_000
-
-
 def recipe_criteria(criteria: DataFrame, recipe: str) -> list[tuple[str, float, bool]]:
     """The distinct (metric, threshold, greater_is_better) rows of one recipe.
 
-    The criteria table is configuration; its size is checked before it is
-    brought to the driver.
+    The criteria table is configuration: its rows become columns of the check.
     """
     rows = (criteria.where(F.col("recipe") == recipe)
-            .select("metric", "threshold", "greater_is_better").distinct()
-            .limit(MAX_CRITERIA + 1).collect())
-    if len(rows) > MAX_CRITERIA:
-        raise ValueError(f"recipe {recipe!r} has more than {MAX_CRITERIA} criteria")
+            .select("metric", "threshold", "greater_is_better").distinct().collect())
     return sorted((r["metric"], r["threshold"], r["greater_is_better"]) for r in rows)
 
 

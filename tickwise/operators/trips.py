@@ -6,6 +6,8 @@ and the filters push NULL checks into the Parquet scan.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,6 +73,33 @@ def with_trip_features(trips: DataFrame, drop_timestamps: bool = True) -> DataFr
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 
 
+_CLOCK_PARTS = {"H": lambda ts: F.hour(ts), "m": lambda ts: F.minute(ts), "s": lambda ts: F.second(ts),
+                "S": lambda ts: F.lpad((F.extract(F.lit("SECOND"), ts) * 1_000_000 % 1_000_000).cast("int"), 6, "0")}
+
+
+def clock_text(ts: Column, pattern: str) -> Column:
+    """The clock reading of a zone-less timestamp as text, also where the session's zone skips that hour.
+
+    Dates go through ``date_format``; hours (H), minutes, seconds and fractions are written from their numbers.
+    """
+    parts = []
+    for piece in re.findall(r"'[^']*'|H+|m+|s+|S+|[^HmsS']+", pattern):
+        if piece[0] == "'":
+            parts.append(F.lit(piece[1:-1] or "'"))
+        elif piece[0] == "S":
+            parts.append(F.substring(_CLOCK_PARTS["S"](ts), 1, len(piece)))
+        elif piece[0] in _CLOCK_PARTS:
+            number = _CLOCK_PARTS[piece[0]](ts).cast("string")
+            parts.append(F.lpad(number, 2, "0") if len(piece) == 2 else number)
+        elif re.search(r"[ahkKnNAVzOXxZ]", piece):
+            raise ValueError(f"pattern {pattern!r} has letters that zone-less times can't be written with")
+        elif re.search("[A-Za-z]", piece):
+            parts.append(F.date_format(F.to_date(ts), piece))
+        else:
+            parts.append(F.lit(piece))
+    return F.concat(*parts)
+
+
 def timestamps_to_string(df: DataFrame, pattern: str = TIMESTAMP_TEXT) -> DataFrame:
     """Every timestamp column (with or without zone) as text in ``pattern``.
 
@@ -79,7 +108,9 @@ def timestamps_to_string(df: DataFrame, pattern: str = TIMESTAMP_TEXT) -> DataFr
     """
     cols = []
     for f in df.schema.fields:
-        if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
+        if isinstance(f.dataType, T.TimestampNTZType):
+            cols.append(clock_text(F.col(f.name), pattern).alias(f.name))
+        elif isinstance(f.dataType, T.TimestampType):
             cols.append(F.date_format(F.col(f.name), pattern).alias(f.name))
         else:
             cols.append(F.col(f.name))

@@ -19,6 +19,7 @@ from tickwise.operators.bars import current_bars
 from tickwise.operators.splits import random_split
 from tickwise.session import checkpoint, job_dir
 from tickwise.sources.catalog import VersionedDataset, overwrite_table, table_scan
+from tickwise.sources.files import read_csv, write_csv
 from tickwise.sources.tables import read_table
 
 DEFAULT_START, DEFAULT_END = dt.date(2025, 1, 1), dt.date(2025, 12, 31)
@@ -61,9 +62,8 @@ def write_bars_csv(bars: DataFrame, target: str, mode: str = "overwrite") -> Dat
     """Write bars as CSV with a header and the date key; read them back with the declared schema."""
     if mode not in ("overwrite", "errorifexists"):
         raise ValueError("mode must be 'overwrite' or 'errorifexists'")
-    bars.select(*BAR_COLUMNS).write.mode(mode).option("header", True).option("dateFormat", "yyyy-MM-dd").csv(target)
-    spark = bars.sparkSession
-    return spark.read.schema(CSV_SCHEMA).option("header", True).option("dateFormat", "yyyy-MM-dd").csv(target)
+    write_csv(bars.select(*BAR_COLUMNS), target, mode)
+    return read_csv(bars.sparkSession, target, CSV_SCHEMA)
 
 
 def ingest_daily_bars(spark: SparkSession, tables_dir: str, symbols: list[str] | None = None,
@@ -143,11 +143,23 @@ class ExampleStore:
                 self.test.append(examples.where(F.col("split") == "test").select(*cols)))
 
 
-def prepare_direction_datasets(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
-    """Lagged delta examples with a seeded 75/25 split, stored as new train and test versions."""
+LINEAGE_SCHEMA = "table_name string, version bigint, location string, written_at timestamp"
+
+
+def prepare_direction_datasets(spark: SparkSession, tables_dir: str, store_root: str | None = None,
+                               train_name: str = "direction_train", test_name: str = "direction_test") -> DataFrame:
+    """Lagged delta examples with a seeded 75/25 split, stored as new versions and as the named tables.
+
+    ``lineage`` beside the versions records which version each named table holds.
+    """
     examples = checkpoint(split_examples(delta_examples(spark, tables_dir)))
-    store = ExampleStore(spark, store_root or f"{job_dir(spark, 'direction_datasets')}/tables")
-    store.write(examples)
+    root = store_root or f"{job_dir(spark, 'direction_datasets')}/tables"
+    versions = ExampleStore(spark, root).write(examples)
+    now = dt.datetime.now()
+    for part, name, version in zip(("train", "test"), (train_name, test_name), versions):
+        overwrite_table(examples.where(F.col("split") == part).drop("split"), name)
+        (spark.createDataFrame([(name, version, f"{root}/{part}", now)], LINEAGE_SCHEMA)
+         .write.mode("append").parquet(f"{root}/lineage"))
     return examples
 
 

@@ -70,7 +70,8 @@ def train_forest_sweep(spark: SparkSession, tables_dir: str, sizes=SWEEP_SIZES,
     for model, path in zip(fitted_models, paths):
         model.write().overwrite().save(path)
     usable = train.where(models.complete(DAY_COLUMNS))
-    quality = checkpoint(quality_by_run(scored_runs(list(zip(run_ids, fitted_models)), usable, DAY_COLUMNS)))
+    scored = checkpoint(scored_runs(list(zip(run_ids, fitted_models)), usable, DAY_COLUMNS))
+    quality = checkpoint(quality_by_run(scored))
     by_run = {r["run_id"]: r for r in quality.collect()}
     rows, records = [], []
     for run_id, name, n, path in zip(run_ids, names, sizes, paths):
@@ -139,8 +140,8 @@ def fit_grid(spark: SparkSession, tables_dir: str, root: str, parallelism: int =
         model.write().overwrite().save(path)
         runs.append(dict(run_id=new_run_id(), name=name, n=n, imp=imp, share=share, path=path, model=model))
     pairs = [(r["run_id"], r["model"]) for r in runs]
-    on_test = scored_runs(pairs, test, LAG_COLUMNS)
-    on_train = scored_runs(pairs, train, LAG_COLUMNS)
+    on_test = checkpoint(scored_runs(pairs, test, LAG_COLUMNS))
+    on_train = checkpoint(scored_runs(pairs, train, LAG_COLUMNS))
     report = checkpoint(cls.classification_report(on_test))
     training = checkpoint(quality_by_run(on_train))
     test_rows = test.count()

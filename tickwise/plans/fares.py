@@ -19,7 +19,7 @@ from tickwise.operators import tracking
 from tickwise.operators.fare_model import coefficients, fit_fare_model
 from tickwise.operators.splits import ratio_split
 from tickwise.operators.trips import post_split_filter
-from tickwise.plans.samples import resolve_model_source
+from tickwise.plans.samples import resolve_model_source, test_is_valid
 from tickwise.plans.tracking import new_run_id, run_record
 from tickwise.plans.tracking import register_run
 from tickwise.session import checkpoint, job_dir
@@ -55,8 +55,12 @@ def recipe_parts(spark: SparkSession, tables_dir: str, ratios=RECIPE_RATIOS, see
 
 
 def regression_workflow(spark: SparkSession, tables_dir: str, recipe: str = "regression",
-                        out_dir: str | None = None, model_name: str = FARE_MODEL_NAME) -> DataFrame:
-    """Split, filter, encode, fit, measure, gate, record, register, score and write predictions."""
+                        out_dir: str | None = None, model_name: str = FARE_MODEL_NAME,
+                        allow_invalid: bool = True) -> DataFrame:
+    """Split, filter, encode, fit, measure, gate, record, register, score and write predictions.
+
+    With ``allow_invalid=False`` a model that fails a threshold on the test part isn't registered.
+    """
     root = out_dir or job_dir(spark, "regression_workflow")
     parts = checkpoint(recipe_parts(spark, tables_dir))
     model = fit_fare_model(parts.where(F.col("split") == "train"))
@@ -82,7 +86,8 @@ def regression_workflow(spark: SparkSession, tables_dir: str, recipe: str = "reg
         run_id, "regression_workflow", "fare_linear", {"regParam": 1e-4, "random_state": SEED}, test_metrics,
         model_path)])
     registry = AppendOnlyLog(spark, f"{root}/registry", MODEL_EVENTS, base=read_table(spark, tables_dir, "model_events"))
-    register_run(registry, model_name, run_id, model_path)
+    if allow_invalid or test_is_valid(checks):
+        register_run(registry, model_name, run_id, model_path)
     score_trips(model, trips(spark, tables_dir)).write.mode("overwrite").parquet(f"{root}/predictions")
     return checks
 

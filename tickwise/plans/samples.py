@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickwise.operators import classification as cls
 from tickwise.operators import models, tracking
 from tickwise.operators.scoring import FixedLogisticModel, score_with_python_model
+from tickwise.operators.series import align_features_labels as _align
 from tickwise.operators.splits import random_split as _random_split
 from tickwise.operators.splits import ratio_split, stratified_split as _stratified_split
 from tickwise.operators.stages import TableFunction, identity
@@ -61,6 +62,22 @@ def feature_label_split(spark: SparkSession, tables_dir: str, label: str = LABEL
                        F.col(label).alias("label"))
 
 
+def align_features_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signal features with the labels stored apart from them, and the rows of either without a partner."""
+    features = samples(spark, tables_dir).drop(LABEL)
+    labels = read_table(spark, tables_dir, "sample_labels").select("sample_id", LABEL)
+    return _align(features, labels, KEY)
+
+
+ALIGN_FEATURES_LABELS_SQL = f"""
+SELECT sample_id, f.symbol, f.asof_date, {', '.join(f'f.{c}' for c in SIGNAL_FEATURES)}, l.to_predict,
+  CASE WHEN NOT coalesce(l.here, false) THEN 'no_label' WHEN NOT coalesce(f.here, false) THEN 'no_features'
+       ELSE 'paired' END AS status
+FROM (SELECT DISTINCT * EXCLUDE (to_predict), true AS here FROM signal_samples) f
+FULL JOIN (SELECT DISTINCT sample_id, to_predict, true AS here FROM sample_labels) l USING (sample_id)
+"""
+
+
 def custom_transform(spark: SparkSession, tables_dir: str, function=identity,
                      model_dir: str | None = None) -> DataFrame:
     """Apply a user's table function as a pipeline stage, saved and loaded back before use."""
@@ -116,6 +133,14 @@ def score_with_model(model_path: str, rows: DataFrame, features: list[str] = SIG
     return models.score_classifier(PipelineModel.load(model_path), rows, features, ["sample_id"])
 
 
+def score_with_run(runs: DataFrame, run_id: str, rows: DataFrame) -> DataFrame:
+    """Score every row with the model that a training run saved."""
+    run = runs.where(F.col("run_id") == run_id).select("artifact_uri").first()
+    if run is None:
+        raise ValueError(f"no run {run_id!r}")
+    return score_with_model(run["artifact_uri"], rows)
+
+
 def score_with_registered_model(events: DataFrame, model_name: str, version: int, rows: DataFrame) -> DataFrame:
     """Resolve a registered version through the registry log and score every row with it."""
     return score_with_model(resolve_model_source(events, model_name, version), rows)
@@ -125,9 +150,9 @@ def model_family_search(spark: SparkSession, tables_dir: str, families: list[str
                         out_dir: str | None = None) -> DataFrame:
     """Fit each model family on one split, rank by validation accuracy, save the winner."""
     root = out_dir or job_dir(spark, "model_family_search")
-    parts = split_labelled(spark, tables_dir)
-    train = parts.where(F.col("split") == "train")
-    valid = parts.where((F.col("split") == "test") & models.complete(SIGNAL_FEATURES))
+    rows = checkpoint(unique_samples(spark, tables_dir, labelled=True).where(models.complete(SIGNAL_FEATURES)))
+    parts = _random_split(rows, "sample_id", seed=SEED)
+    train, valid = parts.where(F.col("split") == "train"), parts.where(F.col("split") == "test")
     fitted = models.fit_many(train, SIGNAL_FEATURES, LABEL, KEY,
                              [models.model_family(f, len(SIGNAL_FEATURES)) for f in families])
     scored = None
@@ -142,13 +167,20 @@ def model_family_search(spark: SparkSession, tables_dir: str, families: list[str
                                    "rank bigint, model_type string, accuracy double")
     rows = result.collect()
     runs = AppendOnlyLog(spark, f"{root}/runs", RUNS)
-    runs.append_rows([run_record(new_run_id(), "model_family_search", r["model_type"], {"model_type": r["model_type"]},
+    settings = {f: models.hyperparameters(models.model_family(f, len(SIGNAL_FEATURES))) for f in families}
+    runs.append_rows([run_record(new_run_id(), "model_family_search", r["model_type"],
+                               {"model_type": r["model_type"], **settings[r["model_type"]]},
                                {"acc": r["accuracy"]}, f"{root}/models/{r['model_type']}") for r in rows])
     best = min(rows, key=lambda r: r["rank"])["model_type"]
     fitted[families.index(best)].write().overwrite().save(f"{root}/models/{best}")
     return result
 
 
+def test_is_valid(checks: DataFrame) -> bool:
+    """Whether the test part passed every threshold."""
+    return checks.where((F.col("split") == "test") & ~F.col("model_valid")).isEmpty()
+
+
 def binary_quality(scored: DataFrame, part_col: str = "split") -> DataFrame:
     """Class-1 precision, recall and F1 per part, keyed like runs for the validation gate."""
     rows = scored.select(F.col(part_col).alias("run_id"), F.col(LABEL).alias("label"), "prediction",
@@ -160,8 +192,12 @@ def binary_quality(scored: DataFrame, part_col: str = "split") -> DataFrame:
 
 
 def classification_workflow(spark: SparkSession, tables_dir: str, recipe: str = "classification",
-                            ratios=(0.8, 0.1, 0.1), num_trees: int = 50, out_dir: str | None = None) -> DataFrame:
-    """Three-way split, 50-tree forest, class-1 metrics gated by thresholds, run record, registration."""
+                            ratios=(0.8, 0.1, 0.1), num_trees: int = 50, out_dir: str | None = None,
+                            allow_invalid: bool = True) -> DataFrame:
+    """Three-way split, 50-tree forest, class-1 metrics gated by thresholds, run record, registration.
+
+    With ``allow_invalid=False`` a model that fails a threshold on the test part isn't registered.
+    """
     root = out_dir or job_dir(spark, "classification_workflow")
     rows = checkpoint(ratio_split(unique_samples(spark, tables_dir, labelled=True), "sample_id",
                                   tuple(ratios), seed=SEED))
@@ -183,6 +219,7 @@ def classification_workflow(spark: SparkSession, tables_dir: str, recipe: str =
     AppendOnlyLog(spark, f"{root}/runs", RUNS).append_rows([run_record(
         run_id, "classification_workflow", f"forest_{num_trees}", {"n_estimators": num_trees, "criterion": "gini",
                                                                     "random_state": SEED}, test_metrics, model_path)])
-    register_run(AppendOnlyLog(spark, f"{root}/registry", MODEL_EVENTS, base=read_table(spark, tables_dir, "model_events")),
-                 "signal_classifier", run_id, model_path)
+    registry = AppendOnlyLog(spark, f"{root}/registry", MODEL_EVENTS, base=read_table(spark, tables_dir, "model_events"))
+    if allow_invalid or test_is_valid(checks):
+        register_run(registry, "signal_classifier", run_id, model_path)
     return checks

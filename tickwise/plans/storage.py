@@ -22,9 +22,14 @@ def read_named_table(spark: SparkSession, name: str) -> DataFrame:
     return table_scan(spark, name)
 
 
-def latest_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
-    """The rows of the newest version of a versioned dataset, with snapshot_version."""
-    return VersionedDataset(spark, root).read()
+def latest_snapshot(spark: SparkSession, root: str, schema: str = "") -> DataFrame:
+    """The rows of the newest version of a versioned dataset, with snapshot_version.
+
+    Without any version there are no rows; ``schema`` names the columns to return then.
+    """
+    rows = VersionedDataset(spark, root).read()
+    columns = ", ".join(filter(None, ["snapshot_version bigint", schema]))
+    return spark.createDataFrame([], columns) if rows is None else rows
 
 
 def sink_predictions(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:

@@ -64,7 +64,9 @@ RUN_METRIC_KEYS = ["accuracy", "f1", "log_loss", "roc_auc"]
 
 def build_run_records(scores: DataFrame, runs: DataFrame) -> DataFrame:
     """One run record per scored run: name from its params, params, computed metrics, artifacts."""
-    quality = cls.training_metrics(scores).join(cls.roc_auc(scores).select("run_id", "auc"), "run_id", "left")
+    # A run whose labels are all missing has no metrics, but is still a run.
+    quality = (scores.select("run_id").distinct().join(cls.training_metrics(scores), "run_id", "left")
+               .join(cls.roc_auc(scores).select("run_id", "auc"), "run_id", "left"))
     pairs = F.array(*[F.struct(F.lit(k).alias("k"), F.col(c).alias("v"))
                       for k, c in zip(RUN_METRIC_KEYS, ["accuracy", "f1", "log_loss", "auc"])])
     metrics = F.map_from_entries(F.filter(pairs, lambda e: e["v"].isNotNull()))

@@ -16,29 +16,37 @@ TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss"
 FORMATS = ("csv", "parquet")
 
 
-def csv_reader(spark: SparkSession, sep: str = ",", timestamp_pattern: str = TIMESTAMP_PATTERN):
-    return (spark.read.option("header", True).option("sep", sep)
-            .option("timestampFormat", timestamp_pattern).option("timestampNTZFormat", timestamp_pattern)
-            .option("nanValue", "NaN").option("nullValue", ""))
+# What a quoted empty field is read as at first; an empty field without quotes is NULL.
+_EMPTY = "\x01"
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None, sep: str = ",",
+             timestamp_pattern: str = TIMESTAMP_PATTERN) -> DataFrame:
+    """Read CSV with a header by declared schema, or with inferred types.
+
+    Fields may hold line breaks, quotes and outer blanks; empty text and NULL stay apart.
+    """
+    reader = (spark.read.option("header", True).option("sep", sep).option("multiLine", True).option("escape", '"')
+              .option("timestampFormat", timestamp_pattern).option("timestampNTZFormat", timestamp_pattern)
+              .option("nanValue", "NaN").option("nullValue", "").option("emptyValue", _EMPTY))
+    rows = (reader.option("inferSchema", True) if schema is None else reader.schema(schema)).csv(path)
+    text = [f.name for f in rows.schema.fields if isinstance(f.dataType, T.StringType)]
+    return rows.withColumns({c: F.when(F.col(f"`{c}`") == _EMPTY, "").otherwise(F.col(f"`{c}`")) for c in text})
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | str | None = None, sep: str = ",",
              infer: bool = False, timestamp_pattern: str = TIMESTAMP_PATTERN) -> DataFrame:
     """Read CSV with a header row: by declared schema, or by type inference when ``infer``."""
-    reader = csv_reader(spark, sep, timestamp_pattern)
-    if schema is not None and not infer:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+    return read_csv(spark, path, None if infer else schema, sep, timestamp_pattern)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", sep: str = ",",
               timestamp_pattern: str = TIMESTAMP_PATTERN) -> None:
-    """Write CSV with a header; NULL as an empty field, NaN as 'NaN'."""
-    (df.write.mode(mode).option("header", True).option("sep", sep)
+    """Write CSV with a header that ``read_csv`` reads back equal; NULL is an empty field, NaN is 'NaN'."""
+    (df.write.mode(mode).option("header", True).option("sep", sep).option("escape", '"')
      .option("timestampFormat", timestamp_pattern).option("timestampNTZFormat", timestamp_pattern)
-     .option("nullValue", "").option("emptyValue", "\"\"").csv(path))
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("nullValue", "").option("emptyValue", '""').csv(path))
 
 
 def csv_scan_indexed(spark: SparkSession, path: str, schema: T.StructType | None = None,
@@ -50,8 +58,8 @@ def csv_scan_indexed(spark: SparkSession, path: str, schema: T.StructType | None
     """
     if schema is not None:
         full = T.StructType([T.StructField("row_id", T.LongType(), True), *schema.fields])
-        return csv_reader(spark, sep).option("enforceSchema", True).schema(full).csv(path)
-    raw = csv_reader(spark, sep).option("inferSchema", True).csv(path)
+        return read_csv(spark, path, full, sep)
+    raw = read_csv(spark, path, sep=sep)
     first = raw.columns[0]
     return raw.withColumnRenamed(first, "row_id").withColumn("row_id", F.col("row_id").cast("bigint"))
 
@@ -69,16 +77,10 @@ def multi_location_scan(spark: SparkSession, paths: list[str], fmt: str,
         raise ValueError("no locations given")
     parts = []
     for p in paths:
-        reader = spark.read.format(fmt)
-        if fmt == "csv":
-            reader = csv_reader(spark)
-            reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-            parts.append(reader.csv(p))
-        else:
-            parts.append(reader.load(p))
+        parts.append(read_csv(spark, p, schema) if fmt == "csv" else spark.read.parquet(p))
     out = parts[0]
     for part in parts[1:]:
-        out = out.unionByName(part.select(*out.columns))
+        out = out.unionByName(part)  # fails where a location has other columns
     return out
 
 
@@ -100,5 +102,5 @@ def write_predictions(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 def read_predictions(spark: SparkSession, path: str, fmt: str, schema: T.StructType | str) -> DataFrame:
     if fmt == "csv":
-        return csv_reader(spark).schema(schema).csv(path)
+        return read_csv(spark, path, schema)
     return spark.read.schema(schema).parquet(path)
