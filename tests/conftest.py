@@ -17,7 +17,7 @@ from tickwise.session import local_session
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-TABLES = ["price_ticks", "daily_bars", "taxi_trips", "signal_samples", "experiments", "runs",
+TABLES = ["price_ticks", "daily_bars", "taxi_trips", "signal_samples", "sample_labels", "experiments", "runs",
           "class_scores", "fare_scores", "model_events", "validation_criteria"]
 
 

@@ -7,7 +7,7 @@ import pytest
 from compare import assert_matches_sql
 from tickwise.plans import daily
 from tickwise.plans import evaluation as ev
-from tickwise.plans import market
+from tickwise.plans import market, samples
 from tickwise.plans import tracking as trk
 from tickwise.plans import trips as tp
 
@@ -66,6 +66,7 @@ DAILY = {
     "direction_lag_features": (daily.direction_lag_features, daily.DIRECTION_LAG_FEATURES_SQL),
 }
 CASES.update(DAILY)
+CASES["align_features_labels"] = (samples.align_features_labels, samples.ALIGN_FEATURES_LABELS_SQL)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
