@@ -10,6 +10,9 @@ top of one aggregation of the scored rows.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -152,16 +155,26 @@ def score_histogram(scores: DataFrame, label: str = "label", score: str = "score
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
 
 
-def _score_bucket(score: Column, descending: bool) -> Column:
-    clipped = F.least(F.greatest(score, F.lit(-1e12)), F.lit(1e12))
-    b = F.floor(clipped * F.lit(4096.0)).cast("bigint")
-    return -b if descending else b
+PART = "_part"
+ROWS_PER_PART = 50_000
+
+
+def with_score_parts(hist: DataFrame, score: str = "score") -> DataFrame:
+    """Add the number of each row's part: ranges of the score that hold about equally many rows.
+
+    Cutting at quantiles keeps parts even where nearly all scores lie close together.
+    """
+    parts = 16 + hist.count() // ROWS_PER_PART
+    cuts = hist.approxQuantile(score, [i / parts for i in range(1, parts)], 0.25 / parts)
+    inner = sorted({c for c in cuts if not math.isinf(c)}) or [0.0]
+    splits = [float("-inf"), *inner, float("inf")]
+    return Bucketizer(splits=splits, inputCol=score, outputCol=PART).transform(hist)
 
 
 def roc_pr_curves(scores: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """TP, FP, TPR, FPR and precision at every distinct score used as threshold."""
-    hist = checkpoint(score_histogram(scores, label, score))
-    cum = running_sums(hist, [RUN], _score_bucket(F.col(score), True), [F.col(score).desc()],
+    hist = with_score_parts(checkpoint(score_histogram(scores, label, score)), score)
+    cum = running_sums(hist, [RUN], -F.col(PART), [F.col(score).desc()],
                        ["pos", "neg"], inclusive=True)
     totals = hist.groupBy(RUN).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     tp, fp = F.col("pos_cum"), F.col("neg_cum")
@@ -188,8 +201,8 @@ def _auc_from_histogram(hist: DataFrame, bucket: Column, order: Column) -> DataF
 
 def roc_auc(scores: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """Exact area under the ROC curve per run; tied scores count one half."""
-    hist = checkpoint(score_histogram(scores, label, score))
-    return _auc_from_histogram(hist, _score_bucket(F.col(score), False), F.col(score).asc()) \
+    hist = with_score_parts(checkpoint(score_histogram(scores, label, score)), score)
+    return _auc_from_histogram(hist, F.col(PART), F.col(score).asc()) \
         .drop("tie_share")
 
 

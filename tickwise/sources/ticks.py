@@ -41,7 +41,8 @@ def land_ticks(spark: SparkSession, ticks: DataFrame, target: str) -> DataFrame:
         fresh = fresh.join(present, ["trade_date", "tick_id"], "left_anti")
     # Sorted within each task by (date, symbol, time): files hold few dates and
     # tight per-symbol ranges, so later reads of one symbol skip most row groups.
-    (fresh.select(*LANDED.fieldNames()).sortWithinPartitions("trade_date", "symbol", "ts")
+    # Even shares of whole dates first, so that no task writes a file for every date.
+    (fresh.select(*LANDED.fieldNames()).hint("rebalance", "trade_date").sortWithinPartitions("trade_date", "symbol", "ts")
      .write.mode("append").partitionBy("trade_date")
      .option("mapreduce.fileoutputcommitter.algorithm.version", "1").parquet(target))
     return read_landed(spark, target)
