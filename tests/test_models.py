@@ -14,7 +14,7 @@ from tickwise.operators import models
 from tickwise.operators.fare_model import coefficients, fit_fare_model
 from tickwise.operators.stages import add_abs_ret_5d
 from tickwise.operators.trips import post_split_filter
-from tickwise.plans import samples
+from tickwise.plans import daily, direction, monitoring, samples
 from tickwise.plans import trips as trip_jobs
 from tickwise.sources.tables import read_table
 
@@ -138,3 +138,25 @@ def test_best_model_report_counts_every_test_row(spark, scratch_dir):
     report = {r["label"]: r for r in evaluate_run(spark, runs, test, "exp").collect()}
     assert report["accuracy"]["support"] == 9
     assert sum(report[c]["support"] for c in ("0", "1") if c in report) == 9
+
+
+def test_forecast_uses_the_best_run_and_the_latest_deltas(spark, small_dir, scratch_dir):
+    got = direction.predict_next_direction(spark, small_dir, (3, 5), scratch_dir).collect()
+    runs = {r.run_id: r.metrics["training_f1_score"] for r in spark.read.parquet(f"{scratch_dir}/runs").collect()}
+    assert len(runs) == 2 and {runs[r.run_id] for r in got} == {max(runs.values())}
+    bars = daily.current_daily_bars(spark, small_dir).groupBy("symbol").agg(F.count("*").alias("n"), F.max_by(
+        F.col("close") - F.col("open"), "bar_date").alias("last"), F.max("bar_date").alias("day")).where("n >= 14").collect()
+    assert {(r.symbol, r.last_bar_date, str(r.day_13)) for r in got} == {(b.symbol, b.day, str(b["last"])) for b in bars}
+    assert all(r.probability is None or r.prediction == int(r.probability > 0.5) for r in got)
+
+
+def test_forest_reaches_its_accuracy_on_many_rows(spark, data_root):
+    rows = samples.random_forest(spark, f"{data_root}/sf0.1", num_trees=30).where("prediction is not null")
+    assert rows.agg(F.avg((F.col("prediction") == F.col("to_predict")).cast("double"))).first()[0] >= 0.6
+
+
+def test_switch_keeps_invalid_models_out_of_the_registry(spark, sf_dir):
+    every = monitoring.register_validated_runs(spark, sf_dir).collect()
+    valid = monitoring.register_validated_runs(spark, sf_dir, allow_non_validated_model=False).collect()
+    assert [r.run_id for r in every if r.run_valid] == [r.run_id for r in valid]
+    assert [r.version for r in every] == list(range(every[0].version, every[0].version + len(every))) if every else True

@@ -7,7 +7,7 @@ import pytest
 from compare import assert_matches_sql
 from tickwise.plans import daily
 from tickwise.plans import evaluation as ev
-from tickwise.plans import market, samples
+from tickwise.plans import market, monitoring, samples
 from tickwise.plans import tracking as trk
 from tickwise.plans import trips as tp
 
@@ -66,6 +66,12 @@ DAILY = {
     "direction_lag_features": (daily.direction_lag_features, daily.DIRECTION_LAG_FEATURES_SQL),
 }
 CASES.update(DAILY)
+CASES.update({
+    "screen_daily_bars": (monitoring.screen_daily_bars, monitoring.SCREEN_DAILY_BARS_SQL),
+    "feature_drift": (monitoring.feature_drift, monitoring.FEATURE_DRIFT_SQL),
+    "fare_errors_by_segment": (monitoring.fare_errors_by_segment, monitoring.FARE_ERRORS_BY_SEGMENT_SQL),
+    "production_lineage": (monitoring.production_lineage, monitoring.PRODUCTION_LINEAGE_SQL),
+})
 CASES["align_features_labels"] = (samples.align_features_labels, samples.ALIGN_FEATURES_LABELS_SQL)
 
 

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from tickwise.operators import classification as cls
 from tickwise.operators import models
 from tickwise.operators import tracking as trk
-from tickwise.plans.daily import DAY_COLUMNS, ExampleStore, direction_lag_features, prepare_direction_datasets
+from tickwise.operators.series import window_to_columns
+from tickwise.plans.daily import (DAY_COLUMNS, ExampleStore, direction_lag_features, prepare_direction_datasets,
+                                  rolling_window)
 from tickwise.plans.tracking import new_run_id, promote, register_run, run_record
 from tickwise.session import checkpoint, job_dir
 from tickwise.sources.logs import AppendOnlyLog
@@ -114,6 +116,22 @@ def evaluate_best_model(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return evaluate_run(spark, runs, test, "forest_sweep")
 
 
+def predict_next_direction(spark: SparkSession, tables_dir: str, sizes=SWEEP_SIZES, out_dir: str | None = None) -> DataFrame:
+    """For every symbol, whether the bar after its last one will rise, from its last 14 deltas.
+
+    The forest is that of the sweep's run with the best training F1, loaded by its run id.
+    """
+    root = out_dir or job_dir(spark, "predict_next_direction")
+    train_forest_sweep(spark, tables_dir, sizes, root)
+    runs = spark.read.schema(RUNS).parquet(f"{root}/runs")
+    best = trk.best_run(runs, "training_f1_score", experiments=["forest_sweep"]).first()["run_id"]
+    model = PipelineModel.load(runs.where(F.col("run_id") == best).first()["artifact_uri"])
+    latest = rolling_window(spark, tables_dir).groupBy("symbol").agg(
+        F.max("end_date").alias("last_bar_date"), F.max_by("window", "end_date").alias("window"))
+    rows = window_to_columns(latest, len(DAY_COLUMNS)).withColumn("run_id", F.lit(best))
+    return models.score_classifier(model, rows, DAY_COLUMNS, ["symbol", "last_bar_date", *DAY_COLUMNS, "run_id"])
+
+
 def grid_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lagged-label examples with a seeded stratified 75/25 split."""
     rows = direction_lag_features(spark, tables_dir).withColumn(

@@ -20,8 +20,7 @@ from tickwise.operators.fare_model import coefficients, fit_fare_model
 from tickwise.operators.splits import ratio_split
 from tickwise.operators.trips import post_split_filter
 from tickwise.plans.samples import resolve_model_source, test_is_valid
-from tickwise.plans.tracking import new_run_id, run_record
-from tickwise.plans.tracking import register_run
+from tickwise.plans.tracking import FARE_MODEL_NAME, new_run_id, register_run, run_record
 from tickwise.session import checkpoint, job_dir
 from tickwise.sources.logs import AppendOnlyLog
 from tickwise.sources.schemas import MODEL_EVENTS, RUNS
@@ -29,7 +28,6 @@ from tickwise.sources.tables import read_table
 
 SEED = 4284
 RECIPE_RATIOS = (0.8, 0.1, 0.1)
-FARE_MODEL_NAME = "fare_regressor"
 
 
 def trips(spark: SparkSession, tables_dir: str) -> DataFrame:

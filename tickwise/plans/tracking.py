@@ -95,7 +95,7 @@ def new_run_id() -> str:
     return uuid.uuid4().hex
 
 
-def _registry(spark: SparkSession, tables_dir: str, log_path: str | None) -> AppendOnlyLog:
+def registry_log(spark: SparkSession, tables_dir: str, log_path: str | None) -> AppendOnlyLog:
     path = log_path or f"{job_dir(spark, 'registry')}/events"
     return AppendOnlyLog(spark, path, MODEL_EVENTS, base=read_table(spark, tables_dir, "model_events"))
 
@@ -109,9 +109,19 @@ def _next_event(events: DataFrame) -> tuple[int, dt.datetime]:
     return (row["i"] or 0) + 1, ts
 
 
+FARE_MODEL_NAME = "fare_regressor"
+
+
+def register_runs(log: AppendOnlyLog, model_name: str, runs: list[tuple[str, str]]) -> None:
+    """Register (run_id, source) pairs, in order, as the model's next versions."""
+    if runs:
+        event_id, ts = _next_event(log.read())
+        log.append_rows([(event_id + i, model_name, "REGISTER", ts + dt.timedelta(microseconds=i), run_id, source, None, None)
+                         for i, (run_id, source) in enumerate(runs)])
+
+
 def register_run(log: AppendOnlyLog, model_name: str, run_id: str, source: str) -> None:
-    event_id, ts = _next_event(log.read())
-    log.append_rows([(event_id, model_name, "REGISTER", ts, run_id, source, None, None)])
+    register_runs(log, model_name, [(run_id, source)])
 
 
 def transition(log: AppendOnlyLog, model_name: str, version: int, stage: str) -> None:
@@ -161,7 +171,7 @@ def register_best_run(spark: SparkSession, tables_dir: str, experiment_kind: str
                       log_path: str | None = None) -> DataFrame:
     """Register the best run of the newest grid-search experiment as the next model version."""
     experiment_id = experiment_by_kind(read_table(spark, tables_dir, "experiments"), experiment_kind)
-    log = _registry(spark, tables_dir, log_path)
+    log = registry_log(spark, tables_dir, log_path)
     return register_best(spark, read_table(spark, tables_dir, "runs"), log, experiment_id, model_name, metric)
 
 
@@ -177,7 +187,7 @@ def promote_model_version(spark: SparkSession, tables_dir: str, model_name: str
                           version: int | None = None, stages: tuple[str, ...] = ("STAGING", "PRODUCTION"),
                           log_path: str | None = None) -> DataFrame:
     """Promote a model version to staging, then production (defaults: the first model's newest version)."""
-    log = _registry(spark, tables_dir, log_path)
+    log = registry_log(spark, tables_dir, log_path)
     versions = trk.model_versions(log.read())
     if model_name is None:
         model_name = versions.agg(F.min("model_name")).first()[0]
@@ -190,7 +200,7 @@ def _run_table_sql() -> str:
     return f"""
 WITH tm AS ({TRAINING_METRICS_SQL}),
 auc AS ({ROC_AUC_SQL}),
-q AS (SELECT tm.*, auc.auc FROM tm LEFT JOIN auc USING (run_id))
+q AS (SELECT * FROM (SELECT DISTINCT run_id FROM class_scores) LEFT JOIN tm USING (run_id) LEFT JOIN auc USING (run_id))
 SELECT q.run_id,
   concat_ws('_', 'stock_estimator', r.params['n_estimators'], r.params['criterion'],
             r.params['min_weight_fraction_leaf']) AS run_name,
