@@ -103,6 +103,17 @@ def count_words(texts: DataFrame) -> DataFrame:
     return saved(texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "lm-counts")
 
 
+def _frequent(counts: DataFrame) -> DataFrame:
+    """The most frequent words, at most FREQUENT: all whose count lies above a limit found from a histogram."""
+    level, room, least = F.floor(F.log2("n") * 64), FREQUENT, None
+    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row["level"]
+    return counts.where(F.lit(False) if least is None else level >= least)
+
+
 def _vocabulary(counts: DataFrame, ends: int) -> Vocabulary:
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weight = np.zeros(TAIL_CLASSES)
@@ -113,8 +124,8 @@ def _vocabulary(counts: DataFrame, ends: int) -> Vocabulary:
     tail = np.full(TAIL_CLASSES, 0.5)
     for row in counts.mapInArrow(weigh, "class long, weight double").groupBy("class").agg(F.sum("weight").alias("w")).collect():
         tail[row["class"]] += row["w"]
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
-    return Vocabulary([bytes(w) for w in top["word"]], top["n"].tolist(), ends, tail)
+    top = [(-r["n"], bytes(r["word"])) for r in _frequent(counts).collect()]
+    return Vocabulary([word for _, word in sorted(top)], [-n for n, _ in sorted(top)], ends, tail)
 
 
 def _flat(model: RecurrentModel) -> np.ndarray:
@@ -168,7 +179,7 @@ def _mean(copies: DataFrame) -> np.ndarray | None:
 def fit_model(texts: DataFrame, vocabulary, n_texts: int) -> np.ndarray:
     """The weights after the warm-up and one pass over all texts."""
     start = _flat(RecurrentModel(np.append(vocabulary.value.head, vocabulary.value.tail)))
-    few = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1e6 * WARM_TEXTS / max(n_texts, 1)).coalesce(1)
+    few = texts.where(F.pmod(F.xxhash64("row"), F.lit(1_000_000)) < 1e6 * WARM_TEXTS / max(n_texts, 1)).coalesce(1)
     warm = _mean(_trained(few, vocabulary, start))
     mean = _mean(_trained(texts, vocabulary, start if warm is None else warm))
     return start if mean is None else mean
@@ -183,7 +194,7 @@ def score_texts(docs: DataFrame, held_out: str, key: str = "doc_id", text: str =
     context = docs.sparkSession.sparkContext
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).alias("text"),
                        F.col(held_out).alias("held_out"))
-    training = rows.where("not held_out").select("text")
+    training = rows.where("not held_out").select("row", "text")
     counts, ends = count_words(training), training.count()
     words, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     total, distinct = words + ends, n_words + (ends > 0)
