@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm.statistics import COUNTS, features, with_counts
-from tickwise.llm.store import saved
+from tickwise.llm.store import hashed_sample, saved
 from tickwise.llm.text import fold
 from tickwise.sources.tables import read_table
 
@@ -131,8 +131,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, held_out: str, key: str =
     rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"), F.col(held_out).alias("_held"))
     counted = saved(with_counts(rows, ["_key", "_held"], "_text"), "quality-counts")
     known = labels.where(F.col(label).isNotNull()).groupBy(F.col(key).alias("_id")).agg(F.max(label).alias("_label"))
-    table = (counted.where("not _held").join(known, F.col("_key") == F.col("_id"))
-             .orderBy(F.xxhash64("_key", *COUNTS)).limit(FIT_ROWS).select("_label", *COUNTS).toPandas())
+    labelled = counted.where("not _held").join(known, F.col("_key") == F.col("_id"))
+    table = hashed_sample(labelled, FIT_ROWS, "_key", *COUNTS).select("_label", *COUNTS).toPandas()
     fitted = AdditiveModel(features({c: table[c].to_numpy() for c in COUNTS}), (table["_label"] == 1).to_numpy(float))
     model = docs.sparkSession.sparkContext.broadcast(fitted)
 

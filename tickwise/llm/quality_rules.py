@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm.statistics import COUNTS, FEATURES, count_all, features, with_counts
-from tickwise.llm.store import saved
+from tickwise.llm.store import hashed_sample, saved
 from tickwise.llm.text import slices
 from tickwise.session import ship_package
 from tickwise.sources.tables import read_table
@@ -103,7 +103,7 @@ def base_failed(counts: dict) -> np.ndarray:
 def _sample(counted: DataFrame, rows: int, seed: int, *more: str) -> tuple[np.ndarray, pd.DataFrame]:
     """Statistics of up to ``rows`` documents that pass the base rules, those of the smallest hashes."""
     passing = counted.where("n_words >= 20 and 100 * n_repeat_words <= 30 * n_words")
-    table = passing.orderBy(F.xxhash64(F.lit(seed), "_key", *COUNTS)).limit(rows).select(*COUNTS, *more).toPandas()
+    table = hashed_sample(passing, rows, "_key", *COUNTS, seed=seed).select(*COUNTS, *more).toPandas()
     return features({c: table[c].to_numpy() for c in COUNTS})[:, LOOKS_AT], table
 
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm.store import saved
+from tickwise.llm.store import hashed_sample, saved
 from tickwise.llm.text import WORDS, Words, slices, split_words, text_bytes
 from tickwise.session import ship_package
 from tickwise.sources.tables import read_table
@@ -249,10 +249,10 @@ def fit_field(docs: DataFrame, text: str, seed: int = 0) -> SecretField:
                      ("words", pa.list_(pa.large_binary())), ("tags", pa.list_(pa.int64()))]).remove_metadata())
 
     rows = docs.select(F.col(text).alias("text"), F.pmod(F.xxhash64(F.lit(seed), F.col(text)), F.lit(1 << 62)).alias("hash"))
-    found = saved(rows.mapInArrow(windows, "secret boolean, hash long, level long, words array<binary>, tags array<long>"),
-                  "secret-windows")
+    found = rows.mapInArrow(windows, "secret boolean, hash long, level long, words array<binary>, tags array<long>")
+    found = saved(found.distinct(), "secret-windows")  # copies of a text count once
     sample = [r for secret in (True, False) for r in
-              found.where(F.col("secret") == secret).orderBy("hash", "words").limit(FIT_WINDOWS).collect()]
+              hashed_sample(found.where(F.col("secret") == secret), FIT_WINDOWS, "hash", "words", seed=seed).collect()]
     field = SecretField()
     if any(r["secret"] for r in sample):
         coded = pa.array([bytes(w) for r in sample for w in r["words"]], pa.large_binary()).dictionary_encode()

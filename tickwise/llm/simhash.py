@@ -65,7 +65,7 @@ def fingerprints(texts: pa.Array, shingle: int = SHINGLE) -> np.ndarray:
 def group_bits(sample: np.ndarray, parts: int) -> list[int]:
     """Masks of about equal width; each grows by the bit that goes most with those it has."""
     bits = (sample[:, None] >> np.arange(64, dtype=np.uint64) & np.uint64(1)).astype(float)
-    bits -= bits.mean(0)
+    bits -= bits.sum(0) / max(len(bits), 1)
     together = np.abs(bits.T @ bits / np.sqrt(np.outer((bits ** 2).sum(0), (bits ** 2).sum(0)) + 1e-9))
     free, masks = list(range(64)), []
     for part in range(parts):

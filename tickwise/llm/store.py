@@ -7,6 +7,7 @@ adaptive execution can split hot keys. The files stay until the shared folder is
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickwise.session import job_dir
 
@@ -15,3 +16,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = job_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def hashed_sample(df: DataFrame, rows: int, *by: str, seed: int = 0) -> DataFrame:
+    """Up to ``rows`` rows, those with the smallest hashes of the columns ``by``, which should tell rows apart.
+
+    Rows are first filtered by hash to little more than are wanted, so tasks sort and send no more than that.
+    """
+    total, whole = df.count(), 1 << 40
+    place = F.pmod(F.xxhash64(F.lit(seed), *by), F.lit(whole))
+    some = df.where(place < int(whole * 1.2 * rows / total)) if total > 1.2 * rows else df
+    return some.orderBy(place, *by).limit(rows)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 _ASCII_SPACE = b" \t\n\x0b\x0c\r"
 _LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
@@ -91,7 +91,7 @@ def split_words(texts: pa.Array, table: tuple[bytes, np.ndarray] = WORDS) -> Wor
     cut = text_offsets[:-1][text_offsets[:-1] < len(text)]
     begins[cut] = inside[cut]  # a word never goes on from one text into the next
     starts = np.flatnonzero(begins)
-    kept = np.cumsum(inside, dtype=np.int64)
+    kept = np.cumsum(inside, dtype=np.int32 if len(inside) < 1 << 31 else np.int64)
     offsets = np.append(kept[starts] - 1, kept[-1] if len(kept) else 0).astype(np.int64)
     return Words(text[inside], offsets, starts, np.searchsorted(starts, text_offsets), text, text_offsets)
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm.store import saved
+from tickwise.llm.store import hashed_sample, saved
 from tickwise.llm.text import ALNUM_WORDS, fold, slices, split_words, text_bytes
 from tickwise.session import ship_package
 from tickwise.sources.tables import read_table
@@ -166,9 +166,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: str, key: str =
     rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"), F.col(held_out).alias("_held"))
     known = (labels.where(F.col(label).isNotNull()).groupBy(F.col(key).alias("_key"))
              .agg((F.max(label) == 1).cast("int").alias("_label")))
-    fit_on = (rows.where("not _held").select("_key").distinct().join(known, "_key")
-              .orderBy(F.xxhash64("_key"), "_key").limit(FIT_ROWS))
-    fit_on = saved(fit_on, "toxicity-labels")
+    ids = rows.where("not _held").select("_key").distinct().join(known, "_key")
+    fit_on = saved(hashed_sample(ids, FIT_ROWS, "_key"), "toxicity-labels")
     labelled = saved(rows.where("not _held").join(fit_on, "_key").select("_text", "_label"), "toxicity-texts")
     model = docs.sparkSession.sparkContext.broadcast(fit_classifier(labelled))
 
