@@ -10,11 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from tickwise.functions.columns import is_number
 from tickwise.operators.encoders import OneHotIndicators, PopulationScaler
 
 # Microseconds up to what the clock shows, whatever the session's time zone.
@@ -55,19 +51,3 @@ def feature_names(encoding: PipelineModel) -> list[str]:
             col = stage.getInputCol()
             names += [f"{col}_{int(v)}" for v in stage.getOrDefault(stage.categories)]
     return names + SCALED
-
-
-def all_numbers(arr: Column) -> Column:
-    """True when every element of the array is neither NULL nor NaN."""
-    return F.forall(arr, lambda x: is_number(x))
-
-
-def with_feature_vector(df: DataFrame, array_col: str = "features", out: str = "features_vec",
-                        ok_col: str = "_complete") -> DataFrame:
-    """Add an ML vector of the array (missing elements as 0) and a completeness flag.
-
-    Rows whose flag is false must not be fitted on, and their predictions are
-    reported as NULL.
-    """
-    safe = F.transform(F.col(array_col), lambda x: F.when(is_number(x), x).otherwise(F.lit(0.0)))
-    return df.withColumn(ok_col, all_numbers(F.col(array_col))).withColumn(out, array_to_vector(safe))

@@ -20,6 +20,7 @@ from tickwise.operators import tracking as trk
 from tickwise.operators.series import window_to_columns
 from tickwise.plans.daily import (DAY_COLUMNS, ExampleStore, direction_lag_features, prepare_direction_datasets,
                                   rolling_window)
+from tickwise.plans.samples import resolve_model_source
 from tickwise.plans.tracking import new_run_id, promote, register_run, run_record
 from tickwise.session import checkpoint, job_dir
 from tickwise.sources.logs import AppendOnlyLog
@@ -195,15 +196,6 @@ def grid_search(spark: SparkSession, tables_dir: str, out_dir: str | None = None
         "test_rows bigint, accuracy double, macro_f1 double, weighted_f1 double")
 
 
-def resolve_version(events: DataFrame, model_name: str, version: int) -> str:
-    """The model location registered as ``version`` of ``model_name``; unknown versions fail."""
-    row = (trk.model_versions(events).where((F.col("model_name") == model_name) & (F.col("version") == version))
-           .select("source").first())
-    if row is None:
-        raise ValueError(f"model {model_name!r} has no version {version}")
-    return row["source"]
-
-
 def search_and_promote_model(spark: SparkSession, tables_dir: str, model_name: str = "stock_direction",
                              out_dir: str | None = None) -> DataFrame:
     """Grid search, register the best run by training F1, promote it to staging and production,
@@ -224,7 +216,7 @@ def search_and_promote_model(spark: SparkSession, tables_dir: str, model_name: s
         chosen.append((version, best["run_id"], metric))
         if metric == "training_f1_score":
             promote(log, model_name, version, ["STAGING", "PRODUCTION"])
-            model = PipelineModel.load(resolve_version(log.read(), model_name, version))
+            model = PipelineModel.load(resolve_model_source(log.read(), model_name, version))
             test = parts.where(F.col("split") == "test")
             scored = models.score_classifier(model, test, LAG_COLUMNS, [*KEY, LABEL])
             scored.write.mode("overwrite").parquet(f"{root}/predictions")

@@ -95,10 +95,10 @@ def _signal_logit():
 
 
 def python_model_scoring(spark: SparkSession, tables_dir: str, loader=_signal_logit,
-                         cache_key: str = "signal_logit") -> DataFrame:
-    """Score every sample with a Python model object loaded once per worker."""
-    return score_with_python_model(samples(spark, tables_dir), loader, cache_key,
-                                   ["sample_id", *SIGNAL_FEATURES],
+                         cache_key: str = "signal_logit",
+                         features: tuple[str, ...] = tuple(name for name, _ in SIGNAL_LOGIT.weights)) -> DataFrame:
+    """Score every sample with a Python model object loaded once per worker; it gets the ``features`` it reads."""
+    return score_with_python_model(samples(spark, tables_dir), loader, cache_key, ["sample_id", *features],
                                    "sample_id bigint, score double, prediction bigint")
 
 

@@ -58,7 +58,9 @@ def shared_dir(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; jobs need a folder shared by all executors")
-        base = _LOCAL_SHARED.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="tickwise-"))
+        if sc.applicationId not in _LOCAL_SHARED:
+            _LOCAL_SHARED[sc.applicationId] = tempfile.mkdtemp(prefix="tickwise-")
+        base = _LOCAL_SHARED[sc.applicationId]
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(os.path.join(base, "rdd-checkpoints"))
     return base.rstrip("/")

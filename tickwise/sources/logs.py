@@ -7,8 +7,6 @@ rows this library appends; readers see their union.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -42,7 +40,3 @@ class AppendOnlyLog:
 
     def append_rows(self, rows: list[tuple]) -> None:
         self.append(self.spark.createDataFrame(rows, self.schema))
-
-
-def local_or_remote(path: str) -> str:
-    return path if "://" in path else os.path.abspath(path)
