@@ -61,6 +61,20 @@ def test_removal_cuts_hits_and_keeps_clean_rows(spark):
                    3: "clean text stays", None: None, 5: ""}
 
 
+def test_removal_counts_the_hits_of_all_blocks_before_it_cuts(spark, monkeypatch):
+    words = [f"w{i}" for i in range(60)]
+    passages = [(i, " ".join(words[6 * i:6 * i + 12])) for i in range(9)]  # each shares six words with the next
+    plain = lambda n: " ".join(f"plain{i}" for i in range(n))
+    docs = spark.createDataFrame([(1, f"{' '.join(words)} {plain(61)}", "a"), (2, f"{' '.join(words)} {plain(50)}", "b"),
+                                  (3, plain(5), None), (4, None, "d")], "c1 long, text string, _hits string")
+    items = spark.createDataFrame(passages, "item_id long, text string")
+    for block in (1 << 20, 100):
+        monkeypatch.setattr(decontamination, "BLOCK_BYTES", block)
+        got = decontamination.remove_passages(docs, items)
+        assert got.schema == docs.schema
+        assert {r[0]: r[1:] for r in got.collect()} == {1: (f" {plain(61)}", "a"), 3: (plain(5), None), 4: (None, "d")}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")

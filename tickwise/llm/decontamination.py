@@ -227,25 +227,33 @@ def remove_passages(docs: DataFrame, items: DataFrame, text: str = "text", item_
                     window: int = WINDOW, most: float = 0.5) -> DataFrame:
     """The documents with every hit word cut out; those with a larger share of hits than ``most`` go."""
     ship_package(docs.sparkSession)
-    schema = docs.schema
-    for automaton in _automata(items, item_key, "text", window):
-        shared = docs.sparkSession.sparkContext.broadcast(automaton)
+    schema, names = docs.schema, [f"c{i}" for i in range(len(docs.columns))]
+    place = docs.columns.index(text)
+    found = docs.toDF(*names).withColumns({"_hits": F.array().cast("array<long>"), "_items": F.array().cast("array<string>")})
+    automata = _automata(items, item_key, "text", window)
+    automaton = next(automata)
+    for following in automata:  # texts stay whole until the hits of all items are known
+        found = saved(_search(found, names[place], automaton, names), "passages")
+        automaton = following
+    shared = docs.sparkSession.sparkContext.broadcast(automaton)
 
-        def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for rows in slices(batch, text):
-                    texts = rows.column(text)
-                    words = split_words(texts, ALNUM_WORDS)
-                    hit, found = shared.value.search(words)
-                    if found:
-                        cut, keep = _cut(texts, words, hit, most)
-                        at = rows.schema.get_field_index(text)
-                        rows = rows.set_column(at, rows.schema.field(at), pa.array(cut, texts.type))
-                        rows = rows.filter(pa.array(keep))
-                    yield rows
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch, names[place]):
+                columns = rows.columns[:len(names)]
+                words = split_words(columns[place], ALNUM_WORDS)
+                hit, _ = shared.value.search(words)
+                for first, runs in zip(words.first.tolist(), rows.column("_hits").to_pylist()):
+                    for a, b in zip(runs[::2], runs[1::2]):
+                        hit[first + a:first + b] = True
+                keep = None
+                if hit.any():
+                    cut, keep = _cut(columns[place], words, hit, most)
+                    columns[place] = pa.array(cut, columns[place].type)
+                rows = pa.RecordBatch.from_arrays(columns, schema.names)
+                yield rows if keep is None else rows.filter(pa.array(keep))
 
-        docs = docs.mapInArrow(clean, schema)
-    return docs
+    return found.select(*names, "_hits").mapInArrow(clean, schema)
 
 
 def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
