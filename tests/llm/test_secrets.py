@@ -49,6 +49,18 @@ def test_pattern_spans_are_all_found_and_masked(spark, rows):
     assert left[None] == "[secret]" and left[801] is None and left[700] == rows[700][1]
 
 
+def test_secrets_that_go_on_after_a_pattern_are_masked_whole(spark, rows):
+    draw = random.Random(4)
+    value = lambda: "".join(draw.choice("ABCXYZabcxyz0123456789") for _ in range(20))
+    more = ["he says password=Abcdefghij12$restOfIt to them", "he says password=Zb3cXy9a1Cz7!x0Y4b8 to them"]
+    more += [f"so {rows[600 + i][1][:90]} password={value()} {rows[600 + i][1][90:]}" for i in range(200)]
+    docs = spark.createDataFrame([*rows, *((900 + i, t) for i, t in enumerate(more))], "doc_id long, text string")
+    left = {r.doc_id: r.text for r in secrets.mask_secrets(docs).collect()}
+    assert [left[900], left[901]] == ["he says [secret] to them"] * 2
+    spans = {r.doc_id: r.spans for r in secrets.find_secrets(docs).collect()}
+    assert [(s.start, s.end) for s in spans[900] if s.kind == "assign"] == [(8, 29)]
+
+
 def test_decoding_finds_the_best_of_all_tag_sequences():
     draw, field = np.random.default_rng(1), secrets.SecretField()
     field.step = draw.normal(size=(3, 3))

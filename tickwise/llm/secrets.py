@@ -4,8 +4,8 @@ The field tags every word as the begin of a secret, inside one, or outside. A wo
 to its neighbours, by its letters; the file speaks by how many of its words hold digits. Weights are learnt
 from at most ``FIT_WINDOWS`` windows around words that a pattern names a secret, and as many around others,
 those of the smallest hashes. Viterbi decoding runs over the lines in which any word could be tagged at all;
-elsewhere "outside" is known to win. What it tags is a span of kind ``learned``, unless a pattern's span
-already overlaps it.
+elsewhere "outside" is known to win. What it tags is a span of kind ``learned``, unless patterns' spans
+hold all of it.
 
 Offsets count code points, ends are exclusive. Null texts count as empty and hold nothing; every row is
 searched for itself, whatever its id.
@@ -13,6 +13,7 @@ searched for itself, whatever its id.
 
 from __future__ import annotations
 
+import bisect
 import re
 from collections.abc import Iterator
 
@@ -49,6 +50,17 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The places that the spans hold, as spans that neither overlap nor touch, in order."""
+    out: list[tuple[int, int]] = []
+    for a, b in sorted(spans):
+        if out and a <= out[-1][1]:
+            out[-1] = (out[-1][0], max(b, out[-1][1]))
+        else:
+            out.append((a, b))
+    return out
+
+
 def _may_match(words: Words) -> np.ndarray:
     """The texts that hold a name, a key's first letters or a run of hex digits; no other can match a pattern."""
     raw = words.text.tobytes()
@@ -268,6 +280,7 @@ def find_spans(texts: pa.Array, field: SecretField) -> dict[int, tuple[str, list
     """For each text with secrets: the text, and (start, kind, end) in order."""
     words = split_words(texts, WORDS)
     found = {int(i): pattern_spans(texts[i].as_py()) for i in _may_match(words)}
+    held = {i: _joined([(a, b) for a, _, b in spans]) for i, spans in found.items()}
     tags = field.tag(words)
     for at in np.flatnonzero(tags == BEGIN):
         i, end = int(np.searchsorted(words.first, at, "right")) - 1, at + 1
@@ -279,8 +292,10 @@ def find_spans(texts: pa.Array, field: SecretField) -> dict[int, tuple[str, list
         before, secret = raw[:words.starts[at] - base].decode("utf-8", "replace"), raw[words.starts[at] - base:stop].decode("utf-8", "replace")
         bare = secret.strip("\"'`.,;:()[]{}<>")
         start = len(before) + secret.find(bare)
-        if bare and all(start + len(bare) <= a or b <= start for a, _, b in found.get(i, ())):
-            found.setdefault(i, []).append((start, 3, start + len(bare)))
+        end, known = start + len(bare), held.get(i, [])
+        before = bisect.bisect_right(known, start, key=lambda span: span[0])
+        if bare and not (before and end <= known[before - 1][1]):
+            found.setdefault(i, []).append((start, 3, end))
     return {i: (texts[i].as_py(), sorted(spans)) for i, spans in found.items() if spans}
 
 
