@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tickwise.llm import secrets
@@ -61,6 +62,24 @@ def test_secrets_that_go_on_after_a_pattern_are_masked_whole(spark, rows):
     assert [(s.start, s.end) for s in spans[900] if s.kind == "assign"] == [(8, 29)]
 
 
+def test_secrets_of_several_tokens_are_learnt_as_one_span(spark, rows):
+    field = secrets.fit_field(spark.createDataFrame(rows, "doc_id long, text string"), "text")
+    texts = pa.array([rows[800][1]])
+    words = secrets.split_words(texts)
+    tokens, word = secrets.split_tokens(words)
+    tags = field.tag(words, tokens, word)[:tokens.first[1]].tolist()
+    begin = tags.index(secrets.BEGIN)
+    assert tags[begin:begin + 5] == [secrets.BEGIN, *[secrets.INSIDE] * 4]
+    (start, kind, end), = secrets.find_spans(texts, field)[0][1]
+    assert (texts[0].as_py()[start:end], kind) == (rows[800][1].split()[3], 3)
+
+
+def test_tokens_are_cut_where_letters_meet_digits_and_at_signs():
+    tokens, word = secrets.split_tokens(secrets.split_words(pa.array(["é1 pass=Ab12$c", None, "$x"])))
+    assert [t.decode() for t in tokens.array().to_pylist()] == ["é", "1", "pass", "=", "Ab", "12$", "c", "$", "x"]
+    assert word.tolist() == [0, 0, 1, 1, 1, 1, 1, 2, 2] and tokens.first.tolist() == [0, 7, 7, 9]
+
+
 def test_decoding_finds_the_best_of_all_tag_sequences():
     draw, field = np.random.default_rng(1), secrets.SecretField()
     field.step = draw.normal(size=(3, 3))
