@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import subprocess
+import sys
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -15,7 +17,7 @@ from tickwise.operators.bar_table import CurrentBarTable, upsert_batches
 from tickwise.operators.bars import current_bars
 from tickwise.plans import daily, market, storage, tracking
 from tickwise.sources import files
-from tickwise.sources.catalog import VersionedDataset
+from tickwise.sources.catalog import VersionedDataset, name_location
 from tickwise.operators.fare_model import fit_fare_model
 from tickwise.operators.trips import post_split_filter
 from tickwise.sources.schemas import MODEL_EVENTS, PRICE_TICKS, TAXI_TRIPS
@@ -227,6 +229,34 @@ def test_prepared_datasets_split_and_versions(spark, small_dir, scratch_dir):
     assert store.train.latest_version() == 1 and store.train.read(0).count() == store.train.read(1).count()
 
 
+TWO_SESSIONS = """
+import sys
+from tickwise.plans import daily
+from tickwise.session import local_session
+tables, scratch = sys.argv[1:]
+spark = local_session(cores=2, driver_memory="1g", extra={"spark.checkpoint.dir": f"{scratch}/shared",
+                                                          "spark.sql.warehouse.dir": f"{scratch}/warehouse"})
+n = daily.prepare_direction_datasets(spark, tables).count()
+assert spark.table("direction_train").count() + spark.table("direction_test").count() == n
+m = daily.table_overwrite(spark, tables).count()
+assert daily.prepare_direction_datasets(spark, tables).count() == n == m
+"""
+
+
+def test_named_tables_can_be_written_by_every_session_over_one_warehouse(small_dir, scratch_dir):
+    for _ in range(2):  # sessions of their own: each starts with an empty catalog over the same folders
+        subprocess.run([sys.executable, "-c", TWO_SESSIONS, small_dir, scratch_dir], check=True, timeout=600,
+                       cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
+
+def test_naming_a_location_of_other_columns_is_an_error(spark, scratch_dir):
+    spark.range(2).write.parquet(f"{scratch_dir}/ids")
+    spark.range(2).selectExpr("id AS other").write.parquet(f"{scratch_dir}/others")
+    name_location(spark, "named_ids", f"{scratch_dir}/ids")
+    with pytest.raises(ValueError):
+        name_location(spark, "named_ids", f"{scratch_dir}/others")
+
+
 def test_table_overwrite_twice_keeps_one_copy(spark, small_dir, scratch_dir):
     first = sorted(map(tuple, daily.table_overwrite(spark, small_dir, "t_train", "t_test",
                                                     f"{scratch_dir}/tables").collect()))

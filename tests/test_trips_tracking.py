@@ -132,6 +132,14 @@ def test_register_best_fails_without_metric_and_registers_nothing(spark, scratch
     assert (row["version"], row["run_id"], row["source"], row["stage"]) == (1, "run1", "uri1/m", "None")
 
 
+def test_register_best_skips_runs_without_the_metric_when_told(spark, scratch_dir):
+    log = AppendOnlyLog(spark, f"{scratch_dir}/events", MODEL_EVENTS)
+    row = register_best(spark, _runs(spark, [0.5, None]), log, "exp", "m", on_missing="skip").first()
+    assert (row["version"], row["run_id"]) == (1, "run0")
+    assert register_best(spark, _runs(spark, [None]), log, "exp", "m", on_missing="skip").collect() == []
+    assert log.read().count() == 1
+
+
 def test_transition_before_registration_applies(spark):
     t0 = dt.datetime(2024, 1, 1)
     events = spark.createDataFrame([

@@ -18,7 +18,7 @@ from tickwise.operators.bar_table import CurrentBarTable, upsert_batches
 from tickwise.operators.bars import current_bars
 from tickwise.operators.splits import random_split
 from tickwise.session import checkpoint, job_dir
-from tickwise.sources.catalog import VersionedDataset, overwrite_table, table_scan
+from tickwise.sources.catalog import VersionedDataset, name_location, overwrite_table, table_scan
 from tickwise.sources.files import read_csv, write_csv
 from tickwise.sources.tables import read_table
 
@@ -146,20 +146,27 @@ class ExampleStore:
 LINEAGE_SCHEMA = "table_name string, version bigint, location string, written_at timestamp"
 
 
+def store_examples(spark: SparkSession, tables_dir: str, store: ExampleStore) -> tuple[DataFrame, tuple[int, int]]:
+    """Lagged delta examples with a seeded 75/25 split, stored as the next train and test versions."""
+    examples = checkpoint(split_examples(delta_examples(spark, tables_dir)))
+    return examples, store.write(examples)
+
+
 def prepare_direction_datasets(spark: SparkSession, tables_dir: str, store_root: str | None = None,
                                train_name: str = "direction_train", test_name: str = "direction_test") -> DataFrame:
-    """Lagged delta examples with a seeded 75/25 split, stored as new versions and as the named tables.
+    """Lagged delta examples with a seeded 75/25 split, stored as new versions that the named tables then hold.
 
     ``lineage`` beside the versions records which version each named table holds.
     """
-    examples = checkpoint(split_examples(delta_examples(spark, tables_dir)))
     root = store_root or f"{job_dir(spark, 'direction_datasets')}/tables"
-    versions = ExampleStore(spark, root).write(examples)
+    store = ExampleStore(spark, root)
+    examples, versions = store_examples(spark, tables_dir, store)
+    named = list(zip((train_name, test_name), (store.train, store.test), versions))
+    for name, dataset, version in named:
+        name_location(spark, name, dataset.location(version))
     now = dt.datetime.now()
-    for part, name, version in zip(("train", "test"), (train_name, test_name), versions):
-        overwrite_table(examples.where(F.col("split") == part).drop("split"), name)
-        (spark.createDataFrame([(name, version, f"{root}/{part}", now)], LINEAGE_SCHEMA)
-         .write.mode("append").parquet(f"{root}/lineage"))
+    (spark.createDataFrame([(name, version, dataset.root, now) for name, dataset, version in named], LINEAGE_SCHEMA)
+     .write.mode("append").parquet(f"{root}/lineage"))
     return examples
 
 

@@ -18,8 +18,8 @@ from tickwise.operators import classification as cls
 from tickwise.operators import models
 from tickwise.operators import tracking as trk
 from tickwise.operators.series import window_to_columns
-from tickwise.plans.daily import (DAY_COLUMNS, ExampleStore, direction_lag_features, prepare_direction_datasets,
-                                  rolling_window)
+from tickwise.plans.daily import (DAY_COLUMNS, ExampleStore, direction_lag_features, rolling_window,
+                                  store_examples)
 from tickwise.plans.samples import resolve_model_source
 from tickwise.plans.tracking import new_run_id, promote, register_run, run_record
 from tickwise.session import checkpoint, job_dir
@@ -61,7 +61,7 @@ def train_forest_sweep(spark: SparkSession, tables_dir: str, sizes=SWEEP_SIZES,
     store_root = store_root or f"{root}/tables"
     store = ExampleStore(spark, store_root)
     if store.train.latest_version() is None:
-        prepare_direction_datasets(spark, tables_dir, store_root)
+        store_examples(spark, tables_dir, store)
     version = store.train.latest_version()
     train = store.train.read(version)
     train_table = f"{store_root}/train"

@@ -138,22 +138,27 @@ def transition(log: AppendOnlyLog, model_name: str, version: int, stage: str) ->
     log.append_rows([(event_id, model_name, "TRANSITION", ts, None, None, int(version), names[wanted])])
 
 
-def experiment_by_kind(experiments: DataFrame, kind: str) -> str | None:
-    """The id of the newest experiment whose name's last segment starts with ``kind``."""
-    last = F.element_at(F.split(F.col("name"), "/"), -1)
-    row = (experiments.where(last.startswith(kind))
-           .orderBy(F.col("creation_time").desc(), F.col("experiment_id").desc()).select("experiment_id").first())
+def experiment_by_kind(experiments: DataFrame, kind: str, runs: DataFrame | None = None,
+                       metric: str | None = None) -> str | None:
+    """The id of the newest experiment whose name's last segment starts with ``kind``.
+
+    With ``runs`` and ``metric``, only experiments with a run that holds the metric count.
+    """
+    chosen = experiments.where(F.element_at(F.split(F.col("name"), "/"), -1).startswith(kind))
+    if metric is not None:
+        chosen = chosen.join(runs.where(trk.metric_value(metric).isNotNull()), "experiment_id", "left_semi")
+    row = chosen.orderBy(F.col("creation_time").desc(), F.col("experiment_id").desc()).select("experiment_id").first()
     return None if row is None else row["experiment_id"]
 
 
-def register_best(spark: SparkSession, runs: DataFrame, log: AppendOnlyLog, experiment_id: str,
-                  model_name: str, metric: str = "training_f1_score") -> DataFrame:
+def register_best(spark: SparkSession, runs: DataFrame, log: AppendOnlyLog, experiment_id: str | None,
+                  model_name: str, metric: str = "training_f1_score", on_missing: str = "error") -> DataFrame:
     """Register the experiment's best run as the model's next version.
 
-    Fails (registering nothing) if any run of the experiment lacks the metric;
-    an experiment without runs registers nothing and gives no row.
+    Where a run of the experiment lacks the metric, 'error' fails and registers nothing, and 'skip' leaves
+    that run out. Without a run that has the metric nothing is registered and no row returned.
     """
-    best = trk.best_run(runs, metric, experiments=[experiment_id], on_missing="error").first()
+    best = trk.best_run(runs, metric, experiments=[experiment_id], on_missing=on_missing).first()
     schema = "model_name string, version bigint, run_id string, source string, stage string"
     if best is None:
         return spark.createDataFrame([], schema)
@@ -168,11 +173,15 @@ def register_best(spark: SparkSession, runs: DataFrame, log: AppendOnlyLog, expe
 
 def register_best_run(spark: SparkSession, tables_dir: str, experiment_kind: str = "direction_grid",
                       model_name: str = "stock_direction", metric: str = "training_f1_score",
-                      log_path: str | None = None) -> DataFrame:
-    """Register the best run of the newest grid-search experiment as the next model version."""
-    experiment_id = experiment_by_kind(read_table(spark, tables_dir, "experiments"), experiment_kind)
+                      log_path: str | None = None, on_missing: str = "skip") -> DataFrame:
+    """Register the best run of the newest grid-search experiment that has the metric as the next model version.
+
+    Unfinished runs often lack metrics, so this job leaves runs without the metric out.
+    """
+    runs = read_table(spark, tables_dir, "runs")
+    experiment_id = experiment_by_kind(read_table(spark, tables_dir, "experiments"), experiment_kind, runs, metric)
     log = registry_log(spark, tables_dir, log_path)
-    return register_best(spark, read_table(spark, tables_dir, "runs"), log, experiment_id, model_name, metric)
+    return register_best(spark, runs, log, experiment_id, model_name, metric, on_missing)
 
 
 def promote(log: AppendOnlyLog, model_name: str, version: int, stages: list[str]) -> DataFrame:
@@ -274,9 +283,11 @@ RUN_TABLE_SQL = _run_table_sql()
 
 REGISTER_BEST_RUN_SQL = """
 WITH e AS (SELECT experiment_id FROM experiments
-           WHERE starts_with(string_split(name, '/')[-1], 'direction_grid')
+           WHERE starts_with(string_split(name, '/')[-1], 'direction_grid') AND experiment_id IN (
+             SELECT experiment_id FROM runs WHERE metrics['training_f1_score'] IS NOT NULL)
            ORDER BY creation_time DESC, experiment_id DESC LIMIT 1),
 b AS (SELECT run_id, artifact_uri FROM runs WHERE experiment_id = (SELECT experiment_id FROM e)
+        AND metrics['training_f1_score'] IS NOT NULL
       ORDER BY CASE WHEN isnan(metrics['training_f1_score']) THEN 0 ELSE 1 END DESC,
                CASE WHEN isnan(metrics['training_f1_score']) THEN NULL ELSE metrics['training_f1_score'] END DESC,
                start_time ASC, run_id DESC LIMIT 1),

@@ -1,6 +1,7 @@
 """Named tables and versioned datasets on plain Parquet.
 
-``overwrite_table`` replaces a catalog table's content. ``VersionedDataset``
+``overwrite_table`` replaces a catalog table's content; ``name_location`` points
+a table at files that are already written. ``VersionedDataset``
 keeps every write as a new ``snapshot_version`` partition (0, 1, 2, ...),
 never rewriting an earlier one, so readers can ask for the newest version
 and jobs can record which version they read.
@@ -39,6 +40,22 @@ def overwrite_table(df: DataFrame, name: str, path: str | None = None, fmt: str
     writer.saveAsTable(name)
 
 
+def name_location(spark: SparkSession, name: str, location: str) -> None:
+    """Let catalog table ``name`` hold the Parquet files at ``location``.
+
+    The files that the table held before stay where they are, so nothing is copied or removed. A table of
+    that name with other columns is an error.
+    """
+    stored = spark.read.parquet(location).schema
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=location, source="parquet")
+        return
+    if [(f.name, f.dataType) for f in spark.table(name).schema] != [(f.name, f.dataType) for f in stored]:
+        raise ValueError(f"table {name!r} has other columns than the files at {location}")
+    quoted = location.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION '{quoted}'", {"name": name})
+
+
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
     """A stored table by name, as a distributed DataFrame; an unknown name fails."""
     return spark.table(name)
@@ -83,6 +100,10 @@ class VersionedDataset:
         v = self.versions()
         return v[-1] if v else None
 
+    def location(self, version: int) -> str:
+        """The folder that holds the files of one version."""
+        return self._committed()[version]
+
     def append(self, df: DataFrame) -> int:
         """Write ``df`` as the next version and return its number; earlier versions are never touched."""
         latest = self.latest_version()
