@@ -14,7 +14,7 @@ from tickwise.operators import classification as cls
 from tickwise.operators import forests
 from tickwise.operators.models import SEED, complete
 from tickwise.operators.ranking import number_within
-from tickwise.plans.daily import DAY_COLUMNS, delta_examples
+from tickwise.plans.daily import DAY_COLUMNS, current_daily_bars, delta_examples
 from tickwise.session import checkpoint, job_dir
 
 KEY = ["symbol", "bar_date"]
@@ -59,11 +59,23 @@ def train_forest_per_symbol(spark: SparkSession, tables_dir: str, num_trees: int
         "symbol", "train_rows", "test_rows", "accuracy", "weighted_f1", F.concat(F.lit(f"{root}/models/model="), folder).alias("model_path"))
 
 
-def _yearly(examples: DataFrame) -> tuple[DataFrame, list[int]]:
-    """The examples packed by year, each with its symbol, and the years in order."""
+def _yearly(examples: DataFrame, tag: str) -> tuple[DataFrame, list[int]]:
+    """The examples packed by year, each with its ``tag``, and the years in order."""
     rows = examples.withColumn("year", F.year("bar_date"))
     years = sorted(r["year"] for r in rows.select("year").distinct().collect())  # one row per calendar year
-    return forests.blocks(rows, "year", KEY, DAY_COLUMNS, LABEL, tag="symbol"), years
+    return forests.blocks(rows, "year", KEY, DAY_COLUMNS, LABEL, tag=tag), years
+
+
+def walk_forward_scores(examples: DataFrame, tag: str, num_trees: int = 50) -> DataFrame:
+    """Every example but the first year's, scored by the forest of all earlier years: year, tag, label, prediction."""
+    spark = examples.sparkSession
+    packed, years = _yearly(examples, tag)
+    settings = forests.Settings(len(DAY_COLUMNS), num_trees)
+    pairs = "forest string, part string"
+    history = spark.createDataFrame([(str(year), str(past)) for year in years for past in years if past < year], pairs)
+    nodes = forests.grow_forests(packed, history, settings)
+    scored = forests.score_forests(packed, spark.createDataFrame([(str(y), str(y)) for y in years[1:]], pairs), nodes, settings)
+    return scored.select(F.col("forest").cast("long").alias("year"), "tag", "label", "prediction")
 
 
 def _up_counts(examples: DataFrame, *by: str) -> DataFrame:
@@ -78,14 +90,8 @@ def walk_forward_backtest(spark: SparkSession, tables_dir: str, num_trees: int =
     predicting the earlier years' more frequent label would reach.
     """
     examples = usable_examples(spark, tables_dir)
-    packed, years = _yearly(examples)
-    settings = forests.Settings(len(DAY_COLUMNS), num_trees)
-    history = [(str(year), str(past)) for year in years for past in years if past < year]
-    scored_years = [(str(year), str(year)) for year in years[1:]]
-    pairs = "forest string, part string"
-    nodes = forests.grow_forests(packed, spark.createDataFrame(history, pairs), settings)
-    scored = forests.score_forests(packed, spark.createDataFrame(scored_years, pairs), nodes, settings)
-    hits = scored.groupBy(F.col("forest").cast("long").alias("year")).agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"))
+    hits = walk_forward_scores(examples, "symbol", num_trees).groupBy("year").agg(
+        F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"))
     past = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)  # over one row per year
     counts = _up_counts(examples).withColumns({"train_rows": F.coalesce(F.sum("test_rows").over(past), F.lit(0)), "past_ups": F.sum("ups").over(past)})
     up_share = F.col("ups") / F.col("test_rows")
@@ -97,7 +103,7 @@ def walk_forward_backtest(spark: SparkSession, tables_dir: str, num_trees: int =
 def walk_forward_report(spark: SparkSession, tables_dir: str, num_trees: int = 50) -> DataFrame:
     """Per symbol and year, how the yearly forest's accuracy changes with the years of history it is fitted on."""
     examples = usable_examples(spark, tables_dir)
-    packed, years = _yearly(examples)
+    packed, years = _yearly(examples, "symbol")
     settings = forests.Settings(len(DAY_COLUMNS), num_trees)
     spans = [(year, h, years[i - h:i]) for i, year in enumerate(years) for h in range(1, i + 1)]
     name = lambda year, h: f"{year}-{h}"
@@ -117,3 +123,24 @@ def walk_forward_report(spark: SparkSession, tables_dir: str, num_trees: int = 5
         "symbol", "year", "history_years", "train_rows", "test_rows",
         F.when(2 * F.col("past_ups") > F.col("train_rows"), up_share).otherwise(1 - up_share).alias("majority_accuracy"),
         "accuracy", (F.col("accuracy") - shortest).alias("accuracy_gain"))
+
+
+def trading_backtest(spark: SparkSession, tables_dir: str, num_trees: int = 50) -> DataFrame:
+    """Per symbol and year, what buying at the open and selling at the close of bars forecast to rise would have earned.
+
+    Forecasts come from forests of earlier years only. ``always_return`` trades every bar; ``max_drawdown`` is the
+    strategy's largest fall below its highest value so far in the year, which starts at 1.
+    """
+    examples = usable_examples(spark, tables_dir).withColumn("id", F.concat_ws(" ", "bar_date", "symbol"))
+    scored = walk_forward_scores(examples, "id", num_trees).select(
+        "year", F.to_date(F.substring("tag", 1, 10)).alias("bar_date"), F.expr("substring(tag, 12)").alias("symbol"), "prediction")
+    traded = lambda c: (F.col(c) > 0) & (F.col(c) < float("inf"))
+    bars = current_daily_bars(spark, tables_dir).select(
+        *KEY, F.when(traded("open") & traded("close"), F.col("close") / F.col("open")).otherwise(1.0).alias("gain"))
+    days = scored.join(bars, KEY).withColumn("step", F.when(F.col("prediction") == 1, F.col("gain")).otherwise(1.0))
+    so_far = Window.partitionBy("symbol", "year").orderBy("bar_date").rowsBetween(Window.unboundedPreceding, 0)  # at most 366 rows
+    days = days.withColumn("value", F.product("step").over(so_far))
+    days = days.withColumn("fall", 1 - F.col("value") / F.greatest(F.lit(1.0), F.max("value").over(so_far)))
+    return days.groupBy("symbol", "year").agg(
+        F.count(F.lit(1)).alias("days"), F.count_if(F.col("prediction") == 1).alias("traded_days"),
+        (F.product("step") - 1).alias("strategy_return"), (F.product("gain") - 1).alias("always_return"), F.max("fall").alias("max_drawdown"))
