@@ -160,3 +160,50 @@ def test_switch_keeps_invalid_models_out_of_the_registry(spark, sf_dir):
     valid = monitoring.register_validated_runs(spark, sf_dir, allow_non_validated_model=False).collect()
     assert [r.run_id for r in every if r.run_valid] == [r.run_id for r in valid]
     assert [r.version for r in every] == list(range(every[0].version, every[0].version + len(every))) if every else True
+
+
+def test_the_first_trees_are_a_smaller_forest(spark, small_dir, scratch_dir):
+    rows = samples.unique_samples(spark, small_dir, labelled=True)
+    model = models.fit_classifier(rows, samples.SIGNAL_FEATURES, "to_predict", ["sample_id"], models.forest(12, "gini", 0.1))
+    for n in (1, 5, 12):
+        models.first_trees(model, n).write().overwrite().save(f"{scratch_dir}/{n}")
+        smaller = PipelineModel.load(f"{scratch_dir}/{n}")
+        assert [t.toDebugString.split("\n", 1)[1] for t in smaller.stages[-1].trees] == [
+            t.toDebugString.split("\n", 1)[1] for t in model.stages[-1].trees[:n]]
+        assert smaller.stages[-1].getOrDefault("numTrees") == n
+
+
+def test_small_grid_is_ranked_registered_and_promoted(spark, small_dir, scratch_dir):
+    grid = [(3, "gini", 0.0), (4, "entropy", 0.1)]
+    found = direction.grid_search(spark, small_dir, f"{scratch_dir}/a", grid).collect()
+    assert [(r.run_name, r.n_estimators) for r in found] == [("stock_estimator_3_gini_0.0", 3), ("stock_estimator_4_entropy_0.1", 4)]
+    one = direction.scored_runs([("x", PipelineModel.load(f"{scratch_dir}/a/models/{found[0].run_name}"))],
+                                direction.grid_split(spark, small_dir).where("split = 'test'"), direction.LAG_COLUMNS).collect()
+    assert len(one) == found[0].test_rows
+    assert sum(r.prediction == r.label for r in one) / len(one) == pytest.approx(found[0].accuracy)
+    versions = {r.version: r for r in direction.search_and_promote_model(spark, small_dir, "made_up", f"{scratch_dir}/b", grid).collect()}
+    assert {v: (r.selected_by, r.stage) for v, r in versions.items()} == {
+        1: ("training_f1_score", "Production"), 2: ("training_roc_auc", "None")}
+
+
+def test_ensemble_is_no_worse_than_its_members_and_scores_after_loading(spark, small_dir, scratch_dir):
+    got = {r.model_type: r for r in samples.weighted_ensemble(spark, small_dir, rounds=6, out_dir=scratch_dir).collect()}
+    assert got.keys() == {*models.MODEL_FAMILIES, "ensemble"}
+    assert got["ensemble"].rank == 1 and got["ensemble"].weight is None
+    assert got["ensemble"].accuracy == max(r.accuracy for r in got.values())
+    assert sum(r.weight for r in got.values() if r.weight is not None) == pytest.approx(1)
+    assert all(r.hyperparameters for r in got.values()) and got["random_forest"].hyperparameters["seed"] == str(samples.SEED)
+    runs = spark.read.parquet(f"{scratch_dir}/runs").collect()
+    assert {r.params["model_type"]: r.metrics["acc"] for r in runs} == {k: r.accuracy for k, r in got.items()}
+    rows = samples.unique_samples(spark, small_dir, labelled=True).where(models.complete(samples.SIGNAL_FEATURES))
+    valid = samples._random_split(rows, "sample_id", seed=samples.SEED).where("split = 'test'")
+    scored = models.score_classifier(PipelineModel.load(f"{scratch_dir}/models/ensemble"), valid, samples.SIGNAL_FEATURES, ["to_predict"])
+    assert scored.agg(F.avg((F.col("prediction") == F.col("to_predict")).cast("double"))).first()[0] == pytest.approx(got["ensemble"].accuracy)
+
+
+def test_weights_beat_every_single_member(spark):
+    from tickwise.operators.ensembles import choose_weights
+    rows = [([0.9, 0.4, 0.4], 1), ([0.4, 0.9, 0.4], 1), ([0.4, 0.4, 0.9], 1), ([0.1, 0.2, 0.3], 0)]
+    weights, together, single = choose_weights(spark.createDataFrame(rows, "probabilities array<double>, y long"), 3, "y")
+    assert single == [0.5] * 3 and together == 1 and sum(weights) == pytest.approx(1) and min(weights) > 0
+    assert choose_weights(spark.createDataFrame([], "probabilities array<double>, y long"), 3, "y")[1:] == (None, [None] * 3)

@@ -13,9 +13,10 @@ from __future__ import annotations
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier,
-                                       RandomForestClassifier)
+                                       RandomForestClassificationModel, RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 from tickwise.functions.columns import is_number
 
 SEED = 4284
-ROWS_PER_TRAINING_PARTITION = 200_000
+#: Training rows are cut into a partition per 1,500 rows up to 64 partitions; beyond those, one per 200,000 rows more.
+SMALL_PARTITION, SMALL_PARTITIONS, ROWS_PER_TRAINING_PARTITION = 1_500, 64, 200_000
 MAX_DEPTH = 30  # the deepest trees that MLlib grows
 
 
@@ -38,13 +40,12 @@ def complete(features: list[str]) -> Column:
 def stable_layout(df: DataFrame, key: list[str], partitions: int | None = None) -> DataFrame:
     """A layout that depends only on the rows: hash-partitioned by key, sorted within partitions.
 
-    The partition count follows the row count (one per 200,000 rows), so it
-    too depends only on the data, and small training sets are not split into
-    many tiny tasks.
+    The partition count follows the row count, so it too depends only on the
+    data: small training sets use all cores, large ones get large partitions.
     """
     if partitions is None:
         n = df.count()
-        partitions = max(1, -(-n // ROWS_PER_TRAINING_PARTITION))
+        partitions = max(1, min(-(-n // SMALL_PARTITION), SMALL_PARTITIONS + n // ROWS_PER_TRAINING_PARTITION))
     return df.repartition(partitions, *key).sortWithinPartitions(*key)
 
 
@@ -109,6 +110,42 @@ def score_classifier(model: PipelineModel, df: DataFrame, features: list[str], k
     )
 
 
+def side_by_side(fitted: list[PipelineModel]) -> tuple[list, list[str]]:
+    """The stages of classifiers on the same features, to run in one pass, and the column of each one's probabilities.
+
+    Features are assembled once; no other column is added.
+    """
+    assembler = fitted[0].stages[0]
+    columns = [f"_probability_{i}" for i in range(len(fitted))]
+    return [assembler, *(stage.copy({stage.rawPredictionCol: "", stage.predictionCol: "", stage.probabilityCol: column})
+                         for stage, column in zip((model.stages[-1] for model in fitted), columns))], columns
+
+
+def score_together(fitted: list[PipelineModel], df: DataFrame, features: list[str], keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``probabilities``: that of class 1 from every model, all in one pass over the rows.
+
+    Rows with a NULL or NaN feature get NULL.
+    """
+    stages, columns = side_by_side(fitted)
+    scored = PipelineModel(stages).transform(df.withColumn("_complete", complete(features)))
+    probabilities = F.array(*(F.get(vector_to_array(F.col(c)), 1) for c in columns))
+    return scored.select(*keep, F.when(F.col("_complete"), probabilities).alias("probabilities"))
+
+
+def first_trees(model: PipelineModel, trees: int) -> PipelineModel:
+    """A forest of the first ``trees`` trees. Each tree has a sample of its own, so this is a smaller forest in its own right."""
+    assembler, forest = model.stages
+    java, context = forest._java_obj, SparkContext._active_spark_context
+    package = context._jvm.org.apache.spark.ml
+    kept = context._gateway.new_array(package.classification.DecisionTreeClassificationModel, trees)
+    for i, tree in enumerate(java.trees()[:trees]):
+        kept[i] = tree
+    smaller = package.classification.RandomForestClassificationModel(f"{forest.uid}_{trees}", kept, java.numFeatures(), java.numClasses())
+    smaller = java.copyValues(smaller, package.param.ParamMap())
+    smaller.set("numTrees", trees)
+    return PipelineModel([assembler, RandomForestClassificationModel(smaller)])
+
+
 def model_family(name: str, num_features: int, seed: int = SEED, label: str = "label"):
     """Each family with its MLlib defaults and a fixed seed."""
     if name == "logistic_regression":

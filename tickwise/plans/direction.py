@@ -10,6 +10,8 @@ registry log.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,24 +31,20 @@ from tickwise.sources.tables import read_table
 from tickwise.operators.splits import stratified_split
 
 SWEEP_SIZES = (50, 100, 200, 500, 1000)
-GRID_TREES = (50, 100, 200)
-GRID_IMPURITIES = ("gini", "entropy")
-GRID_LEAF_SHARES = (0.0, 0.1)
+#: Tree count, impurity and leaf weight share of each forest in the grid.
+GRID = tuple(product((50, 100, 200), ("gini", "entropy"), (0.0, 0.1)))
 KEY = ["symbol", "bar_date"]
 LABEL = "to_predict"
 LAG_COLUMNS = [f"lag_{i}" for i in range(14)]
 
 
 def scored_runs(fitted: list[tuple[str, PipelineModel]], rows: DataFrame, features: list[str]) -> DataFrame:
-    """Every row scored by every model, as class-score rows keyed by run."""
-    parts = None
-    for run_id, model in fitted:
-        # The row key stays in, so distinct rows are never merged by the metrics.
-        s = models.score_classifier(model, rows, features, [*KEY, LABEL]).select(
-            F.lit(run_id).alias("run_id"), *KEY, F.col(LABEL).alias("label"), "prediction",
-            F.col("probability").alias("score")).where(F.col("prediction").isNotNull())
-        parts = s if parts is None else parts.unionByName(s)
-    return parts
+    """Every row scored by every model, in one pass, as class-score rows keyed by run."""
+    # The row key stays in, so distinct rows are never merged by the metrics.
+    scored = models.score_together([model for _, model in fitted], rows, features, [*KEY, F.col(LABEL).alias("label")])
+    runs = F.array(*(F.lit(run_id) for run_id, _ in fitted))
+    return scored.select(*KEY, "label", F.posexplode("probabilities").alias("nth", "score")).select(
+        F.get(runs, F.col("nth")).alias("run_id"), *KEY, "label", (F.col("score") > 0.5).cast("bigint").alias("prediction"), "score")
 
 
 def quality_by_run(scores: DataFrame) -> DataFrame:
@@ -55,8 +53,11 @@ def quality_by_run(scores: DataFrame) -> DataFrame:
 
 
 def train_forest_sweep(spark: SparkSession, tables_dir: str, sizes=SWEEP_SIZES, out_dir: str | None = None,
-                       store_root: str | None = None, parallelism: int = 8) -> DataFrame:
-    """One forest per tree count on the newest train table, each saved and recorded as a run."""
+                       store_root: str | None = None) -> DataFrame:
+    """One forest per tree count on the newest train table, each saved and recorded as a run.
+
+    Only the largest forest is fitted; the others are its first trees.
+    """
     root = out_dir or job_dir(spark, "forest_sweep")
     store_root = store_root or f"{root}/tables"
     store = ExampleStore(spark, store_root)
@@ -65,8 +66,8 @@ def train_forest_sweep(spark: SparkSession, tables_dir: str, sizes=SWEEP_SIZES,
     version = store.train.latest_version()
     train = store.train.read(version)
     train_table = f"{store_root}/train"
-    ests = [models.forest(n, "gini", 0.1, label=LABEL) for n in sizes]
-    fitted_models = models.fit_many(train, DAY_COLUMNS, LABEL, KEY, ests, parallelism)
+    largest = models.fit_classifier(train, DAY_COLUMNS, LABEL, KEY, models.forest(max(sizes), "gini", 0.1, label=LABEL))
+    fitted_models = [models.first_trees(largest, n) for n in sizes]
     names = [f"stock_estimator_{n}" for n in sizes]
     run_ids = [new_run_id() for _ in sizes]
     paths = [f"{root}/models/{name}" for name in names]
@@ -140,20 +141,15 @@ def grid_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checkpoint(stratified_split(checkpoint(rows), "_key", LABEL, 0.25, models.SEED).drop("_key"))
 
 
-def _grid_settings():
-    return [(n, imp, share) for n in GRID_TREES for imp in GRID_IMPURITIES for share in GRID_LEAF_SHARES]
-
-
-def fit_grid(spark: SparkSession, tables_dir: str, root: str, parallelism: int = 8):
-    """Fit, save and record the twelve grid forests; returns the split rows and per-run facts."""
+def fit_grid(spark: SparkSession, tables_dir: str, root: str, grid=GRID, parallelism: int = 8):
+    """Fit, save and record the grid's forests; returns the split rows and per-run facts."""
     parts = grid_split(spark, tables_dir)
     train = parts.where(F.col("split") == "train")
     test = parts.where(F.col("split") == "test")
-    settings = _grid_settings()
     fitted = models.fit_many(train, LAG_COLUMNS, LABEL, KEY,
-                             [models.forest(n, imp, share, label=LABEL) for n, imp, share in settings], parallelism)
+                             [models.forest(n, imp, share, label=LABEL) for n, imp, share in grid], parallelism)
     runs = []
-    for (n, imp, share), model in zip(settings, fitted):
+    for (n, imp, share), model in zip(grid, fitted):
         name = f"stock_estimator_{n}_{imp}_{share}"
         path = f"{root}/models/{name}"
         model.write().overwrite().save(path)
@@ -185,10 +181,10 @@ def fit_grid(spark: SparkSession, tables_dir: str, root: str, parallelism: int =
     return parts, runs
 
 
-def grid_search(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Twelve forests over tree count, impurity and leaf share, with hold-out quality for each."""
+def grid_search(spark: SparkSession, tables_dir: str, out_dir: str | None = None, grid=GRID) -> DataFrame:
+    """Forests over tree count, impurity and leaf share, with hold-out quality for each."""
     root = out_dir or job_dir(spark, "grid_search")
-    _, runs = fit_grid(spark, tables_dir, root)
+    _, runs = fit_grid(spark, tables_dir, root, grid)
     return spark.createDataFrame(
         [(r["name"], r["n"], r["imp"], float(r["share"]), r["test_rows"], r["accuracy"], r["macro_f1"],
           r["weighted_f1"]) for r in runs],
@@ -197,7 +193,7 @@ def grid_search(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 
 
 def search_and_promote_model(spark: SparkSession, tables_dir: str, model_name: str = "stock_direction",
-                             out_dir: str | None = None) -> DataFrame:
+                             out_dir: str | None = None, grid=GRID) -> DataFrame:
     """Grid search, register the best run by training F1, promote it to staging and production,
     score the test part with it, then register the best run by training ROC AUC as well.
 
@@ -205,7 +201,7 @@ def search_and_promote_model(spark: SparkSession, tables_dir: str, model_name: s
     test rows the promoted version scored.
     """
     root = out_dir or job_dir(spark, "search_and_promote")
-    parts, _ = fit_grid(spark, tables_dir, root)
+    parts, _ = fit_grid(spark, tables_dir, root, grid)
     runs = spark.read.schema(RUNS).parquet(f"{root}/runs")
     log = AppendOnlyLog(spark, f"{root}/registry", MODEL_EVENTS, base=read_table(spark, tables_dir, "model_events"))
     chosen = []

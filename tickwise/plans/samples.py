@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import classification as cls
-from tickwise.operators import models, tracking
+from tickwise.operators import ensembles, models, tracking
 from tickwise.operators.scoring import FixedLogisticModel, score_with_python_model
 from tickwise.operators.series import align_features_labels as _align
 from tickwise.operators.splits import random_split as _random_split
@@ -146,34 +146,64 @@ def score_with_registered_model(events: DataFrame, model_name: str, version: int
     return score_with_model(resolve_model_source(events, model_name, version), rows)
 
 
+def fit_families(spark: SparkSession, tables_dir: str, families: list[str]) -> tuple[list[PipelineModel], DataFrame]:
+    """A model per family, fitted on three quarters of the complete labelled samples, and the rest for validation."""
+    rows = checkpoint(unique_samples(spark, tables_dir, labelled=True).where(models.complete(SIGNAL_FEATURES)))
+    parts = _random_split(rows, "sample_id", seed=SEED)
+    fitted = models.fit_many(parts.where(F.col("split") == "train"), SIGNAL_FEATURES, LABEL, KEY,
+                             [models.model_family(f, len(SIGNAL_FEATURES)) for f in families])
+    return fitted, parts.where(F.col("split") == "test")
+
+
+def ranked(accuracies: dict[str, float | None]) -> list[tuple[int, str, float | None]]:
+    """(rank, model type, accuracy), best first; equal ones by name."""
+    order = sorted(accuracies, key=lambda name: (-(-1.0 if accuracies[name] is None else accuracies[name]), name))
+    return [(i + 1, name, accuracies[name]) for i, name in enumerate(order)]
+
+
+def record_models(spark: SparkSession, root: str, experiment: str, accuracies: dict[str, float | None], settings: dict[str, dict]) -> None:
+    """One run per model with its type, settings and accuracy."""
+    AppendOnlyLog(spark, f"{root}/runs", RUNS).append_rows([
+        run_record(new_run_id(), experiment, name, {"model_type": name, **settings[name]}, {"acc": accuracy}, f"{root}/models/{name}")
+        for _, name, accuracy in ranked(accuracies)])
+
+
 def model_family_search(spark: SparkSession, tables_dir: str, families: list[str] = models.MODEL_FAMILIES,
                         out_dir: str | None = None) -> DataFrame:
     """Fit each model family on one split, rank by validation accuracy, save the winner."""
     root = out_dir or job_dir(spark, "model_family_search")
-    rows = checkpoint(unique_samples(spark, tables_dir, labelled=True).where(models.complete(SIGNAL_FEATURES)))
-    parts = _random_split(rows, "sample_id", seed=SEED)
-    train, valid = parts.where(F.col("split") == "train"), parts.where(F.col("split") == "test")
-    fitted = models.fit_many(train, SIGNAL_FEATURES, LABEL, KEY,
-                             [models.model_family(f, len(SIGNAL_FEATURES)) for f in families])
-    scored = None
-    for family, model in zip(families, fitted):
-        part = models.score_classifier(model, valid, SIGNAL_FEATURES, ["sample_id", LABEL]).select(
-            F.lit(family).alias("model_type"), (F.col("prediction") == F.col(LABEL)).cast("double").alias("hit"))
-        scored = part if scored is None else scored.unionByName(part)
-    # One accuracy per family: a table as small as the family list.
-    acc = scored.groupBy("model_type").agg(F.avg("hit").alias("accuracy")).collect()
-    ordered = sorted(acc, key=lambda r: (-(r["accuracy"] if r["accuracy"] is not None else -1.0), r["model_type"]))
-    result = spark.createDataFrame([(i + 1, r["model_type"], r["accuracy"]) for i, r in enumerate(ordered)],
-                                   "rank bigint, model_type string, accuracy double")
-    rows = result.collect()
-    runs = AppendOnlyLog(spark, f"{root}/runs", RUNS)
+    fitted, valid = fit_families(spark, tables_dir, families)
+    scored = models.score_together(fitted, valid, SIGNAL_FEATURES, [LABEL])
+    hit = lambda i: ((F.get("probabilities", i) > 0.5) == (F.col(LABEL) == 1)).cast("double")
+    accuracies = dict(zip(families, scored.agg(*(F.avg(hit(i)).alias(f) for i, f in enumerate(families))).first()))
+    settings = {f: models.hyperparameters(models.model_family(f, len(SIGNAL_FEATURES))) for f in families}
+    record_models(spark, root, "model_family_search", accuracies, settings)
+    order = ranked(accuracies)
+    fitted[families.index(order[0][1])].write().overwrite().save(f"{root}/models/{order[0][1]}")
+    return spark.createDataFrame(order, "rank bigint, model_type string, accuracy double")
+
+
+def weighted_ensemble(spark: SparkSession, tables_dir: str, families: list[str] = models.MODEL_FAMILIES,
+                      rounds: int = ensembles.ROUNDS, out_dir: str | None = None) -> DataFrame:
+    """Blend the fitted families into one classifier, record every model as a run and save the best.
+
+    Weights are chosen on the validation rows, where the ensemble is at least as accurate as each family.
+    """
+    root = out_dir or job_dir(spark, "weighted_ensemble")
+    fitted, valid = fit_families(spark, tables_dir, families)
+    scored = checkpoint(models.score_together(fitted, valid, SIGNAL_FEATURES, [LABEL]))
+    weights, together, single = ensembles.choose_weights(scored, len(families), LABEL, rounds)
+    accuracies = {**dict(zip(families, single)), "ensemble": together}
     settings = {f: models.hyperparameters(models.model_family(f, len(SIGNAL_FEATURES))) for f in families}
-    runs.append_rows([run_record(new_run_id(), "model_family_search", r["model_type"],
-                               {"model_type": r["model_type"], **settings[r["model_type"]]},
-                               {"acc": r["accuracy"]}, f"{root}/models/{r['model_type']}") for r in rows])
-    best = min(rows, key=lambda r: r["rank"])["model_type"]
-    fitted[families.index(best)].write().overwrite().save(f"{root}/models/{best}")
-    return result
+    settings["ensemble"] = {"rounds": rounds, **{f"weight_{f}": w for f, w in zip(families, weights)}}
+    record_models(spark, root, "weighted_ensemble", accuracies, settings)
+    order, known = ranked(accuracies), dict(zip(families, weights))
+    best = order[0][1]
+    model = ensembles.ensemble(fitted, weights) if best == "ensemble" else fitted[families.index(best)]
+    model.write().overwrite().save(f"{root}/models/{best}")
+    return spark.createDataFrame(
+        [(rank, name, known.get(name), {k: str(v) for k, v in settings[name].items()}, accuracy) for rank, name, accuracy in order],
+        "rank bigint, model_type string, weight double, hyperparameters map<string,string>, accuracy double")
 
 
 def test_is_valid(checks: DataFrame) -> bool:
