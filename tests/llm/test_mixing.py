@@ -50,3 +50,11 @@ def test_mix_meets_targets_and_repeats(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mixing.mix_sources(docs).collect() == [] and mixing.mixed_rows(docs).collect() == []
+
+
+def test_columns_of_any_name_pass_through(spark):
+    names = ["copies", "last_hash", "_size", "_source", "_hash", "c0", "copy"]
+    docs = spark.createDataFrame([(i, "some words here", "ab"[i % 2], *[f"{n}{i}" for n in names]) for i in range(20)],
+                                 ["doc_id", "text", "source", *names])
+    got = mixing.mixed_rows(docs).collect()
+    assert got and all([r[n] for n in names[:-1]] == [f"{n}{r.doc_id}" for n in names[:-1]] for r in got)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
 
+import numpy as np
 import pytest
 
 from tickwise.llm import quality_model, quality_rules
@@ -57,3 +59,38 @@ def test_empty_tables(tables):
     assert quality_rules.judge_documents(docs, unknown).count() == docs.count()
     split = docs.withColumn("out", fold("doc_id", 5) == 0)
     assert {r.score for r in quality_model.score_quality(split, unknown, "out").collect()} == {0.5}
+
+
+def test_isolated_rows_have_the_paths_of_plain_trees():
+    """Every row of a small made-up table is led down each tree by hand."""
+    rows = np.random.default_rng(4).normal(size=(90, 3)).round(1)
+    forest = quality_rules.IsolationForest(rows, 7)
+    usual = lambda n: 0.0 if n < 2 else 1.0 if n == 2 else 2 * (math.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n
+    total = np.zeros(len(rows))
+    for tree in range(quality_rules.TREES):
+        def isolate(node, depth, left):
+            feature, cut = forest.feature[tree, node] if depth < quality_rules.DEPTH else 0, math.inf
+            if depth < quality_rules.DEPTH:
+                cut = forest.threshold[tree, node]
+            if cut == math.inf:  # no further cut: the rows that are still together share a path
+                total[left] += depth + usual(len(left))
+                return
+            above = [i for i in left if rows[i, feature] > cut]
+            assert above and len(above) < len(left)
+            isolate(2 * node + 1, depth + 1, [i for i in left if rows[i, feature] <= cut])
+            isolate(2 * node + 2, depth + 1, above)
+        isolate(0, 0, list(range(len(rows))))
+    assert np.allclose(forest.score(rows), 2 ** (-total / quality_rules.TREES / usual(len(rows))))
+
+
+def test_threshold_has_the_least_cost():
+    draw = np.random.default_rng(9)
+    for _ in range(50):
+        n = draw.integers(1, 12)
+        scores, good, bad = np.sort(draw.random(n)), draw.integers(0, 2, n), draw.integers(0, 9, n)
+        cost = lambda at: quality_rules.GOOD_COST * good[scores > at].sum() + bad[scores <= at].sum()
+        found = quality_rules.calibrate(scores, scores, good, bad)
+        if good.sum():
+            assert cost(found) == min(cost(at) for at in [-1, *scores])
+        else:
+            assert found == quality_rules.DEFAULT_THRESHOLD

@@ -80,3 +80,11 @@ def test_documents_keep_one_of_each_component(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicates(docs).collect() == [] and simhash.keep_one(docs).collect() == []
+
+
+def test_columns_of_any_name_pass_through(spark):
+    names = ["_id", "_print", "_key", "_text", "c1"]
+    docs = spark.createDataFrame([(i, "word " * (i % 4), *[f"{n}{i}" for n in names]) for i in range(12)], ["doc_id", "text", *names])
+    got = simhash.keep_one(docs).collect()
+    assert sorted(r.doc_id for r in got) == sorted(simhash.near_duplicates(docs).toPandas()["component_id"].unique())
+    assert all([r[n] for n in names] == [f"{n}{r.doc_id}" for n in names] for r in got)

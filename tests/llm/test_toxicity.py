@@ -12,14 +12,14 @@ from tickwise.llm.text import fold
 
 
 def test_features_count_distinct_words_per_gram():
-    texts = ["Idiots, idiotic IDIOT idiot!", None, "", "x", "né né", "ab " * 500]
+    texts = ["Idiots, idiotic IDIOT idiot!", None, "", "x", "né né", "ab " * 500, "дурак, дурацкий 😀дурак"]
     doc, column, value = toxicity.text_features(pa.array(texts))
     got = [sorted(value[doc == i].tolist()) for i in range(len(texts))]
     for text, values in zip(texts, got):
         words = {w.strip(",!").lower() for w in (text or "").split()}
         grams: dict = {}
         for word in words:
-            marked = f" {word} ".encode()
+            marked = f" {word} "
             for n in toxicity.SIZES:
                 for i in range(len(marked) - n + 1):
                     grams.setdefault(marked[i:i + n], []).append(word)
@@ -49,3 +49,11 @@ def test_held_out_rows_are_told_apart(spark):
     assert {r.doc_id: r.predicted for r in got}[901] == 1
     assert {r.score for r in toxicity.score_toxicity(docs, table.limit(0), "out").collect()} == {0.5}
     assert toxicity.score_toxicity(docs.limit(0), table, "out").collect() == []
+
+
+def test_log_count_ratios_equal_plain_ones():
+    draw = random.Random(2)
+    toxic, other = ([draw.randint(0, 9) for _ in range(50)] for _ in range(2))
+    ratio, kept = toxicity.log_count_ratio(np.array(toxic), np.array(other), 10, 12)
+    for r, t, o, k in zip(ratio, toxic, other, kept):
+        assert np.isclose(r, np.log((t + 1) / 12 / ((o + 1) / 14))) and k == (t + o > 0)

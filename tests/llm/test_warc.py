@@ -57,3 +57,19 @@ def test_ranges_meet_every_record_once():
 def test_empty_table(spark, scratch_dir):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_archives(spark, warc.write_archives(pages, f"{scratch_dir}/none")).collect() == []
+
+
+@pytest.mark.parametrize("range_bytes", [4000, 50_000, 1 << 20])
+def test_archives_inside_archives_are_payloads(spark, scratch_dir, monkeypatch, range_bytes):
+    """Made-up pages, one of which is itself an archive; it doesn't compress, so its members stand verbatim in the outer one."""
+    monkeypatch.setattr(warc, "RANGE_BYTES", range_bytes)
+    draw = random.Random(3)
+    members = [warc.record_bytes(100 + i, "in", draw.randbytes(9000), None, False, "2025-01-01T00:00:00Z") for i in range(40)]
+    inner = b"".join(members)
+    outer = [warc.record_bytes(i, "out", payload, None, False, "2025-01-01T00:00:00Z") for i, payload in enumerate((b"a", inner, b"c" * 50, inner))]
+    assert sum(member in outer[1] for member in members) > 5
+    with open(f"{scratch_dir}/x.warc.gz", "wb") as file:
+        file.write(b"".join(outer))
+    files = spark.createDataFrame([(f"{scratch_dir}/x.warc.gz", sum(map(len, outer)))], "path string, size long")
+    got = {r.record_id: bytes(r.payload) for r in warc.read_archives(spark, files).collect()}
+    assert got == {"urn:page:0": b"a", "urn:page:1": inner, "urn:page:2": b"c" * 50, "urn:page:3": inner}

@@ -25,8 +25,9 @@ from tickwise.session import ship_package
 from tickwise.sources.tables import read_table
 
 WINDOW = 10
-#: Item bytes in one automaton; more items are searched for in as many passes over the texts.
-BLOCK_BYTES = 16 << 20
+#: Item bytes in one automaton, which takes about a hundred times as much memory in every worker. More items are
+#: searched for in as many passes over the texts.
+BLOCK_BYTES = 4 << 20
 
 
 class PassageAutomaton:

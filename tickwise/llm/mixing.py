@@ -152,10 +152,11 @@ def mixed_rows(docs: DataFrame, key: str = "doc_id", text: str = "text", source:
                seed: int = 7) -> DataFrame:
     """The mix itself: every taken document as often as it is taken, numbered by an added ``copy`` column."""
     ship_package(docs.sparkSession)
-    keyed = _keyed(docs, source, text_size(text), [F.col(key), F.col(text)], seed)
+    names = {c: f"c{i}" for i, c in enumerate(docs.columns)}  # columns of any name pass through
+    keyed = _keyed(docs.toDF(*names.values()), names[source], text_size(names[text]), [F.col(names[key]), F.col(names[text])], seed)
     choice = choose(saved(keyed.select("_source", "_size", "_hash"), "mix-sizes"), weights, total, most)
     taken = _copies(keyed, choice.select("_source", "_size", "copies", "last_hash")).where("copies > 0")
-    return taken.select(*[F.col(c) for c in docs.columns if c != "copy"],
+    return taken.select(*[F.col(n).alias(c) for c, n in names.items() if c != "copy"],
                         F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
 
 

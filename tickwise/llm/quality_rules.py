@@ -14,7 +14,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +29,8 @@ TREES, SAMPLE, DEPTH = 200, 256, 8
 LOOKS_AT = [FEATURES.index(f) for f in ("chars_per_word", "symbols_per_word", "distinct_words", "top_word",
                                         "same_as_last", "upper_case", "marks_per_word")]
 GOOD_COST = 5
-#: Labelled rows that a threshold is calibrated with, those of the smallest hashes.
-CALIBRATION_ROWS = 100_000
+#: Score ranges in which labelled rows are counted to calibrate the threshold.
+SCORE_BINS = 1 << 14
 DEFAULT_THRESHOLD = 0.7  # without labels
 
 
@@ -80,40 +79,47 @@ class IsolationForest:
         return 2 ** (-total / TREES / self.usual)
 
 
-def calibrate(scores: np.ndarray, good: np.ndarray) -> float:
-    """The threshold above which to reject: least cost over the labelled rows."""
-    if not good.any():
+def calibrate(low: np.ndarray, high: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
+    """The threshold above which to reject: least cost over the labelled rows.
+
+    These are given by score range, lowest first: the least and greatest score in it, and its good and bad rows.
+    """
+    if not good.sum():
         return DEFAULT_THRESHOLD
-    if good.all():
-        return float(scores.max())
-    order = np.argsort(-scores, kind="stable")
-    gain = np.cumsum(np.where(good[order], -GOOD_COST, 1))
-    ends = np.flatnonzero(np.append(np.diff(scores[order]) != 0, True))  # equal scores go together
-    best = ends[np.argmax(gain[ends])]
+    gain = np.cumsum((bad - GOOD_COST * good)[::-1])[::-1]  # of rejecting a range and all above it
+    best = len(gain) - 1 - int(np.argmax(gain[::-1]))
     if gain[best] <= 0:
-        return float(scores.max())
-    after = scores[order[best + 1]] if best + 1 < len(scores) else scores[order[best]] - 1e-9
-    return float((scores[order[best]] + after) / 2)
+        return float(high[-1])
+    return float((high[best - 1] + low[best]) / 2 if best else low[0] - 1e-9)
 
 
 def base_failed(counts: dict) -> np.ndarray:
     return (counts["n_words"] < 20) | (100 * counts["n_repeat_words"] > 30 * counts["n_words"])
 
 
-def _sample(counted: DataFrame, rows: int, seed: int, *more: str) -> tuple[np.ndarray, pd.DataFrame]:
-    """Statistics of up to ``rows`` documents that pass the base rules, those of the smallest hashes."""
-    passing = counted.where("n_words >= 20 and 100 * n_repeat_words <= 30 * n_words")
-    table = hashed_sample(passing, rows, "_key", *COUNTS, seed=seed).select(*COUNTS, *more).toPandas()
-    return features({c: table[c].to_numpy() for c in COUNTS})[:, LOOKS_AT], table
+def _scores(labelled: DataFrame, forest: IsolationForest) -> DataFrame:
+    """Labelled rows (_good) by score range: low, high, good, bad."""
+    shared = labelled.sparkSession.sparkContext.broadcast(forest)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = shared.value.score(features({c: batch.column(c).to_numpy() for c in COUNTS})[:, LOOKS_AT])
+            yield pa.RecordBatch.from_arrays([pa.array(found), batch.column("_good")], ["score", "good"])
+
+    scored = labelled.select(*COUNTS, "_good").mapInArrow(score, "score double, good boolean")
+    return scored.groupBy(F.floor(F.col("score") * SCORE_BINS).alias("range")).agg(
+        F.min("score").alias("low"), F.max("score").alias("high"), F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
 
 
 def fit_rules(counted: DataFrame, labels: DataFrame, key: str = "doc_id", good: str = "quality",
               seed: int = 0) -> tuple[IsolationForest, float]:
-    """A forest of samples of all counted documents, and a threshold from labelled ones."""
-    forest = IsolationForest(_sample(counted, TREES * SAMPLE, seed)[0], seed)
-    known = labels.where(F.col(good).isNotNull()).groupBy(F.col(key).alias("_id")).agg(F.max(good).alias("_good"))
-    rows, labelled = _sample(counted.join(known, F.col("_key") == F.col("_id")), CALIBRATION_ROWS, seed, "_good")
-    return forest, calibrate(forest.score(rows), labelled["_good"].to_numpy() == 1)
+    """A forest of samples of all counted documents, and a threshold from all labelled ones that pass the base rules."""
+    passing = counted.where("n_words >= 20 and 100 * n_repeat_words <= 30 * n_words")
+    table = hashed_sample(passing, TREES * SAMPLE, "_key", *COUNTS, seed=seed).select(*COUNTS).toPandas()
+    forest = IsolationForest(features({c: table[c].to_numpy() for c in COUNTS})[:, LOOKS_AT], seed)
+    known = labels.where(F.col(good).isNotNull()).groupBy(F.col(key).alias("_id")).agg((F.max(good) == 1).alias("_good"))
+    ranges = _scores(passing.join(known, F.col("_key") == F.col("_id")), forest).orderBy("range").toPandas()
+    return forest, calibrate(*(ranges[c].to_numpy() for c in ("low", "high", "good", "bad")))
 
 
 def _judge(counts: dict, forest: IsolationForest, threshold: float) -> tuple[np.ndarray, np.ndarray]:

@@ -172,13 +172,23 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
 def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE) -> DataFrame:
     """The rows without near duplicates: of each component the row with the smallest key stays, whole."""
+    names = {c: f"c{i}" for i, c in enumerate(docs.columns)}  # columns of any name pass through
+    rows, key, text = docs.toDF(*names.values()), names[key], names[text]
     named = {"_id": F.coalesce(F.col(key).cast("string"), F.lit("")), "_print": F.xxhash64(F.col(key), F.col(text))}
-    hashed = _hashed(docs, [F.col(key).alias("_key"), *(c.alias(n) for n, c in named.items())], text, shingle)
+    hashed = _hashed(rows, [F.col(key).alias("_key"), *(c.alias(n) for n, c in named.items())], text, shingle)
     order = F.struct(F.col("_key").isNull().alias("none"), F.col("_key").alias("k"), "_id", "_print")
     best = hashed.groupBy("fp").agg(F.min(order).alias("best")).join(_rooted(hashed), "fp")
     stay = saved(best.groupBy("root").agg(F.min("best").alias("best")).select("best._id", "best._print"), "simhash-stay")
-    left = docs.withColumns(named).join(stay, ["_id", "_print"], "left_semi")
-    return left.dropDuplicates(["_id", "_print"]).select(*docs.columns)
+    # Rows that occur more than once need a shuffle to keep one of them; the others don't.
+    again = saved(hashed.groupBy("_id", "_print").count().where("count > 1").join(stay, ["_id", "_print"], "left_semi")
+                  .select("_id", "_print"), "simhash-repeats")
+    rows = rows.withColumns(named)
+    if again.isEmpty():
+        left = rows.join(stay, ["_id", "_print"], "left_semi")
+    else:
+        once = rows.join(saved(stay.join(again, ["_id", "_print"], "left_anti"), "simhash-stay"), ["_id", "_print"], "left_semi")
+        left = once.union(rows.join(again, ["_id", "_print"], "left_semi").dropDuplicates(["_id", "_print"]))
+    return left.select(*names.values()).toDF(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

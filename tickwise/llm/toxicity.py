@@ -24,7 +24,7 @@ from tickwise.llm.text import ALNUM_WORDS, fold, slices, split_words, text_bytes
 from tickwise.session import ship_package
 from tickwise.sources.tables import read_table
 
-SIZES = (4, 6, 8)  # bytes
+SIZES = (4, 6, 8)  # characters
 HASH_BITS = 18
 KEPT = 4096
 FIT_ROWS = 20_000
@@ -34,7 +34,9 @@ STEPS, RATE, PENALTY = 300, 0.05, 1e-4
 def _word_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The columns of all n-grams of all words, and how many each word has."""
     data, offsets = text_bytes(words)
-    marked = np.full(len(data) + 2 * len(words), ord(" "), np.uint8)  # a space before and after each word
+    offsets = np.concatenate([[0], np.cumsum(data & 0xC0 != 0x80)])[offsets]  # every character has one byte that isn't a continuation
+    data = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    marked = np.full(len(data) + 2 * len(words), ord(" "), np.uint32)  # a space before and after each word
     inside = np.ones(len(marked), bool)
     begins = offsets[:-1] + 2 * np.arange(len(words))
     ends = offsets[1:] + 2 * np.arange(len(words)) + 1

@@ -2,7 +2,9 @@
 
 Each record is a gzip member of its own. The reader cuts archives into byte ranges; a task looks for gzip
 magic in its range, takes a place for a record only if it decompresses to WARC headers, and reads every
-record that starts in the range, also past its end. Damaged members are skipped.
+record that starts in the range, also past its end. Damaged members are skipped. A payload may itself be an
+archive whose members stand verbatim in the outer one: what begins before the last record of earlier ranges
+ends is part of that record, and is dropped.
 
 Of pages with equal payloads the one with the largest id becomes a response record, the others revisit
 records that refer to it and keep its HTTP headers, so that their payload's length is still known. A null
@@ -21,7 +23,7 @@ from datetime import UTC, datetime
 
 import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.store import saved
@@ -108,7 +110,7 @@ def _parse(record: bytes) -> dict | None:
 
 
 def records_in_range(file: pa.NativeFile, start: int, end: int) -> Iterator[dict]:
-    """Every record whose gzip member starts at or after ``start`` and before ``end``."""
+    """Every record whose gzip member starts at or after ``start`` and before ``end``, and where it begins and ends."""
     file.seek(start)
     data, base, at = file.read(end - start + len(_MAGIC) - 1), start, 0
     while (at := data.find(_MAGIC, at)) >= 0 and base + at < end:
@@ -128,8 +130,9 @@ def records_in_range(file: pa.NativeFile, start: int, end: int) -> Iterator[dict
             unpack = zlib.decompressobj(31)
         record = _parse(b"".join(parts)) if unpack.eof else None
         if record:
-            yield record
-            at = used - len(unpack.unused_data)
+            following = used - len(unpack.unused_data)
+            yield record | {"_begin": base + at, "_end": base + following}
+            at = following
         else:
             at += 1
 
@@ -143,7 +146,8 @@ def read_archives(spark: SparkSession, files: DataFrame, payloads: bool = True)
         "size").withColumn("end", F.least(F.col("start") + RANGE_BYTES, "size")).drop("size")
     fields = {"record_id": pa.string(), "record_type": pa.string(), "target_uri": pa.string(), "refers_to": pa.string(),
               "payload_digest": pa.string(), "payload_bytes": pa.int64(), **({"payload": pa.binary()} if payloads else {})}
-    schema = pa.schema(list(fields.items()))
+    places = {"_path": pa.string(), "_start": pa.int64(), "_begin": pa.int64(), "_end": pa.int64()}
+    schema = pa.schema([*fields.items(), *places.items()])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,7 +157,7 @@ def read_archives(spark: SparkSession, files: DataFrame, payloads: bool = True)
                     rows, held = [], 0
                     for record in records_in_range(file, part["start"], part["end"]):
                         held += len(record["payload"]) + 500
-                        rows.append({c: record[c] for c in fields})
+                        rows.append({**record, "_path": part["path"], "_start": part["start"]})
                         if held > CHUNK_BYTES * 4:
                             yield pa.RecordBatch.from_pylist(rows, schema)
                             rows, held = [], 0
@@ -162,7 +166,11 @@ def read_archives(spark: SparkSession, files: DataFrame, payloads: bool = True)
 
     types = {pa.string(): "string", pa.int64(): "long", pa.binary(): "binary"}
     spread = ranges.repartition(spark.sparkContext.defaultParallelism * 4, "path", "start")
-    return spread.mapInArrow(read, ", ".join(f"{c} {types[t]}" for c, t in fields.items()))
+    found = saved(spread.mapInArrow(read, ", ".join(f"{f.name} {types[f.type]}" for f in schema)), "warc-records")
+    before = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)  # over one row per range
+    inside = found.groupBy("_path", "_start").agg(F.min("_begin").alias("first"), F.max("_end").alias("last")).withColumn(
+        "reach", F.max("last").over(before)).where("first < reach").select("_path", "_start", "reach")
+    return found.join(inside, ["_path", "_start"], "left").where("reach is null or _begin >= reach").select(*fields)
 
 
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
