@@ -80,3 +80,13 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b", True)], "doc_id long, text string, out boolean")
     assert [(r.n_tokens, r.n_known, r.base_score) for r in language_model.score_texts(docs, "out").collect()] == [(3, 0, 0.0)]
     assert language_model.score_texts(docs.limit(0), "out").collect() == []
+
+
+def test_scores_dont_depend_on_the_layout(spark, monkeypatch):
+    """Made-up texts in several shards, read by one task and by seven."""
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 4_000)
+    draw = random.Random(8)
+    rows = [(i, " ".join(draw.choice("abcdefghijkl") for _ in range(draw.randint(5, 60))), i % 5 == 1) for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, out boolean")
+    one, seven = (dict(language_model.score_texts(docs.repartition(n), "out").select("doc_id", "score").collect()) for n in (1, 7))
+    assert one == pytest.approx(seven, rel=1e-5)

@@ -27,6 +27,8 @@ from tickwise.sources.tables import read_table
 
 FREQUENT = 1 << 17
 WARM_TEXTS = 3_000
+#: Training texts are cut into shards of two million tokens up to 64 shards; beyond those, of sixteen million more each.
+SHARD_TOKENS, SHARDS, LARGE_SHARD_TOKENS = 2_000_000, 64, 16_000_000
 MERGED = 16  # copies of the weights that one task averages
 END = b""
 
@@ -176,12 +178,18 @@ def _mean(copies: DataFrame) -> np.ndarray | None:
     return np.array(rows[0]["weights"]) if rows else None
 
 
-def fit_model(texts: DataFrame, vocabulary, n_texts: int) -> np.ndarray:
-    """The weights after the warm-up and one pass over all texts."""
+def fit_model(texts: DataFrame, vocabulary, n_texts: int, n_tokens: int) -> np.ndarray:
+    """The weights after the warm-up and one pass over all texts (columns key and text).
+
+    Texts are dealt by hash into shards whose number follows from the tokens alone, so the weights don't depend
+    on how the table is stored or how many tasks read it.
+    """
+    place = F.xxhash64("key", "text")
+    shards = max(1, min(-(-n_tokens // SHARD_TOKENS), SHARDS + n_tokens // LARGE_SHARD_TOKENS))
     start = _flat(RecurrentModel(np.append(vocabulary.value.head, vocabulary.value.tail)))
-    few = texts.where(F.pmod(F.xxhash64("row"), F.lit(1_000_000)) < 1e6 * WARM_TEXTS / max(n_texts, 1)).coalesce(1)
+    few = texts.where(F.pmod(place, F.lit(1_000_000)) < 1e6 * WARM_TEXTS / max(n_texts, 1)).repartition(1).sortWithinPartitions(place)
     warm = _mean(_trained(few, vocabulary, start))
-    mean = _mean(_trained(texts, vocabulary, start if warm is None else warm))
+    mean = _mean(_trained(texts.repartition(shards, place).sortWithinPartitions(place), vocabulary, start if warm is None else warm))
     return start if mean is None else mean
 
 
@@ -194,12 +202,12 @@ def score_texts(docs: DataFrame, held_out: str, key: str = "doc_id", text: str =
     context = docs.sparkSession.sparkContext
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).alias("text"),
                        F.col(held_out).alias("held_out"))
-    training = rows.where("not held_out").select("row", "text")
+    training = rows.where("not held_out").select("key", "text")
     counts, ends = count_words(training), training.count()
     words, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     total, distinct = words + ends, n_words + (ends > 0)
     vocabulary = context.broadcast(_vocabulary(counts, ends))
-    weights = context.broadcast(fit_model(training, vocabulary, ends))
+    weights = context.broadcast(fit_model(training, vocabulary, ends, total))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(weights.value)
