@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import series
-from tickwise.operators.bar_table import CurrentBarTable, upsert_batches
+from tickwise.operators.bar_table import CurrentBarTable, delivery_batches, upsert_batches
 from tickwise.operators.bars import current_bars
+from tickwise.operators.example_table import ExampleTable
 from tickwise.operators.splits import random_split
 from tickwise.session import checkpoint, job_dir
 from tickwise.sources.catalog import VersionedDataset, name_location, overwrite_table, table_scan
@@ -124,6 +125,22 @@ def delta_examples(spark: SparkSession, tables_dir: str, width: int = WIDTH) ->
                                     "to_predict", width, **WINDOW_OPTIONS)
 
 
+def update_direction_examples(spark: SparkSession, tables_dir: str, table_root: str | None = None, period: str = "year",
+                              batches: int | None = None) -> DataFrame:
+    """Follow all bar deliveries, batch by batch, and tell when each training example came to be and last changed.
+
+    With a ``table_root`` that holds examples already, only later deliveries are merged, at most ``batches`` periods of them.
+    """
+    table = ExampleTable(spark, table_root or f"{job_dir(spark, 'direction_examples')}/examples", WIDTH)
+    bars, done = read_table(spark, tables_dir, "daily_bars"), table.merged_until()
+    if done is not None:
+        bars = bars.where(F.col("delivered_at") > F.lit(done))
+    for start, end in delivery_batches(bars, period)[:batches]:
+        part = bars.where(F.col("delivered_at") >= F.lit(start))
+        table.merge(part if end is None else part.where(F.col("delivered_at") < F.lit(end)))
+    return table.read()
+
+
 def split_examples(examples: DataFrame, seed: int = SPLIT_SEED, test_share: float = TEST_SHARE) -> DataFrame:
     """Seeded exact 75/25 split of examples by their (symbol, bar_date) key."""
     keyed = examples.withColumn("_key", F.concat_ws("|", "symbol", F.col("bar_date").cast("string")))

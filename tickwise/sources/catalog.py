@@ -119,3 +119,11 @@ class VersionedDataset:
             return None
         rows = self.spark.read.parquet(committed[v])
         return rows.select(F.lit(v).cast("bigint").alias(VERSION), *rows.columns)
+
+    def history(self) -> DataFrame | None:
+        """Rows of all versions, each with its ``snapshot_version``; None when there are none."""
+        committed = self._committed()
+        if not committed:
+            return None
+        rows = self.spark.read.option("basePath", self.root).parquet(*committed.values()).drop("attempt")
+        return rows.withColumn(VERSION, F.col(VERSION).cast("bigint"))
