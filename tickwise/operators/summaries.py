@@ -81,7 +81,7 @@ def _interpolate(c: str, q: float, n: int, values: dict) -> float:
     return a + (b - a) * (pos - lo)
 
 
-COLLECT_LIMIT = 1_000
+COLLECT_LIMIT = 100_000  # values sorted in one group, under 1 MB
 
 
 def order_statistics(df: DataFrame, wanted: list[tuple[str, int]], counts: dict[str, int],
