@@ -2,32 +2,36 @@
 
 Models are ``PipelineModel``s (feature assembly + estimator) so a saved model
 scores raw rows. Rows with a NULL or NaN feature are never fitted on and get
-NULL outputs. Training input is hash-partitioned by its key into a fixed
-number of partitions and sorted within them, because MLlib's tree learners
-draw their bootstrap samples per partition: with a fixed layout the same
-seed gives the same forest whatever the input files looked like.
+NULL outputs. Training input for MLlib's estimators is hash-partitioned by its
+key into a fixed number of partitions and sorted within them, because MLlib's
+tree learners draw their bootstrap samples per partition: with a fixed layout
+the same seed gives the same model whatever the input files looked like.
+
+Forests whose trees grow until their leaves are pure come from
+``tickwise.operators.forest_model``. MLlib adds up a table of counts for each
+node and partition, which takes far too long for many small nodes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
-from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier,
-                                       RandomForestClassificationModel, RandomForestClassifier)
+                                       RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.columns import is_number
+from tickwise.operators.forest_model import Forest, fit_forests
 
 SEED = 4284
 #: Training rows are cut into a partition per 1,500 rows up to 64 partitions; beyond those, one per 200,000 rows more.
 SMALL_PARTITION, SMALL_PARTITIONS, ROWS_PER_TRAINING_PARTITION = 1_500, 64, 200_000
-MAX_DEPTH = 30  # the deepest trees that MLlib grows
 
 
 def complete(features: list[str]) -> Column:
@@ -50,12 +54,9 @@ def stable_layout(df: DataFrame, key: list[str], partitions: int | None = None)
 
 
 def forest(num_trees: int = 100, impurity: str = "gini", min_leaf_share: float = 0.0, seed: int = SEED,
-           max_depth: int = MAX_DEPTH, label: str = "label") -> RandomForestClassifier:
+           label: str = "label") -> Forest:
     """A bootstrap forest that tries floor(sqrt(d)) features per split."""
-    return RandomForestClassifier(
-        featuresCol="features", labelCol=label, numTrees=num_trees, impurity=impurity,
-        minWeightFractionPerNode=min_leaf_share, bootstrap=True, seed=seed, maxDepth=max_depth,
-        featureSubsetStrategy="sqrt", minInstancesPerNode=1, maxBins=32, maxMemoryInMB=1024)
+    return Forest(num_trees, impurity, min_leaf_share, seed, label)
 
 
 def classifier_pipeline(features: list[str], estimator) -> Pipeline:
@@ -70,6 +71,8 @@ def training_rows(df: DataFrame, features: list[str], label: str, key: list[str]
 
 
 def fit_classifier(df: DataFrame, features: list[str], label: str, key: list[str], estimator) -> PipelineModel:
+    if isinstance(estimator, Forest):
+        return PipelineModel(fit_forests(df, features, key, [replace(estimator, label=label)]))
     rows = training_rows(df, features, label, key)
     return classifier_pipeline(features, estimator.copy({estimator.labelCol: label})).fit(rows)
 
@@ -134,16 +137,7 @@ def score_together(fitted: list[PipelineModel], df: DataFrame, features: list[st
 
 def first_trees(model: PipelineModel, trees: int) -> PipelineModel:
     """A forest of the first ``trees`` trees. Each tree has a sample of its own, so this is a smaller forest in its own right."""
-    assembler, forest = model.stages
-    java, context = forest._java_obj, SparkContext._active_spark_context
-    package = context._jvm.org.apache.spark.ml
-    kept = context._gateway.new_array(package.classification.DecisionTreeClassificationModel, trees)
-    for i, tree in enumerate(java.trees()[:trees]):
-        kept[i] = tree
-    smaller = package.classification.RandomForestClassificationModel(f"{forest.uid}_{trees}", kept, java.numFeatures(), java.numClasses())
-    smaller = java.copyValues(smaller, package.param.ParamMap())
-    smaller.set("numTrees", trees)
-    return PipelineModel([assembler, RandomForestClassificationModel(smaller)])
+    return PipelineModel([model.stages[-1].first_trees(trees)])
 
 
 def model_family(name: str, num_features: int, seed: int = SEED, label: str = "label"):

@@ -10,6 +10,7 @@ registry log.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 
 from pyspark.ml import PipelineModel
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from tickwise.operators import classification as cls
 from tickwise.operators import models
 from tickwise.operators import tracking as trk
+from tickwise.operators.forest_model import fit_forests, with_shares
 from tickwise.operators.series import window_to_columns
 from tickwise.plans.daily import (DAY_COLUMNS, ExampleStore, direction_lag_features, rolling_window,
                                   store_examples)
@@ -38,13 +40,20 @@ LABEL = "to_predict"
 LAG_COLUMNS = [f"lag_{i}" for i in range(14)]
 
 
-def scored_runs(fitted: list[tuple[str, PipelineModel]], rows: DataFrame, features: list[str]) -> DataFrame:
-    """Every row scored by every model, in one pass, as class-score rows keyed by run."""
+def save_all(fitted: list[PipelineModel], paths: list[str]) -> None:
+    """Saves the models several at a time; each is a few short jobs."""
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(lambda model, path: model.write().overwrite().save(path), fitted, paths))
+
+
+def scored_runs(fitted: list[tuple[str, PipelineModel]], rows: DataFrame, features: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every row scored by every model, in one pass, as class-score rows keyed by run, with the columns to ``keep``."""
     # The row key stays in, so distinct rows are never merged by the metrics.
-    scored = models.score_together([model for _, model in fitted], rows, features, [*KEY, F.col(LABEL).alias("label")])
+    complete = rows.select(*KEY, *keep, F.col(LABEL).alias("label"), *features).where(models.complete(features))
+    scored = with_shares([model.stages[-1] for _, model in fitted], complete)
     runs = F.array(*(F.lit(run_id) for run_id, _ in fitted))
-    return scored.select(*KEY, "label", F.posexplode("probabilities").alias("nth", "score")).select(
-        F.get(runs, F.col("nth")).alias("run_id"), *KEY, "label", (F.col("score") > 0.5).cast("bigint").alias("prediction"), "score")
+    return scored.select(*KEY, *keep, "label", F.posexplode("_shares").alias("nth", "score")).select(
+        F.get(runs, F.col("nth")).alias("run_id"), *KEY, *keep, "label", (F.col("score") > 0.5).cast("bigint").alias("prediction"), "score")
 
 
 def quality_by_run(scores: DataFrame) -> DataFrame:
@@ -71,8 +80,7 @@ def train_forest_sweep(spark: SparkSession, tables_dir: str, sizes=SWEEP_SIZES,
     names = [f"stock_estimator_{n}" for n in sizes]
     run_ids = [new_run_id() for _ in sizes]
     paths = [f"{root}/models/{name}" for name in names]
-    for model, path in zip(fitted_models, paths):
-        model.write().overwrite().save(path)
+    save_all(fitted_models, paths)
     usable = train.where(models.complete(DAY_COLUMNS))
     scored = checkpoint(scored_runs(list(zip(run_ids, fitted_models)), usable, DAY_COLUMNS))
     quality = checkpoint(quality_by_run(scored))
@@ -141,22 +149,22 @@ def grid_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checkpoint(stratified_split(checkpoint(rows), "_key", LABEL, 0.25, models.SEED).drop("_key"))
 
 
-def fit_grid(spark: SparkSession, tables_dir: str, root: str, grid=GRID, parallelism: int = 8):
+def fit_grid(spark: SparkSession, tables_dir: str, root: str, grid=GRID):
     """Fit, save and record the grid's forests; returns the split rows and per-run facts."""
     parts = grid_split(spark, tables_dir)
     train = parts.where(F.col("split") == "train")
     test = parts.where(F.col("split") == "test")
-    fitted = models.fit_many(train, LAG_COLUMNS, LABEL, KEY,
-                             [models.forest(n, imp, share, label=LABEL) for n, imp, share in grid], parallelism)
+    fitted = [PipelineModel([model]) for model in fit_forests(
+        train, LAG_COLUMNS, KEY, [models.forest(n, imp, share, label=LABEL) for n, imp, share in grid])]
     runs = []
     for (n, imp, share), model in zip(grid, fitted):
         name = f"stock_estimator_{n}_{imp}_{share}"
         path = f"{root}/models/{name}"
-        model.write().overwrite().save(path)
         runs.append(dict(run_id=new_run_id(), name=name, n=n, imp=imp, share=share, path=path, model=model))
+    save_all(fitted, [r["path"] for r in runs])
     pairs = [(r["run_id"], r["model"]) for r in runs]
-    on_test = checkpoint(scored_runs(pairs, test, LAG_COLUMNS))
-    on_train = checkpoint(scored_runs(pairs, train, LAG_COLUMNS))
+    scored = checkpoint(scored_runs(pairs, parts, LAG_COLUMNS, ("split",)))
+    on_test, on_train = (scored.where(F.col("split") == part).drop("split") for part in ("test", "train"))
     report = checkpoint(cls.classification_report(on_test))
     training = checkpoint(quality_by_run(on_train))
     test_rows = test.count()
