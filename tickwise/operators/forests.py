@@ -27,7 +27,9 @@ from pyspark.sql import functions as F
 from tickwise.functions.columns import seeded_hash
 from tickwise.session import checkpoint, ship_package
 
-BLOCK_ROWS = 4_096
+BLOCK_ROWS = 16_384
+#: Up to so many pairs of forest and part, what is known of the forests is sent to all blocks.
+FEW_MEMBERS = 512
 BINS = 32
 #: Rows per part from which bin edges are taken, those with the smallest hashes.
 EDGE_ROWS = 8_192
@@ -146,13 +148,23 @@ class _Trees:
 _NODE_COLUMNS = ["tree", "node", "feature", "threshold", "share", "left_share", "right_share", "left_open", "right_open"]
 
 
-def _with_trees(work: DataFrame, nodes: DataFrame | None) -> DataFrame:
+def _sender(members: DataFrame):
+    """How blocks meet what is known of their forests.
+
+    A few forests over long histories share most blocks: moving blocks to forests would copy them for each, and
+    bring all of the longest history to one task. So the forests' small tables go to the blocks. Many forests
+    are too large for that, but hold few blocks each.
+    """
+    return F.broadcast if members.count() <= FEW_MEMBERS else lambda table: table
+
+
+def _with_trees(work: DataFrame, nodes: DataFrame | None, send) -> DataFrame:
     """The blocks with their forest's nodes as lists."""
     empty = {c: t for c, t in (part.split() for part in NODES.split(", "))}
     if nodes is None:
         return work.select("*", *(F.array().cast(f"array<{empty[c]}>").alias(c) for c in _NODE_COLUMNS))
     lists = nodes.groupBy("forest").agg(F.collect_list(F.struct(*_NODE_COLUMNS)).alias("n"))
-    return work.join(lists, "forest").select(*work.columns, *(F.col(f"n.{c}").alias(c) for c in _NODE_COLUMNS))
+    return work.join(send(lists), "forest").select(*work.columns, *(F.col(f"n.{c}").alias(c) for c in _NODE_COLUMNS))
 
 
 def _values(batch: pa.RecordBatch, name: str, row: int) -> np.ndarray:
@@ -256,20 +268,20 @@ def grow_forests(packed: DataFrame, members: DataFrame, settings: Settings) -> D
     spark = packed.sparkSession
     ship_package(spark)
     members = members.select(F.col("forest").cast("string").alias("forest"), F.col("part").cast("string").alias("part"))
-    edges = checkpoint(_edges(packed, members, settings))
-    work = packed.select("part", "h", "y", "x").join(members, "part").join(edges, "forest")
+    edges, send = checkpoint(_edges(packed, members, settings)), _sender(members)
+    work = packed.select("part", "h", "y", "x").join(send(members), "part").join(send(edges), "forest")
     done, level = None, 0
     while True:
-        found = checkpoint(_grown(work, edges, done, level, settings))
+        found = checkpoint(_grown(work, edges, done, level, settings, send))
         done = found if done is None else done.unionByName(found)
         unfinished = found.where("left_open or right_open").select("forest").distinct()
         if unfinished.isEmpty():
             return done
-        work = work.join(unfinished, "forest", "left_semi")
+        work = work.join(send(unfinished), "forest", "left_semi")
         level += 1
 
 
-def _grown(work: DataFrame, edges: DataFrame, nodes: DataFrame | None, level: int, settings: Settings) -> DataFrame:
+def _grown(work: DataFrame, edges: DataFrame, nodes: DataFrame | None, level: int, settings: Settings, send) -> DataFrame:
     """The nodes that one more level adds."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _counts(batches, level, settings)
@@ -277,7 +289,7 @@ def _grown(work: DataFrame, edges: DataFrame, nodes: DataFrame | None, level: in
     def cut(table: pa.Table) -> pa.Table:
         return _best_cuts(table, level, settings)
 
-    counts = _with_trees(work, nodes).mapInArrow(count, "forest string, cell long, n long, n1 long")
+    counts = _with_trees(work, nodes, send).mapInArrow(count, "forest string, cell long, n long, n1 long")
     sums = counts.groupBy("forest", "cell").agg(F.sum("n").alias("n"), F.sum("n1").alias("n1"))
     cuts = sums.groupBy("forest").applyInArrow(cut, _CUTS).join(edges, "forest")
     threshold = F.element_at("edges", (F.col("feature") * (BINS - 1) + F.col("cut") + 1).cast("int"))
@@ -301,6 +313,7 @@ def score_forests(packed: DataFrame, members: DataFrame, nodes: DataFrame, setti
                                                   "label": batch.column("y")[row].values, "probability": pa.array(share)})
 
     members = members.select(F.col("forest").cast("string").alias("forest"), F.col("part").cast("string").alias("part"))
-    work = _with_trees(packed.select("part", "x", "y", "tag").join(members, "part"), nodes)
+    send = _sender(members)
+    work = _with_trees(packed.select("part", "x", "y", "tag").join(send(members), "part"), nodes, send)
     rows = work.mapInArrow(score, "forest string, part string, tag string, label double, probability double")
     return rows.withColumns({"label": F.col("label").cast("long"), "prediction": (F.col("probability") > 0.5).cast("long")})
