@@ -179,3 +179,17 @@ def test_trading_follows_the_forecasts(spark, scratch_dir, feed):
             fall = max(fall, 1 - value / peak)
         assert (row["days"], row["traded_days"]) == (len(days), sum(calls[t] for t in days))
         assert (row["strategy_return"], row["always_return"], row["max_drawdown"]) == pytest.approx((value - 1, always - 1, fall))
+
+
+def test_few_forests_do_not_move_the_rows(spark, capsys):
+    blocks, pairs = packed(spark.createDataFrame(made_up({"s": 50, "t": 50}), SCHEMA)), members(spark, [("f", "s"), ("f", "t"), ("g", "s")])
+    settings = forests.Settings(3, trees=2)
+    nodes = forests.grow_forests(blocks, pairs, settings)
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables of unknown size
+    try:
+        forests.score_forests(blocks, pairs, nodes, settings).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    plan = capsys.readouterr().out
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
