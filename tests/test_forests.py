@@ -66,6 +66,12 @@ def plain_trees(rows, hashes, settings):
     return found
 
 
+def test_blocks_of_a_long_part_are_dealt_out_evenly(spark):
+    blocks = packed(spark.createDataFrame(made_up({"s": 4000}), SCHEMA), block_rows=100)
+    held = [r["count"] for r in blocks.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == 40 and max(held) <= 10
+
+
 def test_trees_equal_plain_recursion(spark):
     rows = made_up({"s": 257})  # quantiles of 257 rows fall on rows
     blocks = packed(spark.createDataFrame(rows, SCHEMA), block_rows=50)

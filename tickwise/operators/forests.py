@@ -65,7 +65,8 @@ def blocks(rows: DataFrame, part: str, key: list[str], features: list[str], labe
            seed: int = 4284, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The rows packed by ``part``: their hashes, labels, features (row after row) and, for scoring, a ``tag`` each.
 
-    Rows need a number in every feature; a label may be null where rows are only scored.
+    Rows need a number in every feature; a label may be null where rows are only scored. Blocks are dealt out evenly,
+    about ``block_rows`` rows to a task, so that tasks stay small as histories grow.
     """
     hashed = rows.select(F.col(part).cast("string").alias("part"), seeded_hash(seed, *key).alias("h"), F.col(label).cast("double").alias("y"),
                          F.array(*(F.col(c).cast("double") for c in features)).alias("x"), F.col(tag or part).cast("string").alias("tag"))
@@ -73,8 +74,9 @@ def blocks(rows: DataFrame, part: str, key: list[str], features: list[str], labe
     sizes = hashed.groupBy("part").agg(F.count(F.lit(1)).alias("held"))
     packed = hashed.join(sizes, "part").groupBy("part", F.pmod("h", F.ceil(F.col("held") / block_rows)).alias("block")).agg(
         F.first("held").alias("held"), F.collect_list(F.struct("h", "y", "x", "tag")).alias("rows"))
-    return checkpoint(packed.select("part", "held", F.col("rows.h").alias("h"), F.col("rows.y").alias("y"),
-                                    F.flatten("rows.x").alias("x"), F.col("rows.tag").alias("tag")))
+    packed = packed.select("part", "held", F.col("rows.h").alias("h"), F.col("rows.y").alias("y"),
+                           F.flatten("rows.x").alias("x"), F.col("rows.tag").alias("tag"))
+    return checkpoint(packed.repartition(max(1, -(-hashed.count() // block_rows))))
 
 
 def _edges(packed: DataFrame, members: DataFrame, settings: Settings) -> DataFrame:
