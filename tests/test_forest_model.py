@@ -62,3 +62,12 @@ def test_forests_of_one_kind_share_their_first_trees(spark):
     both = forest_model.with_shares([small, large], rows).collect()
     alone = shares(PipelineModel([small]), rows)
     assert len(both) == 300 and {r.id: r["_shares"][0] for r in both} == alone
+
+
+def test_rows_that_look_alike_are_scored_and_kept_once(spark):
+    rows = spark.createDataFrame([(i, float(i % 3), 0.0, 0.0, 0.0, i % 2) for i in range(600)], made_up(spark, 1).schema)
+    forests = forest_model.fit_forests(rows, FEATURES, ["id"], [models.forest(n, "gini", 0.1, label="y") for n in (2, 5)])
+    got = forest_model.counted_shares(forests, rows, ["y"]).collect()
+    assert sorted(r["rows"] for r in got) == [100] * 6
+    each = forest_model.with_shares(forests, rows).collect()
+    assert {(r.y, *r["_shares"]) for r in got} == {(r.y, *r["_shares"]) for r in each}

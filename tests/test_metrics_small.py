@@ -105,3 +105,16 @@ def test_worst_predictions_order(spark):
     rows = _fare_rows(spark, [(5.0, 1.0), (1.0, 5.0), (2.0, 1.0)])
     got = [(r["rank"], r["trip_id"], r["error"]) for r in reg.worst_predictions(rows, 2).orderBy("rank").collect()]
     assert got == [(1, 0, 4.0), (2, 1, -4.0)]
+
+
+def test_counted_lines_weigh_as_many_rows(spark):
+    lines = [("a", 1, 1, 0.9, 3), ("a", 0, 1, 0.6, 2), ("a", 1, 0, 0.4, 1), ("a", 0, 0, 0.4, 4), ("a", None, 0, 0.1, 5)]
+    kind = "run_id string, label long, prediction long, score double"
+    counted = spark.createDataFrame(lines, f"{kind}, rows long")
+    each = spark.createDataFrame([(*line[:4], i, n) for i, line in enumerate(lines) for n in range(line[4])], f"{kind}, i long, n long")
+    for metric in (cls.classification_report, cls.training_metrics, cls.roc_auc):
+        got, wanted = ({(r[0], r[1] if "support" in r else ""): list(r)[1:] for r in df.collect()}
+                       for df in (metric(counted, rows="rows"), metric(each)))
+        assert got.keys() == wanted.keys()
+        for key in wanted:
+            assert got[key] == [v if v is None or isinstance(v, str) else pytest.approx(v) for v in wanted[key]]

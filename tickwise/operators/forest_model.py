@@ -475,18 +475,36 @@ class _Reader(MLReader):
         return model
 
 
-def with_shares(forests: list[ForestModel], df: DataFrame) -> DataFrame:
-    """Adds ``_shares``: the probability of label 1 by each forest. The forests must come from the same training rows."""
+def _bins_of(forests: list[ForestModel]) -> Column:
+    """A row's bins, which forests from the same training rows share."""
     features, edges = forests[0].getOrDefault("features"), forests[0].getOrDefault("edges")
     if any(f.getOrDefault("edges") != edges or f.getOrDefault("features") != features for f in forests):
         raise ValueError("forests scored together must share their features and bins")
-    ship_package(df.sparkSession)
-    rows = df.withColumn("_bins", binned(features, edges))
+    return binned(features, edges)
+
+
+def _join_shares(forests: list[ForestModel], rows: DataFrame) -> DataFrame:
     blocks = _packed(rows.select(F.col("_bins").alias("bins"), F.lit(0).alias("y"), F.lit(1).alias("n")).distinct())
-    shares = _shares(forests, blocks, len(features)).withColumnRenamed("bins", "_bins")
+    shares = _shares(forests, blocks, len(forests[0].getOrDefault("features"))).withColumnRenamed("bins", "_bins")
     return rows.join(shares, "_bins", "left").drop("_bins")
 
 
+def with_shares(forests: list[ForestModel], df: DataFrame) -> DataFrame:
+    """Adds ``_shares``: the probability of label 1 by each forest. The forests must come from the same training rows."""
+    ship_package(df.sparkSession)
+    return _join_shares(forests, df.withColumn("_bins", _bins_of(forests)))
+
+
+def counted_shares(forests: list[ForestModel], df: DataFrame, by: list[str]) -> DataFrame:
+    """The columns ``by``, ``_shares`` as in ``with_shares``, and ``rows``: how many rows have them.
+
+    Rows are counted before they are scored, so a line is made for each distinct row of bins, not for every row.
+    """
+    ship_package(df.sparkSession)
+    rows = df.select(*by, _bins_of(forests).alias("_bins")).groupBy(*by, "_bins").agg(F.count(F.lit(1)).alias("rows"))
+    return _join_shares(forests, checkpoint(rows))
+
+
 class _LoadedTop:
     def __init__(self, row):
         for c, values in _nodes(row).items():
