@@ -71,3 +71,15 @@ def test_rows_that_look_alike_are_scored_and_kept_once(spark):
     assert sorted(r["rows"] for r in got) == [100] * 6
     each = forest_model.with_shares(forests, rows).collect()
     assert {(r.y, *r["_shares"]) for r in got} == {(r.y, *r["_shares"]) for r in each}
+
+
+@pytest.mark.parametrize("share", [0.0, 0.1])
+def test_trees_that_forests_share_are_gone_down_once(spark, monkeypatch, share):
+    rows = made_up(spark, 300)
+    forests = forest_model.fit_forests(rows, FEATURES, ["id"], [models.forest(n, kind, share, label="y") for n in (5, 2) for kind in ("gini", "entropy")])
+    alone = [shares(PipelineModel([forest]), rows) for forest in forests]
+    loaded, load = [], forest_model._LoadedTop
+    monkeypatch.setattr(forest_model, "_LoadedTop", lambda row: loaded.append(row) or load(row))
+    together = {r.id: r["_shares"] for r in forest_model.with_shares(forests, rows).collect()}
+    assert together == {i: [one[i] for one in alone] for i in alone[0]}
+    assert len(loaded) == 10

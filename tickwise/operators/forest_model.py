@@ -15,6 +15,7 @@ tops, then to the pieces that it reaches. Leaves vote in whole numbers, so sums
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
@@ -50,8 +51,9 @@ NODE = {"feature": np.int8, "cut": np.uint8, "left": np.int32, "vote": np.int32}
 TREES = "tree long, node long, feature binary, cut binary, left binary, vote binary"
 
 _CHANCE = np.cumsum([0.36787944117144233 / f for f in (1, 1, 2, 6, 24, 120, 720, 5040, 40320)])
-#: How often a single row is taken, for each 16-bit number that may be drawn.
-_TIMES = np.searchsorted(_CHANCE, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.float64)
+#: The 16-bit numbers from which on a single row is taken once, twice and so on.
+_FROM = np.searchsorted((np.arange(1 << 16) + 0.5) / (1 << 16), _CHANCE, "right")
+_FROM = _FROM[_FROM < 1 << 16].astype(np.uint16)
 
 
 @dataclass(frozen=True)
@@ -125,7 +127,7 @@ def _best_cuts(counts: np.ndarray, least: float, impurity: str) -> tuple[np.ndar
     left = left[:, :, :-1]
     right = whole[:, None, None] - left
     gain = _purity(left, impurity) + _purity(right, impurity)
-    gain[(left.sum(axis=3) < least) | (right.sum(axis=3) < least)] = -np.inf
+    gain[(left[..., 0] + left[..., 1] < least) | (right[..., 0] + right[..., 1] < least)] = -np.inf
     flat, row = gain.reshape(len(gain), -1), np.arange(len(gain))
     best = flat.argmax(axis=1)
     found = flat[row, best] > _purity(whole, impurity) + 1e-9 * whole.sum(axis=1)
@@ -179,7 +181,7 @@ def _grow(keys: np.ndarray, times: np.ndarray, place: int, least: float, impurit
 
 def _top_ends(top, columns: np.ndarray) -> np.ndarray:
     """The node of a tree's top in which every row ends; ``columns`` are the rows' keys, feature by feature."""
-    now = np.zeros(columns.shape[1], np.int16 if len(top.feature) < 1 << 15 else np.int64)
+    now = np.zeros(columns.shape[1], next(t for t in (np.uint8, np.uint16, np.int64) if len(top.feature) <= np.iinfo(t).max))
     for node, feature in enumerate(top.feature):  # nodes come after those above them
         if feature >= 0:
             step = (columns[feature] > 2 * top.cut[node] + 1).astype(now.dtype)
@@ -251,8 +253,11 @@ def _blocks(batches: Iterator[pa.RecordBatch], features: int) -> Iterator[tuple[
 def _taken(n: np.ndarray, many: np.ndarray, top: _Top, block: int) -> np.ndarray:
     """How often a tree's bootstrap sample has each row of a block."""
     draw = np.random.default_rng([top.forest.seed, top.number, block])
-    times = _TIMES[draw.integers(0, 1 << 16, len(n), np.uint16)]
+    drawn, times = draw.integers(0, 1 << 16, len(n), np.uint16), np.zeros(len(n), np.uint8)
+    for start in _FROM:  # comparing is much faster than looking up
+        times += drawn >= start
     if len(many):
+        times = times.astype(np.int64)
         times[many] = draw.poisson(n[many])
     return times
 
@@ -268,10 +273,11 @@ def _cut_level(blocks: DataFrame, tops: list[_Top], features: int) -> None:
             columns, many = np.ascontiguousarray(keys.T), np.flatnonzero(n > 1)
             for t, top in waiting.items():
                 times, now = _taken(n, many, top, block), _top_ends(top, columns)
-                cells = []
+                taken, cells = times > 0, []
                 for node, mine in zip(top.open, tried[t]):
-                    at = np.flatnonzero(now == node) if node else slice(None)
-                    cells.append([np.bincount(columns[f][at], times[at], 2 * BINS) for f in mine])
+                    at = np.flatnonzero((now == node) & taken) if node else slice(None)
+                    weights = times[at].astype(np.float64)
+                    cells.append([np.bincount(columns[f][at], weights, 2 * BINS) for f in mine])
                 sums[t] = sums[t] + np.array(cells)
         if sums:
             yield pa.RecordBatch.from_pydict({"tree": list(sums), "counts": [c.astype(np.int64).tobytes() for c in sums.values()]})
@@ -329,8 +335,9 @@ def _grow_pieces(blocks: DataFrame, tops: list[_Top], features: int) -> DataFram
                 if not nodes:
                     continue
                 times, now, out = _taken(n, many, tops[t], block), _top_ends(tops[t], columns), []
+                taken = times > 0
                 for node in nodes:
-                    at = np.flatnonzero((now == node) & (times > 0))
+                    at = np.flatnonzero((now == node) & taken)
                     out.append((t, node, keys[at].tobytes(), times[at].astype(np.int32).tobytes()))
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["tree", "node", "keys", "times"])
 
@@ -365,7 +372,7 @@ def fit_forests(df: DataFrame, features: list[str], key: list[str], forests: Ite
     for forest in forests:
         kind = replace(forest, trees=0)
         largest[kind] = max(largest.get(kind, 0), forest.trees)
-    tops, first = [], {}
+    tops, first, fit = [], {}, uuid.uuid4().hex
     for kind, trees in largest.items():
         first[kind] = len(tops)
         tops += [_Top(kind, i) for i in range(trees)]
@@ -384,7 +391,7 @@ def fit_forests(df: DataFrame, features: list[str], key: list[str], forests: Ite
         below = None
         if forest.min_leaf_share < BOUNDED_SHARE and pieces is not None:
             below = pieces.where(F.col("tree").between(start, start + forest.trees - 1)).withColumn("tree", F.col("tree") - start)
-        models.append(ForestModel(mine, below, features, edges))
+        models.append(ForestModel(mine, below, features, edges, (fit, start)))
     return models
 
 
@@ -415,9 +422,11 @@ class ForestModel(Model, MLReadable, MLWritable):
     edges = Param(Params._dummy(), "edges", "upper ends of every feature's bins", TypeConverters.toList)
     numTrees = Param(Params._dummy(), "numTrees", "number of trees", TypeConverters.toInt)
 
-    def __init__(self, tops: list[dict[str, bytes]], pieces: DataFrame | None, features: list[str] | None = None, edges: list[list[float]] | None = None):
+    def __init__(self, tops: list[dict[str, bytes]], pieces: DataFrame | None, features: list[str] | None = None, edges: list[list[float]] | None = None,
+                 origin: tuple[str, int] | None = None):
+        """``origin`` is the fit that grew the trees and the first one's number in it: forests may share trees."""
         super().__init__()
-        self.tops, self.pieces = tops, pieces
+        self.tops, self.pieces, self.origin = tops, pieces, origin or (uuid.uuid4().hex, 0)
         if features is not None:
             self._set(features=features, edges=edges, numTrees=len(tops))
 
@@ -431,7 +440,7 @@ class ForestModel(Model, MLReadable, MLWritable):
 
     def first_trees(self, trees: int) -> ForestModel:
         pieces = self.pieces.where(F.col("tree") < trees) if self.pieces else None
-        return ForestModel(self.tops[:trees], pieces, self.getOrDefault("features"), self.getOrDefault("edges"))
+        return ForestModel(self.tops[:trees], pieces, self.getOrDefault("features"), self.getOrDefault("edges"), self.origin)
 
     def _transform(self, df: DataFrame) -> DataFrame:
         share = F.get("_shares", 0)
@@ -513,11 +522,26 @@ class _LoadedTop:
         self.pieces = [node for node, f in enumerate(self.feature) if f == PIECE]
 
 
+def _groups(forests: list[ForestModel]) -> dict[tuple[int, ...], list[int]]:
+    """For each set of forests the trees that just these share, by their numbers in the first of them."""
+    owners: dict[tuple[str, int], list[tuple[int, int]]] = defaultdict(list)
+    for i, forest in enumerate(forests):
+        fit, start = forest.origin
+        for t in range(len(forest.tops)):
+            owners[fit, start + t].append((i, t))
+    groups = defaultdict(list)
+    for places in owners.values():
+        groups[tuple(i for i, _ in places)].append(places[0][1])
+    return dict(groups)
+
+
 def _shares(forests: list[ForestModel], blocks: DataFrame, features: int) -> DataFrame:
-    """The probability of label 1 by each forest, for every row of bins."""
+    """The probability of label 1 by each forest, for every row of bins. Trees that forests share are gone down once."""
     sizes, many = np.array([f.getOrDefault("numTrees") for f in forests]), len(forests)
-    tops = [(i, t, _LoadedTop(top)) for i, f in enumerate(forests) for t, top in enumerate(f.tops)]
-    schema = "block long, forest long, tree long, node long, at binary, keys binary, votes binary"
+    groups = _groups(forests)
+    belongs = np.array([[i in members for members in groups] for i in range(many)]).astype(np.int64)
+    tops = [(g, t, _LoadedTop(forests[members[0]].tops[t])) for g, (members, trees) in enumerate(groups.items()) for t in trees]
+    schema = "block long, trees long, tree long, node long, at binary, keys binary, votes binary"
     names = [part.split()[0] for part in schema.split(", ")]
 
     def batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -527,20 +551,20 @@ def _shares(forests: list[ForestModel], blocks: DataFrame, features: int) -> Dat
     def down(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per block the votes of all leaves in the tops."""
         for block, keys, _ in _blocks(batches, features):
-            votes, columns = np.zeros((many, len(keys)), np.int64), np.ascontiguousarray(keys.T)
-            for forest, _, top in tops:
-                votes[forest] += top.votes[_top_ends(top, columns)]
+            votes, columns = np.zeros((len(groups), len(keys)), np.int64), np.ascontiguousarray(keys.T)
+            for group, _, top in tops:
+                votes[group] += top.votes[_top_ends(top, columns)]
             yield batch([(block, -1, -1, -1, None, keys.tobytes(), votes.tobytes())])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The rows that go on to a piece."""
         for block, keys, _ in _blocks(batches, features):
             columns = np.ascontiguousarray(keys.T)
-            for forest, tree, top in tops:
+            for group, tree, top in tops:
                 if top.pieces:
                     now = _top_ends(top, columns)
                     found = [(node, np.flatnonzero(now == node)) for node in top.pieces]
-                    yield batch([(block, forest, tree, node, at.astype(np.int32).tobytes(), keys[at].tobytes(), None) for node, at in found])
+                    yield batch([(block, group, tree, node, at.astype(np.int32).tobytes(), keys[at].tobytes(), None) for node, at in found])
 
     def finish(pieces: pa.Table, sent: pa.Table) -> pa.Table:
         out = {c: [] for c in names}
@@ -554,21 +578,23 @@ def _shares(forests: list[ForestModel], blocks: DataFrame, features: int) -> Dat
 
     def add_up(group: pa.Table) -> pa.Table:
         rows = group.to_pylist()
-        top = next(r for r in rows if r["forest"] == -1)
-        votes = np.frombuffer(top["votes"], np.int64).reshape(many, -1).copy()
+        top = next(r for r in rows if r["trees"] == -1)
+        votes = np.frombuffer(top["votes"], np.int64).reshape(len(groups), -1).copy()
         for r in rows:
-            if r["forest"] >= 0:
-                votes[r["forest"], np.frombuffer(r["at"], np.int32)] += np.frombuffer(r["votes"], np.int32)
+            if r["trees"] >= 0:
+                votes[r["trees"], np.frombuffer(r["at"], np.int32)] += np.frombuffer(r["votes"], np.int32)
         bins = np.frombuffer(top["keys"], np.uint8).reshape(-1, features) >> 1
-        shares = (votes / (sizes[:, None] * FULL_VOTE)).T
+        shares = (belongs @ votes / (sizes[:, None] * FULL_VOTE)).T
         at = pa.array(np.arange(len(bins) + 1, dtype=np.int32) * many)
         return pa.table({"bins": pa.array(np.ascontiguousarray(bins).view(f"V{features}").ravel().tolist(), pa.binary()),
                          "_shares": pa.ListArray.from_arrays(at, pa.array(shares.ravel()))})
 
     votes = blocks.mapInArrow(down, schema)
     if any(top.pieces for *_, top in tops):
-        by, number = ["forest", "tree", "node"], _partitions(sum(len(top.pieces) for *_, top in tops))
-        pieces = reduce(DataFrame.unionByName, (f.pieces.withColumn("forest", F.lit(i).cast("long")) for i, f in enumerate(forests) if f.pieces))
+        by, number = ["trees", "tree", "node"], _partitions(sum(len(top.pieces) for *_, top in tops))
+        pieces = reduce(DataFrame.unionByName, (
+            forests[members[0]].pieces.where(F.col("tree").between(trees[0], trees[-1])).withColumn("trees", F.lit(g).cast("long"))
+            for g, (members, trees) in enumerate(groups.items()) if forests[members[0]].pieces))
         spread = lambda df: df.repartition(number, *by).groupBy(*by)
         votes = votes.unionByName(spread(pieces).cogroup(spread(blocks.mapInArrow(send, schema))).applyInArrow(finish, schema))
     return votes.groupBy("block").applyInArrow(add_up, "bins binary, _shares array<double>")

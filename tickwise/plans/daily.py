@@ -143,7 +143,8 @@ def update_direction_examples(spark: SparkSession, tables_dir: str, table_root:
 
 def split_examples(examples: DataFrame, seed: int = SPLIT_SEED, test_share: float = TEST_SHARE) -> DataFrame:
     """Seeded exact 75/25 split of examples by their (symbol, bar_date) key."""
-    keyed = examples.withColumn("_key", F.concat_ws("|", "symbol", F.col("bar_date").cast("string")))
+    # Saved first, as the split reads its rows several times.
+    keyed = checkpoint(examples.withColumn("_key", F.concat_ws("|", "symbol", F.col("bar_date").cast("string"))))
     return random_split(keyed, "_key", test_share, seed).drop("_key")
 
 

@@ -26,7 +26,7 @@ from tickwise.plans.daily import (DAY_COLUMNS, ExampleStore, direction_lag_featu
                                   store_examples)
 from tickwise.plans.samples import resolve_model_source
 from tickwise.plans.tracking import new_run_id, promote, register_run, run_record
-from tickwise.session import checkpoint, job_dir
+from tickwise.session import checkpoint, job_dir, meanwhile
 from tickwise.sources.logs import AppendOnlyLog
 from tickwise.sources.schemas import MODEL_EVENTS, RUNS
 from tickwise.sources.tables import read_table
@@ -83,11 +83,10 @@ def train_forest_sweep(spark: SparkSession, tables_dir: str, sizes=SWEEP_SIZES,
     names = [f"stock_estimator_{n}" for n in sizes]
     run_ids = [new_run_id() for _ in sizes]
     paths = [f"{root}/models/{name}" for name in names]
-    save_all(fitted_models, paths)
     usable = train.where(models.complete(DAY_COLUMNS))
-    scored = checkpoint(scored_runs(list(zip(run_ids, fitted_models)), usable, DAY_COLUMNS, by=()))
-    quality = checkpoint(quality_by_run(scored))
-    by_run = {r["run_id"]: r for r in quality.collect()}
+    with meanwhile(lambda: save_all(fitted_models, paths)):
+        scored = checkpoint(scored_runs(list(zip(run_ids, fitted_models)), usable, DAY_COLUMNS, by=()))
+        by_run = {r["run_id"]: r for r in quality_by_run(scored).collect()}
     rows, records = [], []
     for run_id, name, n, path in zip(run_ids, names, sizes, paths):
         q = by_run.get(run_id)

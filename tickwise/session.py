@@ -12,6 +12,9 @@ import os
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -81,6 +84,19 @@ def checkpoint(df):
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def meanwhile(*jobs: Callable[[], object]) -> Iterator[None]:
+    """Runs the jobs beside what the block does, and waits for them at its end; an error of theirs is raised there.
+
+    Short Spark jobs leave most of a cluster idle, so steps that don't need each other go together.
+    """
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        started = [pool.submit(job) for job in jobs]
+        yield
+        for job in started:
+            job.result()
+
+
 _SHIPPED: set = set()
 
 
