@@ -4,6 +4,7 @@ signal, the exact least-squares optimum, NULL handling in scoring, and saved sta
 from __future__ import annotations
 
 import math
+import threading
 
 import numpy as np
 import pytest
@@ -186,6 +187,14 @@ def test_small_grid_is_ranked_registered_and_promoted(spark, small_dir, scratch_
         1: ("training_f1_score", "Production"), 2: ("training_roc_auc", "None")}
 
 
+def test_the_grid_is_saved_while_it_is_scored(spark, small_dir, scratch_dir, monkeypatch):
+    scoring, waited, save, score = threading.Event(), [], direction.save_all, direction.scored_runs
+    monkeypatch.setattr(direction, "save_all", lambda *given: waited.append(scoring.wait(60)) or save(*given))
+    monkeypatch.setattr(direction, "scored_runs", lambda *given, **more: scoring.set() or score(*given, **more))
+    assert direction.grid_search(spark, small_dir, scratch_dir, [(2, "gini", 0.1)]).count() == 1
+    assert waited == [True] and PipelineModel.load(f"{scratch_dir}/models/stock_estimator_2_gini_0.1")
+
+
 def test_ensemble_is_no_worse_than_its_members_and_scores_after_loading(spark, small_dir, scratch_dir):
     got = {r.model_type: r for r in samples.weighted_ensemble(spark, small_dir, rounds=6, out_dir=scratch_dir).collect()}
     assert got.keys() == {*models.MODEL_FAMILIES, "ensemble"}

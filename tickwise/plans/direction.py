@@ -163,17 +163,19 @@ def fit_grid(spark: SparkSession, tables_dir: str, root: str, grid=GRID):
         name = f"stock_estimator_{n}_{imp}_{share}"
         path = f"{root}/models/{name}"
         runs.append(dict(run_id=new_run_id(), name=name, n=n, imp=imp, share=share, path=path, model=model))
-    save_all(fitted, [r["path"] for r in runs])
     pairs = [(r["run_id"], r["model"]) for r in runs]
-    scored = checkpoint(scored_runs(pairs, parts, LAG_COLUMNS, by=("split",)))
-    on_test, on_train = (scored.where(F.col("split") == part).drop("split") for part in ("test", "train"))
-    report = checkpoint(cls.classification_report(on_test, rows="rows"))
-    training = checkpoint(quality_by_run(on_train))
-    test_rows = test.count()
     facts = {r["run_id"]: {} for r in runs}
-    for row in report.collect():
-        facts[row["run_id"]][row["label"]] = row
-    train_facts = {r["run_id"]: r for r in training.collect()}
+    with meanwhile(lambda: save_all(fitted, [r["path"] for r in runs])):
+        scored = checkpoint(scored_runs(pairs, parts, LAG_COLUMNS, by=("split",)))
+        on_test, on_train = (scored.where(F.col("split") == part).drop("split") for part in ("test", "train"))
+
+        def report() -> None:
+            for row in cls.classification_report(on_test, rows="rows").collect():
+                facts[row["run_id"]][row["label"]] = row
+
+        with meanwhile(report):
+            train_facts = {r["run_id"]: r for r in quality_by_run(on_train).collect()}
+            test_rows = test.count()
     records = []
     for r in runs:
         f = facts[r["run_id"]]
