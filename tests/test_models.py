@@ -195,6 +195,14 @@ def test_the_grid_is_saved_while_it_is_scored(spark, small_dir, scratch_dir, mon
     assert waited == [True] and PipelineModel.load(f"{scratch_dir}/models/stock_estimator_2_gini_0.1")
 
 
+def test_the_workflows_model_is_saved_while_it_is_checked(spark, small_dir, scratch_dir, monkeypatch):
+    checking, waited, write, check = threading.Event(), [], PipelineModel.write, samples.tracking.criteria_checks
+    monkeypatch.setattr(PipelineModel, "write", lambda model: waited.append(checking.wait(60)) or write(model))
+    monkeypatch.setattr(samples.tracking, "criteria_checks", lambda *given: checking.set() or check(*given))
+    assert samples.classification_workflow(spark, small_dir, num_trees=3, out_dir=scratch_dir).count() > 0
+    assert waited == [True] and PipelineModel.load(f"{scratch_dir}/model")
+
+
 def test_ensemble_is_no_worse_than_its_members_and_scores_after_loading(spark, small_dir, scratch_dir):
     got = {r.model_type: r for r in samples.weighted_ensemble(spark, small_dir, rounds=6, out_dir=scratch_dir).collect()}
     assert got.keys() == {*models.MODEL_FAMILIES, "ensemble"}

@@ -19,7 +19,7 @@ from tickwise.operators.splits import random_split as _random_split
 from tickwise.operators.splits import ratio_split, stratified_split as _stratified_split
 from tickwise.operators.stages import TableFunction, identity
 from tickwise.plans.tracking import new_run_id, register_run, run_record
-from tickwise.session import checkpoint, job_dir
+from tickwise.session import checkpoint, job_dir, meanwhile
 from tickwise.sources.logs import AppendOnlyLog
 from tickwise.sources.schemas import MODEL_EVENTS, RUNS, SIGNAL_FEATURES
 from tickwise.sources.tables import read_table
@@ -234,16 +234,16 @@ def classification_workflow(spark: SparkSession, tables_dir: str, recipe: str =
     model = models.fit_classifier(rows.where(F.col("split") == "train"), SIGNAL_FEATURES, LABEL, KEY,
                                   models.forest(num_trees, "gini", 0.0))
     model_path = f"{root}/model"
-    model.write().overwrite().save(model_path)
     held_out = rows.where(F.col("split").isin("validation", "test"))
     # Every row of a part is scored, so each metric covers the whole part.
     scored = models.score_classifier(model, held_out, SIGNAL_FEATURES, ["sample_id", LABEL, "split"],
                                      mask_incomplete=False)
     quality = binary_quality(scored)
     criteria = tracking.recipe_criteria(read_table(spark, tables_dir, "validation_criteria"), recipe)
-    checks = checkpoint(tracking.criteria_checks(quality, criteria).select(
-        F.col("run_id").alias("split"), "metric", "value", "threshold", "greater_is_better", "passed",
-        F.col("run_valid").alias("model_valid")))
+    with meanwhile(lambda: model.write().overwrite().save(model_path)):
+        checks = checkpoint(tracking.criteria_checks(quality, criteria).select(
+            F.col("run_id").alias("split"), "metric", "value", "threshold", "greater_is_better", "passed",
+            F.col("run_valid").alias("model_valid")))
     run_id = new_run_id()
     test_metrics = {r["metric"]: r["value"] for r in checks.where(F.col("split") == "test").collect()}
     AppendOnlyLog(spark, f"{root}/runs", RUNS).append_rows([run_record(
