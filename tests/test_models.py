@@ -203,6 +203,14 @@ def test_the_workflows_model_is_saved_while_it_is_checked(spark, small_dir, scra
     assert waited == [True] and PipelineModel.load(f"{scratch_dir}/model")
 
 
+def test_a_forest_is_saved_while_it_scores(spark, small_dir, scratch_dir, monkeypatch):
+    scoring, waited, write, score = threading.Event(), [], PipelineModel.write, models.score_classifier
+    monkeypatch.setattr(PipelineModel, "write", lambda model: waited.append(scoring.wait(60)) or write(model))
+    monkeypatch.setattr(models, "score_classifier", lambda *given, **more: scoring.set() or score(*given, **more))
+    assert samples.random_forest(spark, small_dir, num_trees=3, model_dir=scratch_dir).count() > 0
+    assert waited == [True] and PipelineModel.load(scratch_dir)
+
+
 def test_ensemble_is_no_worse_than_its_members_and_scores_after_loading(spark, small_dir, scratch_dir):
     got = {r.model_type: r for r in samples.weighted_ensemble(spark, small_dir, rounds=6, out_dir=scratch_dir).collect()}
     assert got.keys() == {*models.MODEL_FAMILIES, "ensemble"}

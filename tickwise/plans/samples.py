@@ -113,9 +113,10 @@ def random_forest(spark: SparkSession, tables_dir: str, num_trees: int = 100, im
     parts = split_labelled(spark, tables_dir)
     est = models.forest(num_trees, impurity, min_leaf_share)
     model = models.fit_classifier(parts.where(F.col("split") == "train"), SIGNAL_FEATURES, LABEL, KEY, est)
-    model.write().overwrite().save(model_dir or f"{job_dir(spark, 'random_forest')}/model")
-    return models.score_classifier(model, parts.where(F.col("split") == "test"), SIGNAL_FEATURES,
-                                   ["sample_id", LABEL])
+    path = model_dir or f"{job_dir(spark, 'random_forest')}/model"
+    with meanwhile(lambda: model.write().overwrite().save(path)):
+        return models.score_classifier(model, parts.where(F.col("split") == "test"), SIGNAL_FEATURES,
+                                       ["sample_id", LABEL])
 
 
 def resolve_model_source(events: DataFrame, model_name: str, version: int) -> str:
