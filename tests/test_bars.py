@@ -57,3 +57,27 @@ def test_current_bar_tie_break(spark):
     ]
     bar = current_bars(spark.createDataFrame(rows, DAILY_BARS)).first()
     assert (bar["close"], bar["delivered_at"], bar["revisions"]) == (1.2, t2, 2)
+
+
+def test_current_bar_without_values_or_delivery_time(spark):
+    d, t = dt.date(2025, 1, 2), dt.datetime(2025, 1, 3)
+    rows = [
+        ("S", d, 1.0, 2.0, 0.5, None, 1.5, 10, t),
+        ("S", d, 1.0, 2.0, 0.5, -3.0, 1.5, None, t),      # any number ranks above a missing one
+        ("S", d, 9.0, 9.0, 9.0, 9.0, 9.0, 9, None),       # never wins, but counts as a revision
+        ("T", d, 9.0, 9.0, 9.0, 9.0, 9.0, 9, None),
+        ("U", d, NAN, 2.0, 0.5, NAN, 1.5, 10, t),         # NaN stays NaN
+        (None, None, 1.0, 2.0, 0.5, 1.5, 1.5, 10, t),
+        (None, None, 1.0, 2.0, 0.5, 1.5, 1.5, 10, t),
+    ]
+    bars = {r["symbol"]: r for r in current_bars(spark.createDataFrame(rows, DAILY_BARS)).collect()}
+    assert bars["S"][2:] == (1.0, 2.0, 0.5, -3.0, 1.5, None, t, 2)
+    assert bars["T"][2:] == (None,) * 7 + (1,)
+    assert str(bars["U"]["open"]) == str(bars["U"]["close"]) == "nan" and bars["U"]["low"] == 0.5
+    assert bars[None][1:] == (None, 1.0, 2.0, 0.5, 1.5, 1.5, 10, t, 1)
+
+
+def test_current_bars_are_shuffled_once_unless_revisions_are_read(spark, small_dir):
+    bars = current_bars(read_table(spark, small_dir, "daily_bars"))
+    plan = bars.select("symbol", "bar_date", "close")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1

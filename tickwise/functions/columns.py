prepare_direction_datasets: find current daily bars in one shuffle

Symptom: prepare_direction_datasets shuffled 53 MB (57 MB read) for 0.02 GB of daily bars, most of it before any example was built.
Evidence: Deliveries were grouped by bar and delivery time (27 MB) and then by bar (14 MB), with a wide tie-break key, even though only open and close were read.
Fix: The latest delivery is now one maximum per bar, ranked by time and then by values; delivery times are counted, with a second shuffle, only where revisions are read.
Effect: at 1 GB of input CPU 356 -> 338 s, shuffle 0.57 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 109 -> 88 MB; at 6 GB of input CPU 828 -> 811 s, shuffle 3.39 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 541 -> 541 MB; with hot keys, at 1 GB of input CPU 355 -> 336 s, shuffle 0.57 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 109 -> 88 MB.

@@ -97,14 +97,8 @@ def safe_ratio(num: Column, den: Column, when_zero: float | None = 0.0) -> Colum
 
 
 def number_rank_key(c: str | Column, integral: bool = False) -> Column:
-    """A non-NULL sort key that places NULL and NaN below every number."""
-    c = col_of(c)
-    valid = is_number(c) if not integral else c.isNotNull()
-    zero = F.lit(0).cast("bigint") if integral else F.lit(0.0)
-    return F.struct(
-        F.when(valid, F.lit(1)).otherwise(F.lit(0)).alias("valid"),
-        F.when(valid, c).otherwise(zero).alias("value"),
-    )
+    """The value as a sort key, NULL for NULL and NaN: as a field of a struct, NULL ranks below every number."""
+    return col_of(c) if integral else F.nanvl(col_of(c), F.lit(None))
 
 
 def time_id_key(ts: str | Column, id_col: str | Column) -> Column:

@@ -1,10 +1,11 @@
 """Price bars: OHLCV bars from a trade feed, and current versions of vendor bars.
 
-Both are two-level aggregations. The first level removes copies (replayed
-trades, repeated deliveries) and the second builds one row per bar. Every
-aggregate used (min_by, max_by, min, max, sum, count) is partial-aggregated
-map-side, so a replayed message or a hot symbol is collapsed before it is
-shuffled and no single group is ever gathered into one task.
+Bars from trades are a two-level aggregation: the first level removes replayed
+trades and the second builds one row per bar. Current vendor bars take one
+level, as repeated deliveries don't change a maximum. Every aggregate used
+(min_by, max_by, min, max, sum, count) is partial-aggregated map-side, so a
+replayed message or a hot symbol is collapsed before it is shuffled and no
+single group is ever gathered into one task.
 """
 
 from __future__ import annotations
@@ -101,18 +102,18 @@ def current_bars(bars: DataFrame, keys: tuple[str, ...] = ("symbol", "bar_date")
 
     Exact repeats count once; rows tying at the latest delivery resolve to the
     greatest by (close, open, high, low, adj_close, volume). ``revisions`` is the
-    number of distinct delivery times seen for the bar.
+    number of distinct delivery times seen for the bar. Rows are shuffled a second
+    time only where ``revisions`` is read, as Spark drops the count otherwise.
     """
     keys = list(keys)
-    payload = F.struct(*[F.col(c) for c in VENDOR_VALUES])
-    # Level 1: one row per (bar, delivery time), resolving ties by value.
-    per_delivery = bars.groupBy(*keys, delivered).agg(
-        F.max_by(payload, _tie_break_key()).alias("v"))
-    # Level 2: the latest delivery per bar, and how many there were.
-    aggs = [F.max_by("v", F.col(delivered)).alias("v"), F.max(delivered).alias(delivered)]
+    # A delivery without a time has no rank, so it never wins. The values stand in the
+    # order of the tie-break, so that the two compress well side by side.
+    rank = F.when(F.col(delivered).isNotNull(), F.struct(F.col(delivered), _tie_break_key()))
+    aggs = [F.max_by(F.struct(*TIE_BREAK_ORDER), rank).alias("v"), F.max(delivered).alias(delivered)]
     if with_revisions:
-        aggs.append(F.count(F.lit(1)).alias("revisions"))
-    current = per_delivery.groupBy(*keys).agg(*aggs)
+        without_time = F.max(F.col(delivered).isNull().cast("int"))  # counts as one more time
+        aggs.append((F.count_distinct(delivered) + without_time).alias("revisions"))
+    current = bars.groupBy(*keys).agg(*aggs)
     out = [*keys, *[F.col(f"v.{c}").alias(c) for c in VENDOR_VALUES], delivered]
     if with_revisions:
         out.append("revisions")
