@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,3 +120,23 @@ def test_counted_lines_weigh_as_many_rows(spark):
         assert got.keys() == wanted.keys()
         for key in wanted:
             assert got[key] == [v if v is None or isinstance(v, str) else pytest.approx(v) for v in wanted[key]]
+
+
+@pytest.mark.parametrize("rows_per_part", [5, 50_000])
+def test_auc_counts_every_pair_of_rows(spark, monkeypatch, rows_per_part):
+    monkeypatch.setattr(cls, "ROWS_PER_PART", rows_per_part)  # with 5, scores are cut into more parts
+    rng = random.Random(7)
+    runs = {"long": 300, "short": 4, "one": 1}
+    rows = [(run, i, rng.choice([0, 1, None]), rng.choice([0, 1]), rng.choice([None, float("nan"), 0.5, 0.5, 0.5, *(j / 40 for j in range(41))]))
+            for run, n in runs.items() for i in range(n)]
+    rows.append(("one", 1, 1, 1, 0.5))
+    scores = spark.createDataFrame(rows + rows[:50], "run_id string, row_key bigint, label bigint, prediction bigint, score double")
+    wanted = {}
+    for run in runs:
+        good, bad = ([r[4] for r in rows if r[0] == run and r[2] == label and r[4] is not None and r[4] == r[4]] for label in (1, 0))
+        pairs = [(g > b) + (g == b) / 2 for g in good for b in bad]
+        wanted[run] = sum(pairs) / len(pairs) if pairs else None
+    lines = cls.scored_lines(scores).persist()
+    for got in (cls.roc_auc(scores), cls.roc_auc(lines, rows="rows"), cls.roc_auc(lines, rows="rows", merge=False)):
+        found = {r["run_id"]: r["auc"] for r in got.collect()}
+        assert {run: found.get(run) for run in runs} == pytest.approx(wanted)

@@ -12,6 +12,7 @@ from tickwise.operators.fare_features import fare_encoding_pipeline
 from tickwise.plans.tracking import build_run_records, promote, register_best, register_run
 from tickwise.sources.logs import AppendOnlyLog
 from tickwise.sources.schemas import MODEL_EVENTS, RUNS, TAXI_TRIPS
+from tickwise.sources.tables import read_table
 
 NAN = float("nan")
 
@@ -232,3 +233,9 @@ def test_run_with_missing_labels_is_still_a_run(spark):
     runs = spark.createDataFrame([("r1", "e", "n", "FINISHED", None, None, "u", {"n_estimators": "5"}, {})], RUNS)
     got = {r.run_id: r for r in build_run_records(scores, runs).collect()}
     assert got["r1"].metrics == {} and got["r1"].run_name == "stock_estimator_5" and got["r2"].metrics["accuracy"] == 1.0
+
+
+def test_run_records_count_the_scored_rows_once(spark, small_dir):
+    records = build_run_records(read_table(spark, small_dir, "class_scores"), read_table(spark, small_dir, "runs"))
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert "row_key" not in plan  # single rows were counted before, for all metrics together

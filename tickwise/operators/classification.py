@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.columns import is_number, safe_ratio
@@ -32,6 +32,11 @@ def counted_rows(scores: DataFrame, label: str = "label", rows: str | None = Non
     return (scores if rows else scores.distinct()).where(F.col(label).isNotNull())
 
 
+def scored_lines(scores: DataFrame, label: str = "label", prediction: str = "prediction", score: str = "score") -> DataFrame:
+    """The distinct labelled rows, counted in ``rows`` per (run, label, prediction, score)."""
+    return counted_rows(scores, label).groupBy(RUN, label, prediction, score).agg(number_of(None).alias("rows"))
+
+
 def number_of(rows: str | None, condition: Column | None = None) -> Column:
     """How many rows of a group meet the condition."""
     each = F.col(rows) if rows else F.lit(1)
@@ -158,15 +163,23 @@ def training_metrics(scores: DataFrame, label: str = "label", prediction: str =
         safe_ratio(F.col("wr"), n).alias("recall"), safe_ratio(F.col("wf"), n).alias("f1"), "log_loss")
 
 
-def score_histogram(scores: DataFrame, label: str = "label", score: str = "score", rows: str | None = None) -> DataFrame:
-    """Positive and negative row counts per (run, distinct numeric score)."""
+def score_histogram(scores: DataFrame, label: str = "label", score: str = "score", rows: str | None = None,
+                    merge: bool = True) -> DataFrame:
+    """Positive and negative row counts per (run, distinct numeric score).
+
+    Without ``merge``, every line of a table that is counted already stays a line of its own.
+    """
     scored = counted_rows(scores, label, rows).where(is_number(score))
+    if not merge:
+        return scored.select(RUN, score, F.when(F.col(label) == 1, F.col(rows)).otherwise(0).alias("pos"),
+                             F.when(F.col(label) != 1, F.col(rows)).otherwise(0).alias("neg"))
     return scored.groupBy(RUN, score).agg(
         number_of(rows, F.col(label) == 1).alias("pos"), number_of(rows, F.col(label) != 1).alias("neg"))
 
 
 PART = "_part"
 ROWS_PER_PART = 50_000
+PARTS_PER_BLOCK = 64
 
 
 def with_score_parts(hist: DataFrame, score: str = "score") -> DataFrame:
@@ -194,13 +207,25 @@ def roc_pr_curves(scores: DataFrame, label: str = "label", score: str = "score")
         safe_ratio(tp, tp + fp, None).alias("precision"))
 
 
-def _auc_from_histogram(hist: DataFrame, bucket: Column, order: Column) -> DataFrame:
-    """Tie-aware AUC per run from per-score (or per-bin) pos/neg counts, ascending order."""
-    cum = running_sums(hist, [RUN], bucket, [order], ["neg"], inclusive=False, suffix="_below")
+def _auc_from_histogram(hist: DataFrame, part: Column, score: str) -> DataFrame:
+    """Tie-aware AUC per run from pos/neg counts by score (or bin); a score may have several lines.
+
+    Pairs within a part of the scores are counted there, pairs across parts from the parts' totals, so that
+    only one row per run and part is summed up over a run.
+    """
+    by_part = Window.partitionBy(RUN, PART)
+    up_to = F.sum("neg").over(by_part.orderBy(score))  # includes all lines of the same score
+    tied = F.sum("neg").over(Window.partitionBy(RUN, PART, score))
+    parts = (
+        hist.withColumn(PART, part.cast("int")).withColumn("up_to", up_to).withColumn("tied", tied).groupBy(RUN, PART).agg(
+            F.sum("pos").alias("pos"), F.sum("neg").alias("neg"),
+            F.sum(F.col("pos") * (F.col("up_to") - 0.5 * F.col("tied"))).alias("wins"),
+            F.sum(F.col("pos").cast("double") * F.col("tied").cast("double")).alias("tied_pairs")))
+    cum = running_sums(checkpoint(parts), [RUN], F.floor(F.col(PART) / PARTS_PER_BLOCK), [F.col(PART)], ["neg"], inclusive=False, suffix="_below")
     agg = cum.groupBy(RUN).agg(
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
-        F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("wins"),
-        F.sum(F.col("pos").cast("double") * F.col("neg").cast("double")).alias("tied_pairs"))
+        F.sum(F.col("wins") + F.col("pos").cast("double") * F.col("neg_below").cast("double")).alias("wins"),
+        F.sum("tied_pairs").alias("tied_pairs"))
     pairs = F.col("positives").cast("double") * F.col("negatives").cast("double")
     return agg.select(
         RUN, F.col("positives").cast("bigint").alias("positives"),
@@ -209,10 +234,14 @@ def _auc_from_histogram(hist: DataFrame, bucket: Column, order: Column) -> DataF
         F.when(pairs > 0, 0.5 * F.col("tied_pairs") / pairs).alias("tie_share"))
 
 
-def roc_auc(scores: DataFrame, label: str = "label", score: str = "score", rows: str | None = None) -> DataFrame:
-    """Exact area under the ROC curve per run; tied scores count one half."""
-    hist = with_score_parts(checkpoint(score_histogram(scores, label, score, rows)), score)
-    return _auc_from_histogram(hist, F.col(PART), F.col(score).asc()) \
+def roc_auc(scores: DataFrame, label: str = "label", score: str = "score", rows: str | None = None,
+            merge: bool = True) -> DataFrame:
+    """Exact area under the ROC curve per run; tied scores count one half.
+
+    ``merge=False`` is for saved lines of ``scored_lines``, of which few share a score.
+    """
+    hist = score_histogram(scores, label, score, rows, merge)
+    return _auc_from_histogram(with_score_parts(checkpoint(hist) if merge else hist, score), F.col(PART), score) \
         .drop("tie_share")
 
 
@@ -228,7 +257,7 @@ def roc_auc_binned(scores: DataFrame, bins: int = 1000, tolerance: float = 0.01,
     b = F.least(F.greatest(F.floor(F.col(score) * bins), F.lit(0)), F.lit(bins - 1)).cast("bigint")
     hist = rows.groupBy(RUN, b.alias("bin")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
-    binned = checkpoint(_auc_from_histogram(checkpoint(hist), F.col("bin"), F.col("bin").asc()))
+    binned = checkpoint(_auc_from_histogram(hist, F.lit(0), "bin"))
     coarse = binned.where(F.col("tie_share").isNull() | (F.col("tie_share") <= tolerance)).drop("tie_share")
     redo = binned.where(F.col("tie_share") > tolerance).select(RUN)
     if redo.limit(1).count() == 0:

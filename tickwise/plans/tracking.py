@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickwise.operators import classification as cls
 from tickwise.operators import tracking as trk
 from tickwise.plans.evaluation import ROC_AUC_SQL, TRAINING_METRICS_SQL
-from tickwise.session import job_dir
+from tickwise.session import checkpoint, job_dir
 from tickwise.sources.logs import AppendOnlyLog
 from tickwise.sources.schemas import MODEL_EVENTS
 from tickwise.sources.tables import read_table
@@ -64,9 +64,11 @@ RUN_METRIC_KEYS = ["accuracy", "f1", "log_loss", "roc_auc"]
 
 def build_run_records(scores: DataFrame, runs: DataFrame) -> DataFrame:
     """One run record per scored run: name from its params, params, computed metrics, artifacts."""
+    # Saved once, as both kinds of metrics read them.
+    lines = checkpoint(cls.scored_lines(scores))
     # A run whose labels are all missing has no metrics, but is still a run.
-    quality = (scores.select("run_id").distinct().join(cls.training_metrics(scores), "run_id", "left")
-               .join(cls.roc_auc(scores).select("run_id", "auc"), "run_id", "left"))
+    quality = (scores.select("run_id").distinct().join(cls.training_metrics(lines, rows="rows"), "run_id", "left")
+               .join(cls.roc_auc(lines, rows="rows", merge=False).select("run_id", "auc"), "run_id", "left"))
     pairs = F.array(*[F.struct(F.lit(k).alias("k"), F.col(c).alias("v"))
                       for k, c in zip(RUN_METRIC_KEYS, ["accuracy", "f1", "log_loss", "auc"])])
     metrics = F.map_from_entries(F.filter(pairs, lambda e: e["v"].isNotNull()))
